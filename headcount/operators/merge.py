@@ -43,16 +43,20 @@ def _read_weeks(spark: SparkSession, path: str, weeks: DataFrame, schema: str |
 
 
 def merge_into_weeks(spark: SparkSession, path: str, batch: DataFrame, key: list[str],
-                     order: str | list[str], replace_keys: list[str] | None = None) -> int:
+                     order: str | list[str], replace: DataFrame | None = None) -> int:
     """Merges ``batch`` (with iso_year and iso_week) into the week-partitioned table at ``path``.
 
-    Without ``replace_keys`` the row with the highest ``order`` per ``key`` wins.  With them, the
-    stored rows whose ``replace_keys`` values occur in the batch are dropped first (a reload that
-    replaces those groups whole).  Returns the number of weeks rewritten.
+    Without ``replace`` the row with the highest ``order`` per ``key`` wins.  With it, stored
+    rows matching a row of ``replace`` (on its columns, which include iso_year and iso_week) are
+    dropped and the batch is added: a reload that replaces those groups whole.  Returns the
+    number of weeks rewritten.
     """
     batch = batch.persist()
     try:
-        weeks = batch.select(*WEEK).distinct()
+        weeks = batch.select(*WEEK)
+        if replace is not None:
+            weeks = weeks.unionByName(replace.select(*WEEK))
+        weeks = weeks.distinct()
         # The set of touched weeks is bounded by the calendar (53 per year).
         n_weeks = weeks.count()
         if n_weeks == 0:
@@ -61,8 +65,8 @@ def merge_into_weeks(spark: SparkSession, path: str, batch: DataFrame, key: list
         merged = batch
         if stored is not None:
             stored = stored.select(*batch.columns)
-            if replace_keys:
-                stored = stored.join(batch.select(*replace_keys).distinct(), replace_keys, "left_anti")
+            if replace is not None:
+                stored = stored.join(replace.distinct(), replace.columns, "left_anti")
                 merged = stored.unionByName(batch)
             else:
                 both = stored.unionByName(batch)
@@ -80,3 +84,41 @@ def merge_into_weeks(spark: SparkSession, path: str, batch: DataFrame, key: list
         return n_weeks
     finally:
         batch.unpersist()
+
+
+def refresh_from_logs(spark: SparkSession, lines: DataFrame, path: str) -> int:
+    """Refreshes the week-partitioned readings table at ``path`` from landed log lines.
+
+    Per site, the newest stored ISO week and every later week are reloaded, and so is any file
+    week that is not stored at all (a week missing from an earlier arrival).  Reloaded
+    (site_id, iso_year, iso_week) groups replace the stored ones whole, so a repeated refresh
+    changes nothing and the table equals a full load once every line has been seen.
+    """
+    from headcount.sources.logs import decode_lines, parse_lines, winning_lines
+
+    parsed = parse_lines(lines)
+    ok = parsed.where(F.col("reason").isNull())
+    file_weeks = ok.select("site_id", F.col("year").alias("iso_year"),
+                           F.col("week").alias("iso_week")).distinct()
+    try:
+        stored_weeks = spark.read.parquet(path).select("site_id", *WEEK).distinct()
+    except Exception as exc:  # nothing stored yet
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        stored_weeks = None
+    if stored_weeks is None:
+        reload = file_weeks
+    else:
+        newest = stored_weeks.groupBy("site_id").agg(
+            F.max(F.struct(*WEEK)).alias("_newest"))
+        wk = F.struct(F.col("iso_year"), F.col("iso_week"))
+        candidates = file_weeks.join(newest, "site_id", "left")
+        at_or_after = candidates.where(F.col("_newest").isNull() | (wk >= F.col("_newest"))) \
+            .select("site_id", *WEEK)
+        unstored = file_weeks.join(stored_weeks, ["site_id", *WEEK], "left_anti")
+        reload = at_or_after.unionByName(unstored).distinct()
+    to_load = parsed.join(
+        reload.select("site_id", F.col("iso_year").alias("year"), F.col("iso_week").alias("week")),
+        ["site_id", "year", "week"], "left_semi")
+    rows = decode_lines(winning_lines(to_load))
+    return merge_into_weeks(spark, path, rows, KEY, "seq", replace=reload)
