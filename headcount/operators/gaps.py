@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from headcount import config
 from headcount.functions.calendar import slot as slot_of, weekday as weekday_of
 
-STEP = F.expr(f"INTERVAL {config.QUARTER_HOUR} MINUTES")
+
+
+def _step():
+    return F.expr(f"INTERVAL {config.QUARTER_HOUR} MINUTES")
 
 
 def slot_calendar(opening_hours: DataFrame, step: int = config.QUARTER_HOUR) -> DataFrame:
@@ -34,10 +37,10 @@ def _observed(clean: DataFrame) -> DataFrame:
 
 def _expand(obs: DataFrame) -> DataFrame:
     """One row per grid point: each observed row and the empty points up to the next one."""
-    last_gap_point = F.col("_t1") - STEP
+    last_gap_point = F.col("_t1") - _step()
     points = F.when(
         F.col("_t1").isNotNull() & (last_gap_point > F.col("ts")),
-        F.sequence(F.col("ts"), last_gap_point, STEP),
+        F.sequence(F.col("ts"), last_gap_point, _step()),
     ).otherwise(F.array(F.col("ts")))
     return obs.select(
         "site_id", "place", F.col("ts").alias("_t0"), F.col("occupancy").alias("_v0"), "_t1", "_v1",
