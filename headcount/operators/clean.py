@@ -24,14 +24,17 @@ CLEAN_COLUMNS = [
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str | Column = "seq") -> DataFrame:
-    """One row per ``keys``: the row with the largest ``order``; rows tied on it are copies."""
+    """One row per ``keys``: the row with the largest ``order``; rows tied on it are copies.
+
+    One ``max_by`` per column rather than one over a struct of all columns: columns a later
+    step does not use are pruned down to the scan, and fixed-width buffers keep the
+    aggregation hash-based with a map-side partial step.
+    """
     rest = [c for c in df.columns if c not in keys]
     order_col = F.col(order) if isinstance(order, str) else order
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*rest), order_col).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
-    )
+    aggs = [(F.max(order_col) if isinstance(order, str) and c == order else F.max_by(F.col(c), order_col)).alias(c)
+            for c in rest]
+    return df.groupBy(*keys).agg(*aggs).select(*keys, *rest)
 
 
 def dedup_keep_last(readings: DataFrame, order: str | Column = "seq") -> DataFrame:
@@ -50,7 +53,8 @@ def clean_readings(readings: DataFrame, order: str | Column = "seq") -> DataFram
 
     ``order`` decides which stored row is the latest; by default the highest seq.
     """
-    latest = dedup_keep_last(readings, order)
+    cols = ["site_id", "place", "ts", *VALUE_COLUMNS, "seq"]
+    latest = latest_per_key(readings.select(*cols), ["site_id", "place", "ts"], order)
     return with_calendar(clamp_negatives(latest)).select(*CLEAN_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from headcount.operators import clean as cl
 from headcount.plans.jobs import logs_export
 from headcount.sources import logs
+from headcount.testing import rows_of
 
 LINE_SCHEMA = "line_id bigint, site_id bigint, file_name string, line_no int, day string, time string, payload string"
 F1 = "landing/7/gym_2022_semana_52.csv"
@@ -101,7 +102,8 @@ def test_export_then_load_is_lossless(spark, data_dir):
     e = expected.join(clean_slots, ["site_id", "ts"], "left_semi")
     b = back.join(clean_slots, ["site_id", "ts"], "left_semi")
     assert e.count() > 0
-    assert e.exceptAll(b).count() == 0 and b.exceptAll(e).count() == 0
+    cols = e.columns
+    assert rows_of(e.toPandas(), cols) == rows_of(b.select(*cols).toPandas(), cols)
 
 
 def test_write_and_read_log_files(spark, scratch):
