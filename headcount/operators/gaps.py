@@ -11,14 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount import config
-from headcount.functions.calendar import slot as slot_of, weekday as weekday_of
 
 
 
-def _step():
-    return F.expr(f"INTERVAL {config.QUARTER_HOUR} MINUTES")
-
-
 def slot_calendar(opening_hours: DataFrame, step: int = config.QUARTER_HOUR) -> DataFrame:
     """Every ``step`` minutes from opening to closing, both inclusive, per site and weekday."""
     slots = opening_hours.select(
@@ -30,22 +25,28 @@ def slot_calendar(opening_hours: DataFrame, step: int = config.QUARTER_HOUR) ->
 
 
 def _observed(clean: DataFrame) -> DataFrame:
+    """Observed points with the next observed point of the place (``_t1``, ``_v1``) and the
+    offset ``_klast`` of the last grid point before it, in 15-minute steps from ``ts``."""
     obs = clean.where(F.col("occupancy").isNotNull()).select("site_id", "place", "ts", "occupancy")
     w = Window.partitionBy("site_id", "place").orderBy("ts")
-    return obs.select("*", F.lead("ts").over(w).alias("_t1"), F.lead("occupancy").over(w).alias("_v1"))
+    obs = obs.select("*", F.lead("ts").over(w).alias("_t1"), F.lead("occupancy").over(w).alias("_v1"))
+    span = F.timestamp_diff("MINUTE", F.col("ts"), F.col("_t1"))
+    klast = F.when(F.col("_t1").isNull(), F.lit(0)).otherwise(
+        F.ceil(span / config.QUARTER_HOUR).cast("int") - 1)
+    return obs.withColumn("_span", span).withColumn("_klast", klast)
+
+
+def _point(k: str = "_k"):
+    return F.timestamp_add("MINUTE", F.col(k) * config.QUARTER_HOUR, F.col("_t0"))
 
 
 def _expand(obs: DataFrame) -> DataFrame:
-    """One row per grid point: each observed row and the empty points up to the next one."""
-    last_gap_point = F.col("_t1") - _step()
-    points = F.when(
-        F.col("_t1").isNotNull() & (last_gap_point > F.col("ts")),
-        F.sequence(F.col("ts"), last_gap_point, _step()),
-    ).otherwise(F.array(F.col("ts")))
-    return obs.select(
+    """One row per grid point: each observed row (k = 0) and the empty points up to the next."""
+    pts = obs.select(
         "site_id", "place", F.col("ts").alias("_t0"), F.col("occupancy").alias("_v0"), "_t1", "_v1",
-        F.explode(points).alias("ts"),
+        "_span", F.explode(F.sequence(F.lit(0), F.col("_klast"))).alias("_k"),
     )
+    return pts.withColumn("ts", _point())
 
 
 def resample_grid(clean: DataFrame) -> DataFrame:
@@ -53,36 +54,49 @@ def resample_grid(clean: DataFrame) -> DataFrame:
     pts = _expand(_observed(clean))
     return pts.select(
         "site_id", "place", "ts",
-        F.when(F.col("ts") == F.col("_t0"), F.col("_v0")).alias("occupancy"),
+        F.when(F.col("_k") == 0, F.col("_v0")).alias("occupancy"),
     )
 
 
+def _expand_in_hours(obs: DataFrame, opening_hours: DataFrame) -> DataFrame:
+    """Grid points inside opening hours only: each gap is first split into the days it spans,
+    the days are joined to the (small) opening-hours table, and only the open slots of each day
+    are generated.  Nights and closed days never materialize."""
+    step = config.QUARTER_HOUR
+    last_point = F.timestamp_add("MINUTE", F.col("_klast") * step, F.col("ts"))
+    days = obs.select(
+        "site_id", "place", F.col("ts").alias("_t0"), F.col("occupancy").alias("_v0"), "_t1", "_v1",
+        "_span", "_klast", F.explode(F.sequence(F.to_date("ts"), F.to_date(last_point))).alias("_day"),
+    ).withColumn("weekday", F.weekday("_day"))
+    oh = opening_hours.select("site_id", "weekday", "open_slot", "close_slot")
+    days = days.join(oh, ["site_id", "weekday"])
+    # Minutes from the gap's first point to this day's midnight, then the open window as offsets.
+    to_day = F.timestamp_diff("MINUTE", F.col("_t0"), F.col("_day").cast("timestamp_ntz"))
+    k_lo = F.greatest(F.lit(0), F.ceil((to_day + F.col("open_slot")) / step).cast("int"))
+    k_hi = F.least(F.col("_klast"), F.floor((to_day + F.col("close_slot")) / step).cast("int"))
+    pts = days.where(k_lo <= k_hi).select(
+        "site_id", "place", "_t0", "_v0", "_t1", "_v1", "_span",
+        F.explode(F.sequence(k_lo, k_hi)).alias("_k"))
+    return pts.withColumn("ts", _point())
+
+
 def interpolate_gaps(clean: DataFrame, opening_hours: DataFrame) -> DataFrame:
     """Linear interpolation in time over the grid, rounded half to even, then only points inside
     the site's opening hours for their weekday."""
-    pts = _expand(_observed(clean))
-    span = F.timestamp_diff("MINUTE", F.col("_t0"), F.col("_t1"))
-    offset = F.timestamp_diff("MINUTE", F.col("_t0"), F.col("ts"))
-    num = F.col("_v0").cast("bigint") * span + (F.col("_v1") - F.col("_v0")).cast("bigint") * offset
-    filled = F.bround(num.cast("double") / span.cast("double"), 0).cast("bigint")
-    observed = F.col("ts") == F.col("_t0")
+    pts = _expand_in_hours(_observed(clean), opening_hours)
+    offset = F.col("_k").cast("bigint") * config.QUARTER_HOUR
+    num = F.col("_v0").cast("bigint") * F.col("_span") + (F.col("_v1") - F.col("_v0")).cast("bigint") * offset
+    filled = F.bround(num.cast("double") / F.col("_span").cast("double"), 0).cast("bigint")
+    observed = F.col("_k") == 0
     value = F.when(observed, F.col("_v0").cast("bigint")).otherwise(filled)
     value = F.when(value.isNull(), F.raise_error(F.lit("grid point left unfilled"))).otherwise(value)
-    out = pts.select(
-        "site_id", "place", "ts", value.cast("bigint").alias("occupancy"), (~observed).alias("interpolated"),
-    ).withColumn("weekday", weekday_of("ts")).withColumn("slot", slot_of("ts"))
-    oh = opening_hours.select("site_id", "weekday", "open_slot", "close_slot")
-    return (
-        out.join(oh, ["site_id", "weekday"])
-        .where(F.col("slot").between(F.col("open_slot"), F.col("close_slot")))
-        .select("site_id", "place", "ts", "occupancy", "interpolated")
-    )
+    return pts.select("site_id", "place", "ts", value.alias("occupancy"), (~observed).alias("interpolated"))
 
 
 def backfill(clean: DataFrame) -> DataFrame:
     """Grid points without a reading take the next observed value of the place."""
     pts = _expand(_observed(clean))
-    observed = F.col("ts") == F.col("_t0")
+    observed = F.col("_k") == 0
     return pts.select(
         "site_id", "place", "ts",
         F.when(observed, F.col("_v0")).otherwise(F.col("_v1")).alias("occupancy"),
