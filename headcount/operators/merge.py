@@ -78,7 +78,8 @@ def merge_into_weeks(spark: SparkSession, path: str, batch: DataFrame, key: list
                           .select(*batch.columns))
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
-        (merged.repartition(*WEEK).sortWithinPartitions(*key)
+        # rebalance, not repartition: adaptive execution splits a large week over several tasks.
+        (merged.hint("rebalance", *WEEK).sortWithinPartitions(*key)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*WEEK).parquet(path))
         return n_weeks

@@ -256,3 +256,14 @@ def site_slot_totals(clean: DataFrame) -> DataFrame:
         .agg(F.sum("occupancy").cast("bigint").alias("total"),
              F.count(F.lit(1)).alias("places"))
     )
+
+
+def occupancy_rate_profile(fenced: DataFrame) -> DataFrame:
+    """Share of capacity in use by weekday and half-hour slot: the mean and the largest
+    occupancy / capacity over cleaned rows whose capacity is known and positive."""
+    rate = F.col("occupancy").cast("double") / F.col("capacity")
+    return (
+        fenced.where((F.col("capacity") > 0) & _not_quarter())
+        .groupBy(*PLACE_KEYS, "weekday", "slot")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg(rate).alias("mean_rate"), F.max(rate).alias("peak_rate"))
+    )

@@ -184,6 +184,11 @@ def busiest_days_vs_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.busiest_days_vs_mean(fenced_rows(spark, tables_dir))
 
 
+def occupancy_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and peak share of capacity in use by weekday and half-hour slot."""
+    return profiles.occupancy_rate_profile(fenced_rows(spark, tables_dir))
+
+
 def site_slot_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-site head count per slot."""
     return profiles.site_slot_totals(clean_rows(spark, tables_dir))

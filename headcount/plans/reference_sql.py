@@ -222,6 +222,11 @@ SELECT c.site_id, c.place, min(c.ts) AS first_ts, max(c.ts) AS last_ts, count(DI
 FROM clean c LEFT JOIN places p ON p.site_id = c.site_id AND p.place = c.place
 GROUP BY c.site_id, c.place"""
 
+OCCUPANCY_RATE_PROFILE_SQL = "WITH" + FENCED + """
+SELECT site_id, place, weekday, slot, count(*) AS rows,
+       avg(occupancy / capacity) AS mean_rate, max(occupancy / capacity) AS peak_rate
+FROM fenced WHERE capacity > 0 AND minute(ts) NOT IN (15, 45) GROUP BY ALL"""
+
 ALL = {
     "dedup_keep_last": DEDUP_KEEP_LAST_SQL,
     "clean_readings": CLEAN_READINGS_SQL,
@@ -247,4 +252,5 @@ ALL = {
     "slot_calendar": SLOT_CALENDAR_SQL,
     "missing_slots": MISSING_SLOTS_SQL,
     "place_lifetimes": PLACE_LIFETIMES_SQL,
+    "occupancy_rate_profile": OCCUPANCY_RATE_PROFILE_SQL,
 }

@@ -48,7 +48,7 @@ class SnapshotIngest:
             if self.daily_path is not None and weeks.count() > 0:
                 stored = self.spark.read.parquet(self.readings_path).join(F.broadcast(weeks), WEEK, "left_semi")
                 daily = daily_from_readings(stored)
-                (daily.repartition(*WEEK).write.mode("overwrite")
+                (daily.hint("rebalance", *WEEK).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy(*WEEK).parquet(self.daily_path))
             weeks.unpersist()
         finally:
