@@ -387,6 +387,13 @@ def export_weekly_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
                        tables.places(spark, tables_dir))
 
 
+def store_exported_logs(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Writes the exported lines as headerless CSV, one file per site and ISO week with its
+    lines in time order, and returns them read back."""
+    logs.write_log_files(export_weekly_logs(spark, tables_dir), path)
+    return logs.read_log_files(spark, path)
+
+
 def logs_export(latest: DataFrame, places: DataFrame) -> DataFrame:
     """Log lines, one per (site_id, ts), from de-duplicated readings and the place order."""
     from headcount.functions import calendar as cal

@@ -6,6 +6,9 @@ formulation used by the tests to check the Spark jobs; they are not used by the
 
 from __future__ import annotations
 
+from headcount.functions.payload import ENTRY_GROUPS as _ENTRY_GROUPS
+from headcount.functions.payload import PAYLOAD as _PAYLOAD
+
 # Latest stored row per (site_id, place, ts).
 LATEST = """
 latest AS (
@@ -254,3 +257,298 @@ ALL = {
     "place_lifetimes": PLACE_LIFETIMES_SQL,
     "occupancy_rate_profile": OCCUPANCY_RATE_PROFILE_SQL,
 }
+
+# ---------------------------------------------------------------- weekly log lines
+
+
+
+def _lit(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_WEEKDAYS = "['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday']"
+
+# Log lines with year, week, reason (first failing check) and ts (when file, day and time are valid).
+PARSED_LINES = f"""
+lp AS (
+  SELECT *, string_split(split_part(regexp_extract(file_name, '([^/]*)$', 1), '.', 1), '_') AS _f
+  FROM log_lines
+),
+lq AS (
+  SELECT *,
+    (len(_f) = 4 AND regexp_full_match(_f[2], '[0-9]+') AND regexp_full_match(_f[4], '[0-9]+')
+     AND coalesce(TRY_CAST(_f[2] AS INTEGER) BETWEEN 1 AND 9998, false)
+     AND TRY_CAST(_f[4] AS INTEGER) IS NOT NULL) AS _file_ok,
+    list_position({_WEEKDAYS}, day) - 1 AS _wd,
+    coalesce(regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]'), false) AS _time_ok,
+    coalesce(regexp_full_match(payload, {_lit(_PAYLOAD)}), false) AS _payload_ok
+  FROM lp
+),
+parsed AS (
+  SELECT line_id, site_id, file_name, line_no, day, time, payload, _payload_ok,
+    CASE WHEN _file_ok THEN CAST(_f[2] AS INTEGER) END AS year,
+    CASE WHEN _file_ok THEN CAST(_f[4] AS INTEGER) END AS week,
+    CASE WHEN NOT _file_ok THEN 'bad_file_name'
+         WHEN _wd IS NULL THEN 'bad_day'
+         WHEN NOT _time_ok THEN 'bad_time'
+         WHEN payload IS NULL THEN 'null_payload'
+         WHEN NOT _payload_ok THEN 'bad_payload' END AS reason,
+    CASE WHEN _file_ok AND _wd IS NOT NULL AND _time_ok THEN
+      CAST(date_trunc('week', make_date(CAST(_f[2] AS INTEGER), 1, 4)) AS TIMESTAMP)
+      + to_days(7 * (CAST(_f[4] AS INTEGER) - 1) + _wd)
+      + to_minutes(CAST(substr(time, 1, 2) AS INTEGER) * 60 + CAST(substr(time, 4, 2) AS INTEGER))
+    END AS ts
+  FROM lq
+)"""
+
+# Entries of the winning line per (site_id, file_name, ts), then one row per (site_id, place, ts).
+LOADED = PARSED_LINES + f""",
+winners AS (
+  SELECT * FROM parsed WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY site_id, file_name, ts ORDER BY line_no DESC, line_id DESC) = 1
+),
+entries AS (
+  SELECT site_id, ts, line_id,
+         unnest(regexp_extract_all(payload, {_lit(_ENTRY_GROUPS)}, 1)) AS _q,
+         unnest(regexp_extract_all(payload, {_lit(_ENTRY_GROUPS)}, 2)) AS _t,
+         unnest(range(len(regexp_extract_all(payload, {_lit(_ENTRY_GROUPS)}, 1)))) AS _pos
+  FROM winners
+),
+vals AS (
+  SELECT site_id, ts, line_id, _pos, _q[2:len(_q) - 1] AS place,
+         list_filter(string_split(_t, ','), lambda x: trim(x) <> '') AS _v
+  FROM entries
+),
+loaded AS (
+  SELECT site_id, place, ts,
+         CASE WHEN TRY_CAST(trim(_v[1]) AS INTEGER) < 0 THEN 0 ELSE TRY_CAST(trim(_v[1]) AS INTEGER) END AS occupancy,
+         TRY_CAST(trim(_v[2]) AS INTEGER) AS capacity,
+         TRY_CAST(trim(_v[3]) AS INTEGER) AS entries,
+         TRY_CAST(trim(_v[4]) AS INTEGER) AS exits,
+         line_id AS seq, len(_v) AS _size
+  FROM vals
+  QUALIFY row_number() OVER (PARTITION BY site_id, place, ts ORDER BY line_id DESC, _pos DESC) = 1
+)"""
+
+_CALENDAR = """CAST(ts AS DATE) AS date, CAST(isoyear(ts) AS INTEGER) AS iso_year,
+       CAST(week(ts) AS INTEGER) AS iso_week, CAST(isodow(ts) - 1 AS INTEGER) AS weekday,
+       CAST(hour(ts) * 60 + minute(ts) AS INTEGER) AS slot,
+       CASE WHEN hour(ts) >= 15 THEN 'Tarde' ELSE 'Mañana' END AS period"""
+
+VALIDATE_LOG_LINES_SQL = "WITH" + PARSED_LINES + """
+SELECT line_id, site_id, file_name, line_no, reason FROM parsed WHERE reason IS NOT NULL"""
+
+LOAD_WEEKLY_LOGS_SQL = "WITH" + LOADED + f"""
+SELECT site_id, place, ts, occupancy, capacity, entries, exits, seq, {_CALENDAR} FROM loaded"""
+
+LOG_FILE_INVENTORY_SQL = "WITH" + PARSED_LINES + f""",
+ent AS (
+  SELECT site_id, file_name,
+         unnest(regexp_extract_all(payload, {_lit(_ENTRY_GROUPS)}, 1)) AS _q,
+         unnest(regexp_extract_all(payload, {_lit(_ENTRY_GROUPS)}, 2)) AS _t
+  FROM parsed WHERE _payload_ok
+),
+ent2 AS (
+  SELECT site_id, file_name, _q[2:len(_q) - 1] AS place,
+         CAST(len(list_filter(string_split(_t, ','), lambda x: trim(x) <> '')) AS INTEGER) AS size
+  FROM ent
+),
+per_file AS (
+  SELECT site_id, file_name, max(year) AS year, max(week) AS week, count(*) AS lines,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines,
+         min(ts) AS first_slot, max(ts) AS last_slot
+  FROM parsed GROUP BY ALL
+),
+rep AS (
+  SELECT site_id, file_name, count(*) AS repeated_slots FROM (
+    SELECT site_id, file_name, day, time FROM parsed GROUP BY ALL HAVING count(*) > 1) GROUP BY ALL
+),
+lists AS (
+  SELECT site_id, file_name, list_sort(list_distinct(list(size))) AS tuple_sizes,
+         list_sort(list_distinct(list(place))) AS places
+  FROM ent2 GROUP BY ALL
+)
+SELECT p.site_id, p.file_name, p.year, p.week, p.lines, p.bad_lines,
+       coalesce(r.repeated_slots, 0) AS repeated_slots, p.first_slot, p.last_slot,
+       coalesce(l.tuple_sizes, []) AS tuple_sizes, coalesce(l.places, []) AS places
+FROM per_file p LEFT JOIN rep r USING (site_id, file_name) LEFT JOIN lists l USING (site_id, file_name)"""
+
+REBUILD_TIMESTAMP_SQL = "WITH" + PARSED_LINES + """
+SELECT DISTINCT file_name, day, time, year, week, ts AS ts_iso,
+       CAST(make_date(year - 1, 12, 31) + to_days(7 - ((isodow(make_date(year - 1, 12, 31)) - 1) % 7)) AS TIMESTAMP)
+       + to_days(7 * (week - 1) + list_position(['monday', 'tuesday', 'wednesday', 'thursday', 'friday',
+                                                 'saturday', 'sunday'], day) - 1)
+       + to_minutes(CAST(substr(time, 1, 2) AS INTEGER) * 60 + CAST(substr(time, 4, 2) AS INTEGER)) AS ts_monday_first
+FROM parsed WHERE ts IS NOT NULL"""
+
+# ---------------------------------------------------------------- snapshots
+
+_BODY = ('[{"IdRecinto":"INTEGER","Ocupacion":"INTEGER","Aforo":"INTEGER",'
+         '"Entradas":"INTEGER","Salidas":"INTEGER"}]')
+
+SNAPSHOT_ROWS = f"""
+snaps AS (
+  SELECT * FROM snapshots QUALIFY row_number() OVER (PARTITION BY seq ORDER BY fetched_at) = 1
+),
+decoded AS (
+  SELECT seq, site_id, ts, fetched_at,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_transform(body, {_lit(_BODY)}) END AS arr
+  FROM snaps
+),
+valid AS (
+  SELECT *, arr IS NOT NULL AND NOT list_contains(list_transform(arr, lambda x: x IS NULL), true) AS ok FROM decoded
+),
+first_entries AS (
+  SELECT seq, site_id, ts, fetched_at, e, pos FROM (
+    SELECT seq, site_id, ts, fetched_at, unnest(arr) AS e, unnest(range(len(arr))) AS pos FROM valid WHERE ok)
+  WHERE e.IdRecinto IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY seq, e.IdRecinto ORDER BY pos) = 1
+),
+normalized AS (
+  SELECT f.seq, f.site_id, p.place, p.place_id, f.ts, f.fetched_at,
+         f.e.Ocupacion AS occupancy, f.e.Aforo AS capacity, f.e.Entradas AS entries, f.e.Salidas AS exits
+  FROM first_entries f JOIN places p ON p.site_id = f.site_id AND p.api_id = f.e.IdRecinto AND p.active_from <= f.ts
+),
+gate AS (
+  SELECT v.seq, v.site_id, v.ts,
+         CAST((SELECT count(*) FROM places p WHERE p.site_id = v.site_id AND p.active_from <= v.ts) AS INTEGER) AS configured,
+         CAST(CASE WHEN v.ok THEN (SELECT count(*) FROM normalized n WHERE n.seq = v.seq) ELSE 0 END AS INTEGER) AS found,
+         v.ok
+  FROM valid v
+),
+complete_rows AS (
+  SELECT n.* FROM normalized n SEMI JOIN gate g ON g.seq = n.seq AND g.ok AND g.found = g.configured
+)"""
+
+NORMALIZE_SNAPSHOTS_SQL = "WITH" + SNAPSHOT_ROWS + """
+SELECT seq, site_id, place, ts, occupancy, capacity, entries, exits FROM normalized"""
+
+COMPLETE_SNAPSHOTS_SQL = "WITH" + SNAPSHOT_ROWS + """
+SELECT seq, site_id, ts, configured, found, ok AND found = configured AS complete FROM gate"""
+
+
+def _py_name(col: str) -> str:
+    return (f"CASE WHEN contains({col}, '''') AND NOT contains({col}, '\"') THEN '\"' || {col} || '\"' "
+            f"ELSE '''' || replace(replace({col}, '\\', '\\\\'), '''', '\\''') || '''' END")
+
+
+def _py_tuple(*cols: str) -> str:
+    return "'(' || " + " || ', ' || ".join(f"coalesce(CAST({c} AS VARCHAR), 'None')" for c in cols) + " || ')'"
+
+
+COLLECT_SNAPSHOTS_SQL = "WITH" + SNAPSHOT_ROWS + f"""
+SELECT seq, site_id, CAST(isoyear(ts) AS INTEGER) AS iso_year, CAST(week(ts) AS INTEGER) AS iso_week,
+       lower(dayname(ts)) AS day, strftime(ts, '%H:%M') AS time,
+       '{{' || string_agg({_py_name('place')} || ': ' || {_py_tuple('occupancy', 'capacity', 'entries', 'exits')},
+                         ', ' ORDER BY place_id) || '}}' AS payload
+FROM complete_rows GROUP BY seq, site_id, ts"""
+
+STREAM_INGEST_SQL = "WITH" + SNAPSHOT_ROWS + """
+SELECT site_id, place, ts, CASE WHEN occupancy < 0 THEN 0 ELSE occupancy END AS occupancy,
+       capacity, entries, exits, seq
+FROM complete_rows
+QUALIFY row_number() OVER (PARTITION BY site_id, place, ts ORDER BY seq DESC) = 1"""
+
+STREAM_DAILY_MAX_MEAN_SQL = "WITH" + SNAPSHOT_ROWS + """,
+latest AS (
+  SELECT site_id, place, ts, CASE WHEN occupancy < 0 THEN 0 ELSE occupancy END AS occupancy
+  FROM complete_rows
+  QUALIFY row_number() OVER (PARTITION BY site_id, place, ts ORDER BY seq DESC) = 1
+)
+SELECT site_id, place, CAST(ts AS DATE) AS date, count(*) AS slots, max(occupancy) AS daily_max,
+       CAST(round_even(avg(occupancy), 0) AS BIGINT) AS daily_mean
+FROM latest WHERE occupancy IS NOT NULL GROUP BY ALL"""
+
+UPSERT_READINGS_SQL = "WITH" + SNAPSHOT_ROWS + """,
+both_ AS (
+  SELECT site_id, place, ts, occupancy, capacity, entries, exits, seq, received_at FROM readings
+  UNION ALL
+  SELECT site_id, place, ts, occupancy, capacity, entries, exits, seq, fetched_at FROM complete_rows
+)
+SELECT * FROM both_ QUALIFY row_number() OVER (PARTITION BY site_id, place, ts ORDER BY seq DESC) = 1"""
+
+EXPORT_WEEKLY_LOGS_SQL = "WITH" + LATEST + f""",
+j AS (SELECT l.*, p.place_id FROM latest l LEFT JOIN places p USING (site_id, place))
+SELECT site_id, ts, CAST(isoyear(ts) AS INTEGER) AS iso_year, CAST(week(ts) AS INTEGER) AS iso_week,
+       lower(dayname(ts)) AS day, strftime(ts, '%H:%M') AS time,
+       '{{' || string_agg({_py_name('place')} || ': ' ||
+         CASE WHEN entries IS NOT NULL AND exits IS NOT NULL
+              THEN {_py_tuple('occupancy', 'capacity', 'entries', 'exits')}
+              ELSE {_py_tuple('occupancy', 'capacity')} END,
+         ', ' ORDER BY place_id IS NULL, place_id, place) || '}}' AS payload
+FROM j GROUP BY site_id, ts"""
+
+READINGS_QUALITY_REPORT_SQL = "WITH" + FENCED + """,
+raw AS (
+  SELECT site_id, place, count(*) AS raw_rows, count(*) - count(DISTINCT seq) AS exact_duplicates
+  FROM readings GROUP BY ALL
+),
+sup AS (
+  SELECT site_id, place, sum(n - 1) AS superseded FROM (
+    SELECT site_id, place, ts, count(DISTINCT seq) AS n FROM readings GROUP BY ALL) GROUP BY ALL
+),
+neg AS (
+  SELECT site_id, place, count(*) FILTER (WHERE occupancy < 0) AS negatives FROM latest GROUP BY ALL
+),
+oh AS (SELECT DISTINCT site_id, weekday, open_slot, close_slot FROM opening_hours),
+cl AS (
+  SELECT c.site_id, c.place, count(*) AS clean_rows,
+         count(*) FILTER (WHERE c.occupancy IS NULL) AS null_occupancy,
+         count(*) FILTER (WHERE o.open_slot IS NULL OR c.slot NOT BETWEEN o.open_slot AND o.close_slot) AS out_of_hours
+  FROM clean c LEFT JOIN oh o ON o.site_id = c.site_id AND o.weekday = c.weekday GROUP BY ALL
+),
+nn AS (SELECT site_id, place, count(*) AS nonnull FROM clean WHERE occupancy IS NOT NULL GROUP BY ALL),
+ins AS (SELECT site_id, place, count(*) AS inside FROM inside GROUP BY ALL),
+fen AS (SELECT site_id, place, count(*) AS fenced FROM fenced GROUP BY ALL)
+SELECT raw.site_id, raw.place, raw.raw_rows, raw.exact_duplicates, CAST(sup.superseded AS BIGINT) AS superseded,
+       cl.clean_rows, neg.negatives, cl.null_occupancy, cl.out_of_hours,
+       coalesce(nn.nonnull, 0) - coalesce(ins.inside, 0) AS outliers,
+       coalesce(ins.inside, 0) - coalesce(fen.fenced, 0) AS dead_day_rows
+FROM raw JOIN sup USING (site_id, place) JOIN neg USING (site_id, place) JOIN cl USING (site_id, place)
+LEFT JOIN nn USING (site_id, place) LEFT JOIN ins USING (site_id, place) LEFT JOIN fen USING (site_id, place)"""
+
+UNCONFIGURED_PLACES_SQL = "WITH" + LOADED + "," + SNAPSHOT_ROWS + f""",
+line_names AS (
+  SELECT DISTINCT site_id, line_id, ts, _q[2:len(_q) - 1] AS name FROM (
+    SELECT site_id, line_id, ts, unnest(regexp_extract_all(payload, {_lit(_ENTRY_GROUPS)}, 1)) AS _q
+    FROM parsed WHERE reason IS NULL)
+),
+snap_ids AS (
+  SELECT DISTINCT site_id, seq, ts, id FROM (
+    SELECT site_id, seq, ts, unnest(list_transform(arr, lambda x: x.IdRecinto)) AS id FROM valid WHERE ok)
+  WHERE id IS NOT NULL
+)
+SELECT site_id, 'readings' AS source, place AS name, NULL::INTEGER AS api_id, count(*) AS rows,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM readings r WHERE NOT EXISTS (SELECT 1 FROM places p WHERE p.site_id = r.site_id AND p.place = r.place)
+GROUP BY site_id, place
+UNION ALL
+SELECT site_id, 'log_lines', name, NULL, count(*), min(ts), max(ts)
+FROM line_names l WHERE NOT EXISTS (SELECT 1 FROM places p WHERE p.site_id = l.site_id AND p.place = l.name)
+GROUP BY site_id, name
+UNION ALL
+SELECT site_id, 'snapshots', NULL, id, count(*), min(ts), max(ts)
+FROM snap_ids s WHERE NOT EXISTS (SELECT 1 FROM places p WHERE p.site_id = s.site_id AND p.api_id = s.id)
+GROUP BY site_id, id"""
+
+ALL.update({
+    "validate_log_lines": VALIDATE_LOG_LINES_SQL,
+    "load_weekly_logs": LOAD_WEEKLY_LOGS_SQL,
+    "log_file_inventory": LOG_FILE_INVENTORY_SQL,
+    "rebuild_timestamp": REBUILD_TIMESTAMP_SQL,
+    "normalize_snapshots": NORMALIZE_SNAPSHOTS_SQL,
+    "complete_snapshots": COMPLETE_SNAPSHOTS_SQL,
+    "collect_snapshots": COLLECT_SNAPSHOTS_SQL,
+    "upsert_readings": UPSERT_READINGS_SQL,
+    "export_weekly_logs": EXPORT_WEEKLY_LOGS_SQL,
+    "readings_quality_report": READINGS_QUALITY_REPORT_SQL,
+    "unconfigured_places": UNCONFIGURED_PLACES_SQL,
+})
+
+# Jobs that run as streams or refreshes; their final table equals a batch statement.
+STREAM_SQL = {
+    "stream_ingest": STREAM_INGEST_SQL,
+    "stream_daily_max_mean": STREAM_DAILY_MAX_MEAN_SQL,
+    "stream_log_ingest": LOAD_WEEKLY_LOGS_SQL,
+    "incremental_refresh": LOAD_WEEKLY_LOGS_SQL,
+}
