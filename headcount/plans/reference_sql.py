@@ -32,15 +32,17 @@ clean AS (
 )"""
 
 
-def _fenced(spread: str) -> str:
+def _fenced_on(base: str, spread: str = "1.5 * f.q1") -> str:
+    """Clean rows, a ``base`` CTE selected from them, and its fences, kept rows and fenced rows."""
     return CLEAN + f""",
+base AS ({base}),
 fences AS (
   SELECT site_id, place, weekday, slot, count(*) AS n,
          quantile_cont(occupancy, 0.25) AS q1, quantile_cont(occupancy, 0.75) AS q3
-  FROM clean WHERE occupancy IS NOT NULL GROUP BY ALL
+  FROM base WHERE occupancy IS NOT NULL GROUP BY ALL
 ),
 inside AS (
-  SELECT c.* FROM clean c JOIN fences f USING (site_id, place, weekday, slot)
+  SELECT c.* FROM base c JOIN fences f USING (site_id, place, weekday, slot)
   WHERE c.occupancy BETWEEN f.q1 - {spread} AND f.q3 + {spread}
 ),
 live AS (
@@ -51,6 +53,10 @@ fenced AS (
 )"""
 
 
+def _fenced(spread: str) -> str:
+    return _fenced_on("SELECT * FROM clean", spread)
+
+
 FENCED = _fenced("1.5 * f.q1")
 FENCED_TUKEY = _fenced("1.5 * (f.q3 - f.q1)")
 
@@ -552,3 +558,242 @@ STREAM_SQL = {
     "stream_log_ingest": LOAD_WEEKLY_LOGS_SQL,
     "incremental_refresh": LOAD_WEEKLY_LOGS_SQL,
 }
+
+# ---------------------------------------------------------------- parameters at their defaults
+
+
+def _body(sql: str, prefix: str) -> str:
+    assert sql.startswith(prefix)
+    return sql[len(prefix):]
+
+
+_TEMPORAL_BODY = _body(TEMPORAL_REPORT_SQL, "WITH" + FENCED)
+_SEASON_BODY = _body(SEASON_REPORT_SQL, "WITH" + FENCED)
+_ANNUAL_BODY = _body(ANNUAL_REPORT_SQL, "WITH" + FENCED)
+
+# The latest two calendar years of the readings.
+_RECENT_YEARS = "SELECT * FROM clean WHERE year(ts) >= (SELECT year(max(ts)) - 1 FROM readings)"
+
+TEMPORAL_REPORT_SELECTED_YEARS_SQL = "WITH" + _fenced_on(_RECENT_YEARS) + _TEMPORAL_BODY
+
+SEASON_REPORT_SELECTED_YEARS_SQL = "WITH" + _fenced_on(_RECENT_YEARS) + _SEASON_BODY
+
+ANNUAL_REPORT_FILTERED_SQL = "WITH" + _fenced_on(_RECENT_YEARS) + _ANNUAL_BODY.replace(
+    "\nSELECT site_id, place, iso_year, iso_week, week_date, days, weekly_level,",
+    """,
+ceil_ AS (SELECT site_id, place, max(occupancy) * 1.2 AS ceiling FROM base GROUP BY ALL)
+SELECT site_id, place, iso_year, iso_week, week_date, days, weekly_level, ceil_.ceiling,""", 1).replace(
+    "\nFROM f", "\nFROM f LEFT JOIN ceil_ USING (site_id, place)")
+
+CROSSFILTER_PROFILES_SQL = "WITH" + CLEAN + """,
+r AS (SELECT *, CAST(year(ts) AS INTEGER) AS year FROM clean
+      WHERE occupancy IS NOT NULL AND month(ts) IN (1, 2)
+        AND year(ts) >= (SELECT year(max(ts)) - 1 FROM readings))
+SELECT site_id, place, 'weekday' AS grouping, year, weekday, NULL::VARCHAR AS period, NULL::INTEGER AS slot,
+       CAST(round_even(avg(occupancy), 0) AS BIGINT) AS mean_occupancy
+FROM r GROUP BY site_id, place, weekday, year
+UNION ALL
+SELECT site_id, place, 'period', year, NULL, period, NULL, CAST(round_even(avg(occupancy), 0) AS BIGINT)
+FROM r GROUP BY site_id, place, year, period
+UNION ALL
+SELECT site_id, place, 'hour', NULL, weekday, NULL, slot, CAST(round_even(avg(occupancy), 0) AS BIGINT)
+FROM r WHERE minute(ts) NOT IN (15, 45) GROUP BY site_id, place, weekday, slot"""
+
+MONTHLY_TREND_SQL = "WITH" + _fenced_on("""
+  SELECT * FROM clean WHERE date BETWEEN
+    (SELECT CAST(date_trunc('month', max(ts)) - INTERVAL 23 MONTH AS DATE) FROM readings)
+    AND (SELECT CAST(max(ts) AS DATE) FROM readings)""") + """,
+m AS (SELECT site_id, place, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+             CAST(round_even(avg(occupancy), 0) AS BIGINT) AS mean_occupancy
+      FROM fenced GROUP BY ALL),
+x AS (SELECT *, year * 12 + month - 1
+               - (SELECT year(max(ts)) * 12 + month(max(ts)) - 1 - 23 FROM readings) AS x FROM m),
+f AS (SELECT *, regr_slope(mean_occupancy, x) OVER (PARTITION BY site_id, place) AS b,
+             regr_intercept(mean_occupancy, x) OVER (PARTITION BY site_id, place) AS a,
+             count(*) OVER (PARTITION BY site_id, place) AS n FROM x)
+SELECT site_id, place, year, month, mean_occupancy,
+       CASE WHEN n = 1 THEN CAST(mean_occupancy AS DOUBLE) ELSE round_even(a + b * x, 2) END AS trend,
+       CASE WHEN n = 1 THEN 0.0 ELSE round_even(b, 2) END AS slope
+FROM f"""
+
+# The live page at its defaults: a 4-week look-back; as_of is the last slot of the latest day
+# whose same weekday 4 weeks earlier has readings of the same place; the weekday is as_of's.
+_LIVE_PARAMS = """
+days AS (SELECT DISTINCT site_id, place, date FROM clean),
+lday AS (SELECT max(d.date) AS day FROM days d
+         SEMI JOIN days e ON e.site_id = d.site_id AND e.place = d.place AND e.date = d.date - 28),
+params AS (
+  SELECT t AS as_of, CAST(isodow(t) - 1 AS INTEGER) AS wd,
+         CAST(date_trunc('week', t) AS TIMESTAMP) AS monday,
+         CAST(date_trunc('week', t) AS TIMESTAMP) - INTERVAL 28 DAY AS start
+  FROM (SELECT max(c.ts) AS t FROM clean c, lday WHERE c.date = lday.day)
+)"""
+
+_LIVE = CLEAN + "," + _LIVE_PARAMS + _fenced_on(
+    "SELECT c.* FROM clean c, params p WHERE c.weekday = p.wd AND c.ts >= p.start AND c.ts < p.monday"
+)[len(CLEAN):] + """,
+means AS (SELECT site_id, place, slot, CAST(round_even(avg(occupancy), 0) AS BIGINT) AS m FROM fenced GROUP BY ALL),
+first_week AS (
+  SELECT c.site_id, c.place, c.slot, c.occupancy AS raw FROM clean c, params p
+  WHERE c.weekday = p.wd AND c.ts >= p.start AND c.ts < p.start + INTERVAL 7 DAY
+),
+baseline AS (
+  SELECT fw.site_id, fw.place, fw.slot, coalesce(means.m, CAST(fw.raw AS BIGINT)) AS baseline,
+         means.m IS NOT NULL AS from_mean
+  FROM first_week fw LEFT JOIN means USING (site_id, place, slot)
+)"""
+
+LOOKBACK_BASELINE_SQL = "WITH" + _LIVE + "\nSELECT * FROM baseline"
+
+NOW_COMPARISON_SQL = "WITH" + _LIVE + """,
+cur AS (
+  SELECT c.site_id, c.place, c.slot, CAST(c.occupancy AS BIGINT) AS occupancy FROM clean c, params p
+  WHERE c.weekday = p.wd AND c.ts >= p.monday AND c.ts <= p.as_of
+)
+SELECT site_id, place, slot, 'baseline' AS series, baseline AS occupancy FROM baseline
+UNION ALL
+SELECT b.site_id, b.place, b.slot, 'current', cur.occupancy
+FROM baseline b LEFT JOIN cur USING (site_id, place, slot)"""
+
+STREAM_LIVE_COMPARISON_SQL = "WITH" + _LIVE + "," + SNAPSHOT_ROWS + """,
+streamed AS (
+  SELECT site_id, place, ts, CASE WHEN occupancy < 0 THEN 0 ELSE occupancy END AS occupancy FROM complete_rows
+  QUALIFY row_number() OVER (PARTITION BY site_id, place, ts ORDER BY seq DESC) = 1
+),
+cur AS (
+  SELECT s.site_id, s.place, CAST(hour(s.ts) * 60 + minute(s.ts) AS INTEGER) AS slot,
+         CAST(s.occupancy AS BIGINT) AS occupancy
+  FROM streamed s, params p
+  WHERE s.ts >= p.monday + to_days(p.wd) AND s.ts < p.monday + to_days(p.wd + 1) AND s.ts <= p.as_of
+)
+SELECT site_id, place, slot, 'baseline' AS series, baseline AS occupancy FROM baseline
+UNION ALL
+SELECT b.site_id, b.place, b.slot, 'current', cur.occupancy
+FROM baseline b LEFT JOIN cur USING (site_id, place, slot)"""
+
+_FILES = """
+files AS (
+  SELECT site_id, file_name, row_number() OVER (PARTITION BY site_id ORDER BY file_name {order}) - 1 AS pos
+  FROM (SELECT DISTINCT site_id, file_name FROM log_lines)
+)"""
+
+SCAN_WEEK_RANGE_SQL = "WITH" + _FILES.format(order="ASC") + """
+SELECT l.* FROM log_lines l SEMI JOIN files f ON f.site_id = l.site_id AND f.file_name = l.file_name
+                                              AND f.pos >= 1 AND f.pos < 4"""
+
+SCAN_LATEST_WEEKS_SQL = "WITH" + _FILES.format(order="DESC") + """
+SELECT l.* FROM log_lines l SEMI JOIN files f ON f.site_id = l.site_id AND f.file_name = l.file_name
+                                              AND f.pos < 2"""
+
+CADENCE_PERIODS_SQL = "WITH" + CLEAN + """,
+fq AS (SELECT site_id, place, min(ts) FILTER (WHERE minute(ts) IN (15, 45)) AS first_quarter_ts
+       FROM clean GROUP BY ALL)
+SELECT site_id, place, any_value(first_quarter_ts) AS first_quarter_ts,
+       count(*) FILTER (WHERE minute(ts) IN (0, 30) AND (first_quarter_ts IS NULL OR ts < first_quarter_ts))
+         AS half_hour_rows,
+       count(*) FILTER (WHERE minute(ts) IN (15, 45)) AS quarter_hour_rows
+FROM clean JOIN fq USING (site_id, place) GROUP BY site_id, place"""
+
+READINGS_WIDE_SQL = "WITH" + CLEAN + """
+SELECT site_id, ts, map_from_entries(list(struct_pack(key := place, value := occupancy))) AS occupancy_by_place
+FROM clean GROUP BY ALL"""
+
+WEEKDAY_HOUR_MATRIX_SQL = HOURLY_PROFILE_SQL.replace(
+    "\nSELECT site_id, place, weekday, slot, count(*) AS rows,",
+    ",\nhourly AS (SELECT site_id, place, weekday, slot, count(*) AS rows,", 1) \
+    .replace("FROM fenced WHERE minute(ts) NOT IN (15, 45) GROUP BY ALL",
+             "FROM fenced WHERE minute(ts) NOT IN (15, 45) GROUP BY ALL)", 1) + """,
+wd AS (SELECT DISTINCT site_id, place, weekday FROM hourly),
+sl AS (SELECT DISTINCT site_id, place, slot FROM hourly),
+grid AS (SELECT wd.site_id, wd.place, wd.weekday, sl.slot, coalesce(h.mean_occupancy, 0) AS v
+         FROM wd JOIN sl USING (site_id, place)
+         LEFT JOIN hourly h ON h.site_id = wd.site_id AND h.place = wd.place AND h.weekday = wd.weekday AND h.slot = sl.slot)
+SELECT site_id, place, weekday,
+       ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][weekday + 1] AS weekday_name,
+       map_from_entries(list(struct_pack(key := slot, value := v))) AS cells
+FROM grid GROUP BY site_id, place, weekday"""
+
+MONTH_DAY_MATRIX_SQL = CALENDAR_REPORT_SQL.replace(
+    "\nSELECT *, max(abs(difference)) OVER (PARTITION BY site_id, place) AS max_abs_difference FROM d", "") + """,
+lg AS (SELECT site_id, place, month, day, 'mean' AS measure, day_mean AS v FROM d
+       UNION ALL SELECT site_id, place, month, day, 'difference', difference FROM d),
+mo AS (SELECT DISTINCT site_id, place, month, measure FROM lg),
+dy AS (SELECT DISTINCT site_id, place, day FROM lg),
+grid AS (SELECT mo.site_id, mo.place, mo.month, mo.measure, dy.day, coalesce(lg.v, 0) AS v
+         FROM mo JOIN dy USING (site_id, place)
+         LEFT JOIN lg ON lg.site_id = mo.site_id AND lg.place = mo.place AND lg.month = mo.month
+                     AND lg.measure = mo.measure AND lg.day = dy.day)
+SELECT site_id, place, month,
+       ['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre',
+        'Octubre', 'Noviembre', 'Diciembre'][month] AS month_name, measure,
+       map_from_entries(list(struct_pack(key := day, value := v))) AS cells
+FROM grid GROUP BY site_id, place, month, measure"""
+
+ALL.update({
+    "temporal_report_selected_years": TEMPORAL_REPORT_SELECTED_YEARS_SQL,
+    "season_report_selected_years": SEASON_REPORT_SELECTED_YEARS_SQL,
+    "annual_report_filtered": ANNUAL_REPORT_FILTERED_SQL,
+    "crossfilter_profiles": CROSSFILTER_PROFILES_SQL,
+    "monthly_trend": MONTHLY_TREND_SQL,
+    "lookback_baseline": LOOKBACK_BASELINE_SQL,
+    "now_comparison": NOW_COMPARISON_SQL,
+    "scan_week_range": SCAN_WEEK_RANGE_SQL,
+    "scan_latest_weeks": SCAN_LATEST_WEEKS_SQL,
+    "cadence_periods": CADENCE_PERIODS_SQL,
+    "readings_wide": READINGS_WIDE_SQL,
+    "weekday_hour_matrix": WEEKDAY_HOUR_MATRIX_SQL,
+    "month_day_matrix": MONTH_DAY_MATRIX_SQL,
+})
+STREAM_SQL["stream_live_comparison"] = STREAM_LIVE_COMPARISON_SQL
+
+# ---------------------------------------------------------------- 15-minute grid
+
+GRID = CLEAN + """,
+obs AS (SELECT site_id, place, ts, occupancy FROM clean WHERE occupancy IS NOT NULL),
+bounds AS (SELECT site_id, place, min(ts) AS t0, max(ts) AS t1 FROM obs GROUP BY ALL),
+grid AS (
+  SELECT g.site_id, g.place, g.ts, o.occupancy
+  FROM (SELECT site_id, place, unnest(generate_series(t0, t1, INTERVAL 15 MINUTE)) AS ts FROM bounds) g
+  LEFT JOIN obs o USING (site_id, place, ts)
+)"""
+
+RESAMPLE_GRID_SQL = "WITH" + GRID + "\nSELECT * FROM grid"
+
+BACKFILL_SQL = "WITH" + GRID + """
+SELECT site_id, place, ts,
+       coalesce(occupancy, first_value(occupancy IGNORE NULLS) OVER (
+         PARTITION BY site_id, place ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS occupancy,
+       occupancy IS NULL AS filled
+FROM grid"""
+
+INTERPOLATE_GAPS_SQL = "WITH" + GRID + """,
+w AS (
+  SELECT *,
+    last_value(CASE WHEN occupancy IS NOT NULL THEN ts END IGNORE NULLS) OVER prev AS t0,
+    last_value(occupancy IGNORE NULLS) OVER prev AS v0,
+    first_value(CASE WHEN occupancy IS NOT NULL THEN ts END IGNORE NULLS) OVER next AS t1,
+    first_value(occupancy IGNORE NULLS) OVER next AS v1
+  FROM grid
+  WINDOW prev AS (PARTITION BY site_id, place ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         next AS (PARTITION BY site_id, place ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+filled AS (
+  SELECT site_id, place, ts,
+    CASE WHEN occupancy IS NOT NULL THEN CAST(occupancy AS BIGINT)
+         ELSE CAST(round_even(
+           (CAST(v0 AS DOUBLE) * date_diff('minute', t0, t1) + (v1 - v0) * date_diff('minute', t0, ts))
+           / date_diff('minute', t0, t1), 0) AS BIGINT) END AS occupancy,
+    occupancy IS NULL AS interpolated
+  FROM w
+),
+oh AS (SELECT DISTINCT site_id, weekday, open_slot, close_slot FROM opening_hours)
+SELECT f.* FROM filled f JOIN oh o ON o.site_id = f.site_id AND o.weekday = isodow(f.ts) - 1
+WHERE hour(f.ts) * 60 + minute(f.ts) BETWEEN o.open_slot AND o.close_slot"""
+
+# The grid jobs return one row per 15-minute point over each place's whole history.
+GRID_SQL = {
+    "resample_grid": RESAMPLE_GRID_SQL,
+    "backfill": BACKFILL_SQL,
+    "interpolate_gaps": INTERPOLATE_GAPS_SQL,
+}
+ALL.update(GRID_SQL)
