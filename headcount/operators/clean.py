@@ -83,13 +83,16 @@ def slot_fences(clean: DataFrame, fence: str = config.FENCE_PROJECT) -> DataFram
     )
 
 
-def fence_flags(clean: DataFrame, fence: str = config.FENCE_PROJECT) -> DataFrame:
-    """Clean rows with non-null occupancy, flagged by the two cleaning steps.
+def fence_flags(clean: DataFrame, fence: str = config.FENCE_PROJECT, keep_null: bool = False) -> DataFrame:
+    """Clean rows with non-null occupancy (all rows with ``keep_null``), flagged by the two
+    cleaning steps.
 
-    Adds ``inside`` (within its slot's inclusive fences), ``kept_day_mean`` (mean of the day's
-    rows inside their fences, NULL when none is) and ``live_day`` (that mean is above 0).
+    Adds ``inside`` (within its slot's inclusive fences; NULL for NULL occupancy),
+    ``kept_day_mean`` (mean of the day's rows inside their fences, NULL when none is) and
+    ``live_day`` (that mean is above 0).  Quantiles and means ignore NULL occupancy.
     """
-    rows = clean.where(F.col("occupancy").isNotNull()).repartition("site_id", "place", "weekday")
+    rows = clean if keep_null else clean.where(F.col("occupancy").isNotNull())
+    rows = rows.repartition("site_id", "place", "weekday")
     by_slot = Window.partitionBy("site_id", "place", "weekday", "slot")
     by_day = Window.partitionBy("site_id", "place", "weekday", "date")
     q = F.percentile(F.col("occupancy"), [0.25, 0.75]).over(by_slot)
