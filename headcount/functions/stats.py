@@ -29,17 +29,34 @@ def least_squares_sums(x: str | Column, y: str | Column) -> list[Column]:
     ]
 
 
-def fitted_slope(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column) -> Column:
-    """Least-squares slope from exact sums; 0 when the x values do not vary (one point)."""
+def ratio_half_even(num: Column, den: Column, digits: int) -> Column:
+    """``num / den`` rounded half to even to ``digits`` decimals, exactly, from integers.
+
+    The quotient is taken in integer arithmetic (floor and remainder), so a tie at the last
+    digit is detected exactly rather than through a binary double.
+    """
+    scale = 10 ** digits
+    neg = den < 0
+    a = F.when(neg, -num).otherwise(num).cast("long") * scale
+    d = F.when(neg, -den).otherwise(den).cast("long")
+    r = F.pmod(a, d)
+    # a - r is a multiple of d; decimal division keeps the quotient exact.
+    q = ((a - r).cast("decimal(38,0)") / d.cast("decimal(38,0)")).cast("long")
+    twice = r * 2
+    up = (twice > d) | ((twice == d) & (F.pmod(q, F.lit(2)) == 1))
+    return (F.when(up, q + 1).otherwise(q).cast("double") / scale)
+
+
+def fitted_slope(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column, digits: int = 2) -> Column:
+    """Least-squares slope from exact sums, rounded half to even; 0 when x does not vary."""
     den = n * sxx - sx * sx
-    return F.when(den == 0, F.lit(0.0)).otherwise(
-        (n * sxy - sx * sy).cast("double") / den.cast("double"))
+    return F.when(den == 0, F.lit(0.0)).otherwise(ratio_half_even(n * sxy - sx * sy, den, digits))
 
 
-def fitted_value(x: Column, n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column) -> Column:
-    """Least-squares fitted value at ``x``: mean(y) + slope * (x - mean(x)), from one division
-    of exact integer numerators so ties at the rounding digit stay exact."""
+def fitted_value(x: Column, n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column,
+                 digits: int = 2) -> Column:
+    """Least-squares fitted value at ``x``, mean(y) + slope * (x - mean(x)), rounded half to
+    even; with no variation in x it is the mean of y."""
     den = n * sxx - sx * sx
     num = sy * den + (n * sxy - sx * sy) * (n * x - sx)
-    return F.when(den == 0, sy.cast("double") / n.cast("double")).otherwise(
-        num.cast("double") / (n * den).cast("double"))
+    return F.when(den == 0, ratio_half_even(sy, n, digits)).otherwise(ratio_half_even(num, n * den, digits))

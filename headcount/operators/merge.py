@@ -32,36 +32,40 @@ def with_week(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("iso_year", iso_year(d)).withColumn("iso_week", iso_week(d))
 
 
-def _read_weeks(spark: SparkSession, path: str, weeks: DataFrame, schema: str | None) -> DataFrame | None:
+def _read_partitions(spark: SparkSession, path: str, parts: DataFrame, cols: list[str]) -> DataFrame | None:
     try:
         stored = spark.read.parquet(path)
     except Exception as exc:  # the table does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    return stored.join(F.broadcast(weeks), WEEK, "left_semi")
+    # The touched partitions are few (bounded by the calendar), so they are broadcast.
+    return stored.join(F.broadcast(parts), cols, "left_semi")
 
 
 def merge_into_weeks(spark: SparkSession, path: str, batch: DataFrame, key: list[str],
-                     order: str | list[str], replace: DataFrame | None = None) -> int:
-    """Merges ``batch`` (with iso_year and iso_week) into the week-partitioned table at ``path``.
+                     order: str | list[str], replace: DataFrame | None = None,
+                     partition_cols: list[str] | None = None) -> int:
+    """Merges ``batch`` into the table at ``path``, partitioned by ``partition_cols`` (default
+    iso_year and iso_week), rewriting only the partitions the batch touches.
 
     Without ``replace`` the row with the highest ``order`` per ``key`` wins.  With it, stored
-    rows matching a row of ``replace`` (on its columns, which include iso_year and iso_week) are
+    rows matching a row of ``replace`` (on its columns, which include the partition columns) are
     dropped and the batch is added: a reload that replaces those groups whole.  Returns the
-    number of weeks rewritten.
+    number of partitions rewritten.
     """
+    part = partition_cols or WEEK
     batch = batch.persist()
     try:
-        weeks = batch.select(*WEEK)
+        weeks = batch.select(*part)
         if replace is not None:
-            weeks = weeks.unionByName(replace.select(*WEEK))
+            weeks = weeks.unionByName(replace.select(*part))
         weeks = weeks.distinct()
-        # The set of touched weeks is bounded by the calendar (53 per year).
+        # The set of touched partitions is bounded by the calendar.
         n_weeks = weeks.count()
         if n_weeks == 0:
             return 0
-        stored = _read_weeks(spark, path, weeks, None)
+        stored = _read_partitions(spark, path, weeks, part)
         merged = batch
         if stored is not None:
             stored = stored.select(*batch.columns)
@@ -78,10 +82,10 @@ def merge_into_weeks(spark: SparkSession, path: str, batch: DataFrame, key: list
                           .select(*batch.columns))
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
-        # rebalance, not repartition: adaptive execution splits a large week over several tasks.
-        (merged.hint("rebalance", *WEEK).sortWithinPartitions(*key)
+        # rebalance, not repartition: adaptive execution splits a large partition over several tasks.
+        (merged.hint("rebalance", *part).sortWithinPartitions(*key)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*WEEK).parquet(path))
+         .partitionBy(*part).parquet(path))
         return n_weeks
     finally:
         batch.unpersist()

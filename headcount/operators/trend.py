@@ -28,8 +28,8 @@ def fit_trend(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
         F.sum(xs * xs).over(w).alias("_sxx"),
     )
     n, sx, sy, sxy, sxx = (F.col(c) for c in ("_n", "_sx", "_sy", "_sxy", "_sxx"))
-    return df.withColumn("trend", F.bround(fitted_value(xs, n, sx, sy, sxy, sxx), 2)).withColumn(
-        "slope", F.bround(fitted_slope(n, sx, sy, sxy, sxx), 2)
+    return df.withColumn("trend", fitted_value(xs, n, sx, sy, sxy, sxx, 2)).withColumn(
+        "slope", fitted_slope(n, sx, sy, sxy, sxx, 2)
     ).drop("_n", "_sx", "_sy", "_sxy", "_sxx")
 
 

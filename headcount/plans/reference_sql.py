@@ -9,6 +9,32 @@ from __future__ import annotations
 from headcount.functions.payload import ENTRY_GROUPS as _ENTRY_GROUPS
 from headcount.functions.payload import PAYLOAD as _PAYLOAD
 
+def _half_even(num: str, den: str) -> str:
+    """SQL for num / den rounded half to even to 2 decimals, in exact integer arithmetic."""
+    a = f"(CAST({num} AS HUGEINT) * 100 * sign({den}))"
+    d = f"abs(CAST({den} AS HUGEINT))"
+    r = f"((({a}) % ({d}) + ({d})) % ({d}))"
+    q = f"((({a}) - {r}) // ({d}))"
+    return (f"(CAST(CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 <> 0) "
+            f"THEN {q} + 1 ELSE {q} END AS DOUBLE) / 100)")
+
+
+def _fit(y: str) -> str:
+    """Select list fragment: exact least-squares sums of ``y`` on x over the place."""
+    w = "OVER (PARTITION BY site_id, place)"
+    return (f"count(*) {w} AS n, sum(x) {w} AS sx, sum({y}) {w} AS sy, "
+            f"sum(x * {y}) {w} AS sxy, sum(x * x) {w} AS sxx")
+
+
+_DEN = "(n * sxx - sx * sx)"
+_SLOPE = f"CASE WHEN {_DEN} = 0 THEN 0.0 ELSE {_half_even('n * sxy - sx * sy', _DEN)} END"
+
+
+def _trend(y: str) -> str:
+    return (f"CASE WHEN {_DEN} = 0 THEN {_half_even('sy', 'n')} ELSE "
+            f"{_half_even(f'sy * {_DEN} + (n * sxy - sx * sy) * (n * x - sx)', f'n * {_DEN}')} END")
+
+
 # Latest stored row per (site_id, place, ts).
 LATEST = """
 latest AS (
@@ -185,12 +211,10 @@ w AS (SELECT site_id, place, CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(we
              CAST(round_even((sum(mx) + sum(mn)) / (2.0 * count(*)), 0) AS BIGINT) AS weekly_level
       FROM d GROUP BY ALL),
 x AS (SELECT *, row_number() OVER (PARTITION BY site_id, place ORDER BY iso_year, iso_week) - 1 AS x FROM w),
-f AS (SELECT *, regr_slope(weekly_level, x) OVER (PARTITION BY site_id, place) AS b,
-             regr_intercept(weekly_level, x) OVER (PARTITION BY site_id, place) AS a,
-             count(*) OVER (PARTITION BY site_id, place) AS n FROM x)
+f AS (SELECT *, """ + _fit("weekly_level") + """ FROM x)
 SELECT site_id, place, iso_year, iso_week, week_date, days, weekly_level,
-       CASE WHEN n = 1 THEN CAST(weekly_level AS DOUBLE) ELSE round_even(a + b * x, 2) END AS trend,
-       CASE WHEN n = 1 THEN 0.0 ELSE round_even(b, 2) END AS slope
+       """ + _trend("weekly_level") + """ AS trend,
+       """ + _SLOPE + """ AS slope
 FROM f"""
 
 BUSIEST_DAYS_VS_MEAN_SQL = "WITH" + FENCED + """,
@@ -608,12 +632,10 @@ m AS (SELECT site_id, place, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) A
       FROM fenced GROUP BY ALL),
 x AS (SELECT *, year * 12 + month - 1
                - (SELECT year(max(ts)) * 12 + month(max(ts)) - 1 - 23 FROM readings) AS x FROM m),
-f AS (SELECT *, regr_slope(mean_occupancy, x) OVER (PARTITION BY site_id, place) AS b,
-             regr_intercept(mean_occupancy, x) OVER (PARTITION BY site_id, place) AS a,
-             count(*) OVER (PARTITION BY site_id, place) AS n FROM x)
+f AS (SELECT *, """ + _fit("mean_occupancy") + """ FROM x)
 SELECT site_id, place, year, month, mean_occupancy,
-       CASE WHEN n = 1 THEN CAST(mean_occupancy AS DOUBLE) ELSE round_even(a + b * x, 2) END AS trend,
-       CASE WHEN n = 1 THEN 0.0 ELSE round_even(b, 2) END AS slope
+       """ + _trend("mean_occupancy") + """ AS trend,
+       """ + _SLOPE + """ AS slope
 FROM f"""
 
 # The live page at its defaults: a 4-week look-back; as_of is the last slot of the latest day

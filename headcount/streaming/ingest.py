@@ -36,34 +36,38 @@ class SnapshotIngest:
 
     def rows(self, batch: DataFrame) -> DataFrame:
         rows = clamp_negatives(complete_readings(batch, self.places)).select(*READING_COLUMNS)
-        return with_week(latest_per_key(rows, KEY))
+        return latest_per_key(rows, KEY).withColumn("date", F.to_date("ts"))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         bad = distinct_snapshots(batch).where(~F.col("valid")).select("seq", "site_id", "ts", "fetched_at", "body")
         _write_quarantine(bad, self.quarantine_path, epoch_id)
         rows = self.rows(batch).persist()
         try:
-            weeks = rows.select(*WEEK).distinct().persist()
-            merge_into_weeks(self.spark, self.readings_path, rows, KEY, "seq")
-            if self.daily_path is not None and weeks.count() > 0:
-                stored = self.spark.read.parquet(self.readings_path).join(F.broadcast(weeks), WEEK, "left_semi")
+            # Live polls touch the current day, so the tables are partitioned by date: a batch
+            # rewrites the days it touches, not whole weeks.
+            days = rows.select(*DAY).distinct().persist()
+            merge_into_weeks(self.spark, self.readings_path, rows, KEY, "seq", partition_cols=DAY)
+            if self.daily_path is not None and days.count() > 0:
+                stored = self.spark.read.parquet(self.readings_path).join(F.broadcast(days), DAY, "left_semi")
                 daily = daily_from_readings(stored)
-                (daily.hint("rebalance", *WEEK).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(*WEEK).parquet(self.daily_path))
-            weeks.unpersist()
+                (daily.hint("rebalance", *DAY).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy(*DAY).parquet(self.daily_path))
+            days.unpersist()
         finally:
             rows.unpersist()
 
 
+DAY = ["date"]
+
+
 def daily_from_readings(readings: DataFrame) -> DataFrame:
-    """Daily slots, peak and rounded mean of non-null occupancy, with the week of the date."""
-    daily = (
+    """Daily slots, peak and rounded mean of non-null occupancy."""
+    return (
         readings.where(F.col("occupancy").isNotNull())
-        .groupBy("site_id", "place", F.to_date("ts").alias("date"), *WEEK)
+        .groupBy("site_id", "place", "date")
         .agg(F.count(F.lit(1)).alias("slots"), F.max("occupancy").alias("daily_max"),
              mean0("occupancy").alias("daily_mean"))
     )
-    return daily
 
 
 @dataclass

@@ -9,7 +9,7 @@ from headcount.plans import jobs
 BATCH_JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if f.__module__ == jobs.__name__ and not n.startswith("_")
               and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
-              and n not in ("clean_rows", "fenced_rows", "latest_ts", "store_weekly_logs")]
+              and n not in ("clean_rows", "fenced_rows", "latest_ts", "store_weekly_logs", "store_exported_logs")]
 
 
 def _plan(df) -> str:
