@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount import config
@@ -52,6 +52,19 @@ def readings_quality_report(readings: DataFrame, opening_hours: DataFrame,
     )
 
 
+def place_capacity_changes(clean: DataFrame) -> DataFrame:
+    """Slots at which a place's stored capacity differs from its previous known capacity.
+
+    The window runs over a place's de-duplicated rows with a known capacity, ordered by time;
+    a place holds at most one row per slot of its history.
+    """
+    rows = clean.where(F.col("capacity").isNotNull()).select(*KEYS, "ts", "capacity")
+    prev = F.lag("capacity").over(Window.partitionBy(*KEYS).orderBy("ts"))
+    return (rows.withColumn("previous_capacity", prev)
+            .where(F.col("previous_capacity").isNotNull() & (F.col("previous_capacity") != F.col("capacity")))
+            .select(*KEYS, "ts", "previous_capacity", "capacity"))
+
+
 def place_lifetimes(clean: DataFrame, places: DataFrame) -> DataFrame:
     """First and last reading, days and rows per place, and rows before its configured start.
 

@@ -331,6 +331,11 @@ def place_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.place_lifetimes(clean_rows(spark, tables_dir), tables.places(spark, tables_dir))
 
 
+def place_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slots at which each place's stored capacity changed."""
+    return quality.place_capacity_changes(clean_rows(spark, tables_dir))
+
+
 def unconfigured_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names and ids arriving in the data without configuration."""
     return quality.unconfigured_places(

@@ -260,7 +260,15 @@ SELECT site_id, place, weekday, slot, count(*) AS rows,
        avg(occupancy / capacity) AS mean_rate, max(occupancy / capacity) AS peak_rate
 FROM fenced WHERE capacity > 0 AND minute(ts) NOT IN (15, 45) GROUP BY ALL"""
 
+PLACE_CAPACITY_CHANGES_SQL = "WITH" + CLEAN + """,
+k AS (SELECT site_id, place, ts, capacity,
+             lag(capacity) OVER (PARTITION BY site_id, place ORDER BY ts) AS previous_capacity
+      FROM clean WHERE capacity IS NOT NULL)
+SELECT site_id, place, ts, previous_capacity, capacity FROM k
+WHERE previous_capacity IS NOT NULL AND previous_capacity <> capacity"""
+
 ALL = {
+    "place_capacity_changes": PLACE_CAPACITY_CHANGES_SQL,
     "dedup_keep_last": DEDUP_KEEP_LAST_SQL,
     "clean_readings": CLEAN_READINGS_SQL,
     "slot_fences": SLOT_FENCES_SQL,

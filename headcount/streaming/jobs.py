@@ -96,7 +96,7 @@ def stream_live_comparison(spark: SparkSession, tables_dir: str, as_of=None, wee
     out = output_dir or scratch_path(spark, "stream_live")
     checkpoint_root(spark)
     handler = LiveComparison(spark, tables.places(spark, tables_dir), clean_rows(spark, tables_dir),
-                             at, wd, weeks, f"{out}/day", f"{out}/comparison")
+                             at, wd, weeks, f"{out}/day", f"{out}/comparison", f"{out}/baseline")
     _run(_stream(spark, tables.table_path(tables_dir, "snapshots")), handler, f"{out}/_checkpoint")
     try:
         return spark.read.parquet(f"{out}/comparison")

@@ -8,7 +8,7 @@ at every batch, so changes to the history show in the next output.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ class LiveComparison:
     weeks: int
     day_path: str
     output_path: str
+    baseline_path: str | None = None
+    _baseline_files: tuple | None = field(default=None, repr=False)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         start, end = compared_day(self.as_of, self.weekday)
@@ -57,8 +59,19 @@ class LiveComparison:
         day.write.mode("overwrite").parquet(self.day_path)
         self.output().write.mode("overwrite").parquet(self.output_path)
 
+    def baseline(self) -> DataFrame:
+        """The look-back baseline, recomputed only when the files behind the history change
+        (Parquet files are immutable, so the file list identifies the table's content)."""
+        base = lookback_baseline(self.history, self.as_of, self.weekday, self.weeks)
+        if self.baseline_path is None:
+            return base
+        files = tuple(sorted(self.history.inputFiles()))
+        if files != self._baseline_files:
+            base.write.mode("overwrite").parquet(self.baseline_path)
+            self._baseline_files = files
+        return self.spark.read.parquet(self.baseline_path)
+
     def output(self) -> DataFrame:
         day = self.spark.read.parquet(self.day_path).withColumn(
             "slot", F.hour("ts") * 60 + F.minute("ts"))
-        base = lookback_baseline(self.history, self.as_of, self.weekday, self.weeks)
-        return align_series(base, day)
+        return align_series(self.baseline(), day)
