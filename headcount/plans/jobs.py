@@ -437,6 +437,32 @@ def collect_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         .drop("ts")
 
 
+def store_collected_snapshots(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Appends one log line per complete snapshot to its site's file for the ISO week, in seq
+    order, and returns the counts of written, incomplete and malformed snapshots."""
+    snapshots, places = tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir)
+    logs.write_log_files(snaps.collect_snapshots(snapshots, places), path, mode="append", order="seq")
+    return snaps.collect_summary(snapshots, places)
+
+
+def store_upserted_readings(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Merges the complete snapshots into the week-partitioned readings table at ``path``
+    (created from the readings history when absent), rewriting only the weeks they touch."""
+    try:
+        spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        history = merge.with_week(tables.readings(spark, tables_dir))
+        logs.write_readings_by_week(cl.latest_per_key(history, ["site_id", "place", "ts"]), path)
+    new = snaps.complete_readings(tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir)) \
+        .withColumnRenamed("fetched_at", "received_at")
+    cols = ["site_id", "place", "ts", "occupancy", "capacity", "entries", "exits", "seq", "received_at"]
+    batch = merge.with_week(cl.latest_per_key(new.select(*cols), ["site_id", "place", "ts"]))
+    merge.merge_into_weeks(spark, path, batch, ["site_id", "place", "ts"], "seq")
+    return spark.read.parquet(path).select(*cols)
+
+
 def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings history merged with the complete snapshots, highest seq per key."""
     new = snaps.complete_readings(tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir)) \

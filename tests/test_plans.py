@@ -6,10 +6,17 @@ import pytest
 
 from headcount.plans import jobs
 
+
+
+def _is_query(f) -> bool:
+    params = list(inspect.signature(f).parameters.values())
+    return ([p.name for p in params[:2]] == ["spark", "tables_dir"]
+            and all(p.default is not inspect.Parameter.empty for p in params[2:]))
+
+
 BATCH_JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-              if f.__module__ == jobs.__name__ and not n.startswith("_")
-              and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
-              and n not in ("clean_rows", "fenced_rows", "latest_ts", "store_weekly_logs", "store_exported_logs")]
+              if f.__module__ == jobs.__name__ and not n.startswith("_") and _is_query(f)
+              and n not in ("clean_rows", "fenced_rows", "latest_ts")]
 
 
 def _plan(df) -> str:
