@@ -116,3 +116,32 @@ def test_write_and_read_log_files(spark, scratch):
     back = logs.read_log_files(spark, path).orderBy("time").collect()
     assert [(r.time, r.payload) for r in back] == [("07:30", "{'A': (3, 4)}"), ("08:00", "{\"Sala d'X\": (1, 2)}")]
     assert back[0].site_id == 7 and back[0].iso_week == 1
+
+
+def _python_accepts(payload):
+    import ast
+
+    if payload is None:
+        return False
+    try:
+        value = ast.literal_eval(payload)
+    except (ValueError, SyntaxError, MemoryError, RecursionError):
+        return False
+    return isinstance(value, dict) and all(
+        isinstance(k, str) and isinstance(v, tuple) and len(v) in (2, 4)
+        and all(type(x) is int for x in v) for k, v in value.items())
+
+
+def test_payload_validity_agrees_with_python_literals(spark, data_dir):
+    import os
+
+    from headcount.functions.payload import is_valid_payload
+    from headcount.sources.tables import log_lines as read_lines
+
+    for name in ("sf0.01", "odd"):
+        path = os.path.join(data_dir, name)
+        if not os.path.isdir(path):
+            path = os.path.join(os.path.dirname(data_dir.rstrip("/")), name)
+        rows = read_lines(spark, path).select("payload", is_valid_payload("payload").alias("ok")).collect()
+        assert rows
+        assert all(r.ok == _python_accepts(r.payload) for r in rows)
