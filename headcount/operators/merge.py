@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from headcount.functions.calendar import iso_week, iso_year
 from headcount.operators.clean import latest_per_key
 from headcount.session import checkpoint_root
+from headcount.sources.logs import decode_lines, parse_lines, winning_lines
 
 WEEK = ["iso_year", "iso_week"]
 KEY = ["site_id", "place", "ts"]
@@ -99,9 +100,14 @@ def refresh_from_logs(spark: SparkSession, lines: DataFrame, path: str) -> int:
     (site_id, iso_year, iso_week) groups replace the stored ones whole, so a repeated refresh
     changes nothing and the table equals a full load once every line has been seen.
     """
-    from headcount.sources.logs import decode_lines, parse_lines, winning_lines
+    parsed = parse_lines(lines).persist()
+    try:
+        return _refresh(spark, parsed, path)
+    finally:
+        parsed.unpersist()
+
 
-    parsed = parse_lines(lines)
+def _refresh(spark: SparkSession, parsed: DataFrame, path: str) -> int:
     ok = parsed.where(F.col("reason").isNull())
     file_weeks = ok.select("site_id", F.col("year").alias("iso_year"),
                            F.col("week").alias("iso_week")).distinct()

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount import config
+from headcount.functions import calendar as cal
+from headcount.functions.payload import dict_literal, python_str_literal, python_tuple
 from headcount.operators import clean as cl
 from headcount.operators import compare, gaps, merge, profiles, quality, reshape, trend
 from headcount.sources import logs, snapshots as snaps, tables
@@ -244,7 +246,9 @@ def default_live_as_of(clean: DataFrame, weeks: int) -> dt.datetime | None:
     return clean.where(F.col("date") == F.lit(latest_day)).agg(F.max("ts")).first()[0]
 
 
-def _live_params(spark, tables_dir, as_of, weekday, weeks):
+def live_parameters(spark: SparkSession, tables_dir: str, as_of, weekday: int | None,
+                    weeks: int) -> tuple[dt.datetime, int]:
+    """(as_of, weekday) of the live page, with the data-derived defaults."""
     if as_of is None:
         at = default_live_as_of(clean_rows(spark, tables_dir), weeks) or latest_ts(spark, tables_dir)
     else:
@@ -257,7 +261,7 @@ def lookback_baseline(spark: SparkSession, tables_dir: str, as_of=None, weekday:
                       weeks: int = 4) -> DataFrame:
     """Cleaned mean per slot of one weekday over the last ``weeks`` weeks (defaults: the latest
     day with a comparable day ``weeks`` weeks before, its weekday, 4 weeks)."""
-    at, wd = _live_params(spark, tables_dir, as_of, weekday, weeks)
+    at, wd = live_parameters(spark, tables_dir, as_of, weekday, weeks)
     return compare.lookback_baseline(clean_rows(spark, tables_dir), at, wd, weeks)
 
 
@@ -265,7 +269,7 @@ def now_comparison(spark: SparkSession, tables_dir: str, as_of=None, weekday: in
                    weeks: int = 4) -> DataFrame:
     """Today's curve against the look-back baseline, slot by slot (defaults as in
     ``lookback_baseline``)."""
-    at, wd = _live_params(spark, tables_dir, as_of, weekday, weeks)
+    at, wd = live_parameters(spark, tables_dir, as_of, weekday, weeks)
     return compare.now_comparison(clean_rows(spark, tables_dir), at, wd, weeks)
 
 # ---------------------------------------------------------------- reshaping
@@ -401,9 +405,6 @@ def store_exported_logs(spark: SparkSession, tables_dir: str, path: str) -> Data
 
 def logs_export(latest: DataFrame, places: DataFrame) -> DataFrame:
     """Log lines, one per (site_id, ts), from de-duplicated readings and the place order."""
-    from headcount.functions import calendar as cal
-    from headcount.functions.payload import dict_literal, python_str_literal, python_tuple
-
     order = places.select("site_id", "place", "place_id")
     rows = latest.join(order, ["site_id", "place"], "left")
     four = F.col("entries").isNotNull() & F.col("exits").isNotNull()

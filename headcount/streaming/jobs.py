@@ -90,9 +90,9 @@ def stream_live_comparison(spark: SparkSession, tables_dir: str, as_of=None, wee
 
     Defaults for as_of and weekday are those of the batch comparison.
     """
-    from headcount.plans.jobs import _live_params, clean_rows
+    from headcount.plans.jobs import clean_rows, live_parameters
 
-    at, wd = _live_params(spark, tables_dir, as_of, weekday, weeks)
+    at, wd = live_parameters(spark, tables_dir, as_of, weekday, weeks)
     out = output_dir or scratch_path(spark, "stream_live")
     checkpoint_root(spark)
     handler = LiveComparison(spark, tables.places(spark, tables_dir), clean_rows(spark, tables_dir),
