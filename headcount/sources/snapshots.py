@@ -42,23 +42,54 @@ def first_entries(snaps: DataFrame) -> DataFrame:
     )
 
 
-def _configured_places(places: DataFrame) -> DataFrame:
-    return places.select("place_id", "site_id", "place", "api_id", "active_from")
+def site_places(places: DataFrame) -> DataFrame:
+    """One row per site with the list of its configured places."""
+    return places.groupBy("site_id").agg(F.collect_list(
+        F.struct("place_id", "place", "api_id", "active_from")).alias("_places"))
 
 
-def normalize_snapshots(snapshots: DataFrame, places: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
-    """One reading per snapshot and configured place (active_from <= ts) that has an entry."""
-    firsts = first_entries(distinct_snapshots(snapshots))
-    joined = firsts.join(_configured_places(places), ["site_id", "api_id"]).where(
-        F.col("active_from") <= F.col("ts"))
+def gated_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per snapshot with its configured places, those found in the body and the gate.
+
+    Each de-duplicated snapshot is joined once to its site's place list (one row per site, so
+    the optimizer broadcasts it when small; otherwise a shuffle join whose skewed partitions
+    adaptive execution splits).  The rest is row-local: the places active at ``ts``, the first
+    entry of each (``array_position`` finds the first matching id) and the counts.
+    """
+    snaps = distinct_snapshots(snapshots)
+    joined = snaps.join(site_places(places), "site_id", "left")
+    ts = F.col("ts")
+    configured = F.filter(F.coalesce(F.col("_places"), F.array()), lambda p: p["active_from"] <= ts)
+    ids = F.transform(F.coalesce(F.col("_entries"), F.array()), lambda e: e["IdRecinto"])
+    found = F.transform(
+        F.filter(configured, lambda p: F.array_contains(ids, p["api_id"])),
+        lambda p: F.struct(p["place_id"].alias("place_id"), p["place"].alias("place"),
+                           F.element_at(F.col("_entries"), F.array_position(ids, p["api_id"]).cast("int"))
+                           .alias("e")))
+    gated = joined.select(
+        "seq", "site_id", "ts", "fetched_at", "valid",
+        F.size(configured).cast("int").alias("configured"),
+        F.when(F.col("valid"), found).otherwise(F.array()).alias("_found"),
+    )
+    return gated.withColumn("found", F.size("_found").cast("int")).withColumn(
+        "complete", F.col("valid") & (F.col("found") == F.col("configured")))
+
+
+def _readings_of(gated: DataFrame, keep_fetched_at: bool) -> DataFrame:
+    rows = gated.select("seq", "site_id", "ts", "fetched_at", F.explode("_found").alias("f"))
     cols = [
-        "seq", "site_id", "place", "ts",
-        F.col("e.Ocupacion").alias("occupancy"), F.col("e.Aforo").alias("capacity"),
-        F.col("e.Entradas").alias("entries"), F.col("e.Salidas").alias("exits"),
+        "seq", "site_id", F.col("f.place").alias("place"), "ts",
+        F.col("f.e.Ocupacion").alias("occupancy"), F.col("f.e.Aforo").alias("capacity"),
+        F.col("f.e.Entradas").alias("entries"), F.col("f.e.Salidas").alias("exits"),
     ]
     if keep_fetched_at:
-        cols += ["fetched_at", "place_id"]
-    return joined.select(*cols)
+        cols += ["fetched_at", F.col("f.place_id").alias("place_id")]
+    return rows.select(*cols)
+
+
+def normalize_snapshots(snapshots: DataFrame, places: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
+    """One reading per snapshot and configured place (active_from <= ts) that has an entry."""
+    return _readings_of(gated_snapshots(snapshots, places), keep_fetched_at)
 
 
 def configured_counts(slots: DataFrame, places: DataFrame) -> DataFrame:
@@ -78,32 +109,12 @@ def configured_counts(slots: DataFrame, places: DataFrame) -> DataFrame:
 
 def complete_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """Per snapshot: configured places, those found in the body, and whether all were found."""
-    snaps = distinct_snapshots(snapshots)
-    found = (
-        first_entries(snaps).join(_configured_places(places), ["site_id", "api_id"])
-        .where(F.col("active_from") <= F.col("ts"))
-        .groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("found"))
-    )
-    slots = snaps.select("site_id", "ts").distinct()
-    configured = configured_counts(slots, places)
-    out = (
-        snaps.select("seq", "site_id", "ts", "valid")
-        .join(configured, ["site_id", "ts"], "left")
-        .join(found, "seq", "left")
-        .select("seq", "site_id", "ts",
-                F.coalesce("configured", F.lit(0)).alias("configured"),
-                F.when(F.col("valid"), F.coalesce("found", F.lit(0))).otherwise(F.lit(0))
-                .cast("int").alias("found"),
-                "valid")
-    )
-    return out.withColumn("complete", F.col("valid") & (F.col("found") == F.col("configured"))).drop("valid")
+    return gated_snapshots(snapshots, places).select("seq", "site_id", "ts", "configured", "found", "complete")
 
 
 def complete_readings(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """Normalized readings of complete snapshots only, with fetched_at and place_id."""
-    rows = normalize_snapshots(snapshots, places, keep_fetched_at=True)
-    ok = complete_snapshots(snapshots, places).where(F.col("complete")).select("seq")
-    return rows.join(ok, "seq", "left_semi")
+    return _readings_of(gated_snapshots(snapshots, places).where(F.col("complete")), True)
 
 
 def collect_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
@@ -125,9 +136,7 @@ def collect_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
 
 def collect_summary(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """Counts of snapshots turned into lines, skipped as incomplete and skipped as malformed."""
-    c = complete_snapshots(snapshots, places)
-    snaps = distinct_snapshots(snapshots).select("seq", "valid")
-    return c.join(snaps, "seq").agg(
+    return gated_snapshots(snapshots, places).agg(
         F.count(F.when(F.col("complete"), 1)).alias("written"),
         F.count(F.when(~F.col("complete") & F.col("valid"), 1)).alias("incomplete"),
         F.count(F.when(~F.col("valid"), 1)).alias("malformed"),

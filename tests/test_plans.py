@@ -47,3 +47,13 @@ def test_snapshot_first_entry_reuses_seq_partitioning(spark, data_dir):
 
     df = snaps.first_entries(snaps.distinct_snapshots(tables.snapshots(spark, f"{data_dir}/sf0.001")))
     assert _plan(df).count("Exchange hashpartitioning") == 1
+
+
+def test_snapshots_are_deduplicated_and_parsed_once(spark, data_dir):
+    from headcount.sources import snapshots as snaps, tables
+
+    tables_dir = f"{data_dir}/sf0.001"
+    df = snaps.complete_readings(tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir))
+    plan = _plan(df)
+    assert plan.count("FileScan parquet") == 2  # snapshots once, places once
+    assert plan.count("Exchange hashpartitioning(seq") == 1
