@@ -83,35 +83,40 @@ def slot_fences(clean: DataFrame, fence: str = config.FENCE_PROJECT) -> DataFram
     )
 
 
-def fence_flags(clean: DataFrame, fence: str = config.FENCE_PROJECT, keep_null: bool = False) -> DataFrame:
+def fence_flags(clean: DataFrame, fence: str = config.FENCE_PROJECT, keep_null: bool = False,
+                basis: Column | None = None) -> DataFrame:
     """Clean rows with non-null occupancy (all rows with ``keep_null``), flagged by the two
     cleaning steps.
 
     Adds ``inside`` (within its slot's inclusive fences; NULL for NULL occupancy),
     ``kept_day_mean`` (mean of the day's rows inside their fences, NULL when none is) and
-    ``live_day`` (that mean is above 0).  Quantiles and means ignore NULL occupancy.
+    ``live_day`` (that mean is above 0).  Quantiles and means ignore NULL occupancy.  With
+    ``basis``, only rows where it holds are cleaned: fences and day means come from them alone
+    and ``inside`` is NULL elsewhere, so other rows can travel in the same pass.
     """
     rows = clean if keep_null else clean.where(F.col("occupancy").isNotNull())
     rows = rows.repartition("site_id", "place", "weekday")
     by_slot = Window.partitionBy("site_id", "place", "weekday", "slot")
     by_day = Window.partitionBy("site_id", "place", "weekday", "date")
-    q = F.percentile(F.col("occupancy"), [0.25, 0.75]).over(by_slot)
+    value = F.col("occupancy") if basis is None else F.when(basis, F.col("occupancy"))
+    q = F.percentile(value, [0.25, 0.75]).over(by_slot)
     flagged = rows.withColumn("_q", q)
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     spread = _spread(q1, q3, fence)
-    flagged = flagged.withColumn(
-        "inside", F.col("occupancy").between(q1 - spread, q3 + spread)
-    ).drop("_q")
+    flagged = flagged.withColumn("inside", value.between(q1 - spread, q3 + spread)).drop("_q")
     flagged = flagged.withColumn(
         "kept_day_mean", F.avg(F.when(F.col("inside"), F.col("occupancy"))).over(by_day)
     )
     return flagged.withColumn("live_day", F.coalesce(F.col("kept_day_mean") > 0, F.lit(False)))
 
 
-def remove_outliers(clean: DataFrame, fence: str = config.FENCE_PROJECT) -> DataFrame:
-    """Rows inside their slot fences, on days whose remaining mean is above 0."""
+def remove_outliers(clean: DataFrame, fence: str = config.FENCE_PROJECT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows inside their slot fences, on days whose remaining mean is above 0.
+
+    ``keep`` names extra columns of ``clean`` to carry through unchanged.
+    """
     flags = fence_flags(clean, fence)
-    return flags.where(F.col("inside") & F.col("live_day")).select(*CLEAN_COLUMNS)
+    return flags.where(F.col("inside") & F.col("live_day")).select(*CLEAN_COLUMNS, *keep)
 
 
 def dead_days(clean: DataFrame, fence: str = config.FENCE_PROJECT) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from headcount import config
 from headcount.functions.stats import mean0
-from headcount.operators.clean import remove_outliers
+from headcount.operators.clean import fence_flags
 
 
 def lookback_bounds(as_of: dt.datetime, weeks: int) -> tuple[dt.datetime, dt.datetime]:
@@ -20,31 +20,49 @@ def lookback_bounds(as_of: dt.datetime, weeks: int) -> tuple[dt.datetime, dt.dat
     return monday - dt.timedelta(days=7 * weeks), monday
 
 
-def lookback_baseline(clean: DataFrame, as_of: dt.datetime, weekday: int, weeks: int,
-                      fence: str = config.FENCE_PROJECT) -> DataFrame:
-    """Cleaned mean per slot over the look-back, laid over the slots of its first week.
+def _slot_summary(clean: DataFrame, as_of: dt.datetime, weekday: int, weeks: int,
+                  fence: str) -> DataFrame:
+    """One pass over the rows of weekday ``weekday`` from the look-back's start to ``as_of``.
 
-    A slot without a mean keeps the first week's raw value; ``from_mean`` tells which.
+    The history [from, M) is cleaned on its own (fences and closed days from it alone), and per
+    slot the result holds the cleaned mean, the first week's row (``_n_first``, ``_raw``) and
+    today's row (``_n_cur``, ``_cur``).  The summary groups by (site_id, place, weekday, slot),
+    which the cleaning's partitioning already clusters, so it adds no shuffle.
     """
     start, monday = lookback_bounds(as_of, weeks)
-    day_rows = clean.where(F.col("weekday") == weekday)
-    history = day_rows.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(monday)))
-    means = (
-        remove_outliers(history, fence)
-        .groupBy("site_id", "place", "slot")
-        .agg(mean0("occupancy").alias("_mean"))
+    ts = F.col("ts")
+    rows = clean.where((F.col("weekday") == weekday) & (ts >= F.lit(start)) & (ts <= F.lit(as_of)))
+    history = ts < F.lit(monday)
+    first = ts < F.lit(start + dt.timedelta(days=7))
+    current = ts >= F.lit(monday)
+    flags = fence_flags(rows, fence, keep_null=True, basis=history)
+    kept = history & F.col("inside") & F.col("live_day")
+    return flags.groupBy("site_id", "place", "weekday", "slot").agg(
+        mean0(F.when(kept, F.col("occupancy"))).alias("_mean"),
+        F.count(F.when(first, 1)).alias("_n_first"),
+        F.max(F.when(first, F.col("occupancy"))).alias("_raw"),
+        F.max(F.when(current, F.col("occupancy"))).cast("bigint").alias("_cur"),
     )
-    first_week = day_rows.where(
-        (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=7)))
-    ).select("site_id", "place", "slot", F.col("occupancy").alias("_raw"))
-    joined = first_week.join(means, ["site_id", "place", "slot"], "left")
-    return joined.select(
+
+
+def _baseline_of(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col("_n_first") > 0).select(
         "site_id", "place", "slot",
         F.coalesce(F.col("_mean"), F.col("_raw").cast("bigint")).alias("baseline"),
         F.col("_mean").isNotNull().alias("from_mean"),
+        "_cur",
     )
 
 
+def lookback_baseline(clean: DataFrame, as_of: dt.datetime, weekday: int, weeks: int,
+                      fence: str = config.FENCE_PROJECT) -> DataFrame:
+    """Cleaned mean per slot over the look-back, laid over the slots of its first week.
+
+    A slot without a mean keeps the first week's raw value; ``from_mean`` tells which.
+    """
+    return _baseline_of(_slot_summary(clean, as_of, weekday, weeks, fence)).drop("_cur")
+
+
 def current_day(clean: DataFrame, as_of: dt.datetime, weekday: int) -> DataFrame:
     """Rows of weekday ``weekday`` in as_of's ISO week up to as_of."""
     _, monday = lookback_bounds(as_of, config.LOOKBACK_WEEKS[0])
@@ -64,6 +82,8 @@ def align_series(baseline: DataFrame, current: DataFrame) -> DataFrame:
 
 def now_comparison(clean: DataFrame, as_of: dt.datetime, weekday: int, weeks: int,
                    fence: str = config.FENCE_PROJECT) -> DataFrame:
-    """Today's curve against the cleaned look-back mean of the same weekday, slot by slot."""
-    base = lookback_baseline(clean, as_of, weekday, weeks, fence)
-    return align_series(base, current_day(clean, as_of, weekday))
+    """Today's curve against the cleaned look-back mean of the same weekday, slot by slot,
+    from a single pass over the readings."""
+    base = _baseline_of(_slot_summary(clean, as_of, weekday, weeks, fence))
+    wide = base.select("site_id", "place", "slot", "baseline", F.col("_cur").alias("current"))
+    return wide.unpivot(["site_id", "place", "slot"], ["baseline", "current"], "series", "occupancy")

@@ -106,25 +106,25 @@ def backfill(clean: DataFrame) -> DataFrame:
 
 def missing_slots(clean: DataFrame, opening_hours: DataFrame, step: int = config.HALF_HOUR) -> DataFrame:
     """Per place and ISO week with data: expected half-hour slots of the opening hours, those
-    observed and those missing.  The expected count comes from the hours, not from a grid."""
+    observed and those missing.  The expected count comes from the hours, not from a grid, and
+    the clean rows are read once: a left join to the (small) hours keeps every week."""
     oh = opening_hours.select("site_id", "weekday", "open_slot", "close_slot")
     per_week = oh.groupBy("site_id").agg(
         F.sum(F.floor((F.col("close_slot") - F.col("open_slot")) / step) + 1).cast("bigint")
         .alias("expected"))
-    on_grid = (
-        clean.join(oh, ["site_id", "weekday"])
-        .where(F.col("slot").between(F.col("open_slot"), F.col("close_slot"))
+    on_grid = (F.col("slot").between(F.col("open_slot"), F.col("close_slot"))
                & (((F.col("slot") - F.col("open_slot")) % step) == 0))
+    observed = (
+        clean.select("site_id", "place", "iso_year", "iso_week", "weekday", "slot")
+        .join(oh, ["site_id", "weekday"], "left")
         .groupBy("site_id", "place", "iso_year", "iso_week")
-        .agg(F.count(F.lit(1)).alias("observed"))
+        .agg(F.count(F.when(on_grid, 1)).alias("observed"))
     )
-    weeks = clean.select("site_id", "place", "iso_year", "iso_week").distinct()
     return (
-        weeks.join(on_grid, ["site_id", "place", "iso_year", "iso_week"], "left")
-        .join(per_week, "site_id", "left")
+        observed.join(per_week, "site_id", "left")
         .select("site_id", "place", "iso_year", "iso_week",
                 F.coalesce("expected", F.lit(0)).cast("bigint").alias("expected"),
-                F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed"))
+                F.col("observed").cast("bigint").alias("observed"))
         .withColumn("missing", F.col("expected") - F.col("observed"))
     )
 

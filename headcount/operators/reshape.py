@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.calendar import month_label, weekday_label
@@ -14,8 +14,10 @@ def _matrix(df: DataFrame, row: str, col: str, value: str) -> DataFrame:
     keys = ["site_id", "place"]
     rows = df.groupBy(*keys, row).agg(
         F.map_from_entries(F.collect_list(F.struct(col, value))).alias("_m"))
-    cols = df.groupBy(*keys).agg(F.sort_array(F.collect_set(col)).alias("_cols"))
-    joined = rows.join(cols, keys)
+    # The place's columns: union of the keys of its rows' maps (a handful of rows per place),
+    # taken with a window so the input is aggregated once.
+    all_keys = F.collect_list(F.map_keys("_m")).over(Window.partitionBy(*keys))
+    joined = rows.withColumn("_cols", F.sort_array(F.array_distinct(F.flatten(all_keys))))
     cells = F.map_from_arrays(
         F.col("_cols"),
         F.transform("_cols", lambda k: F.coalesce(F.col("_m")[k], F.lit(0)).cast("bigint")),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.stats import fitted_slope, fitted_value, mean0
-from headcount.operators.profiles import daily_max_mean
 
 
 def fit_trend(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
@@ -33,9 +32,9 @@ def fit_trend(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     ).drop("_n", "_sx", "_sy", "_sxy", "_sxx")
 
 
-def weekly_level(daily: DataFrame, keys: list[str]) -> DataFrame:
+def weekly_level(daily: DataFrame, keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """Per ISO week: number of days, latest date and the rounded mean of the daily maxima and
-    daily means taken together."""
+    daily means taken together.  ``carry`` columns (constant per place) are kept."""
     d = daily.withColumn("iso_year", F.extract(F.lit("YEAROFWEEK"), "date").cast("int")) \
              .withColumn("iso_week", F.weekofyear("date"))
     total = F.sum(F.col("daily_max").cast("bigint")) + F.sum(F.col("daily_mean"))
@@ -44,19 +43,26 @@ def weekly_level(daily: DataFrame, keys: list[str]) -> DataFrame:
         .agg(F.max("date").alias("week_date"),
              F.count(F.lit(1)).alias("days"),
              F.bround(total.cast("double") / (F.count(F.lit(1)) * 2), 0).cast("bigint")
-             .alias("weekly_level"))
+             .alias("weekly_level"),
+             *[F.max(c).alias(c) for c in carry])
     )
 
 
-def annual_report(fenced: DataFrame) -> DataFrame:
-    """Weekly level of each place with a least-squares trend over its weeks in order."""
+def annual_report(fenced: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Weekly level of each place with a least-squares trend over its weeks in order.
+
+    ``carry`` names columns of ``fenced`` that are constant per place and are kept on every row.
+    """
     keys = ["site_id", "place"]
-    weeks = weekly_level(daily_max_mean(fenced), keys)
+    daily = fenced.groupBy(*keys, "date").agg(
+        F.max("occupancy").alias("daily_max"), mean0("occupancy").alias("daily_mean"),
+        *[F.max(c).alias(c) for c in carry])
+    weeks = weekly_level(daily, keys, carry)
     pos = F.row_number().over(Window.partitionBy(*keys).orderBy("iso_year", "iso_week")) - 1
     weeks = weeks.withColumn("_x", pos)
     out = fit_trend(weeks, keys, "_x", "weekly_level")
     return out.select(*keys, "iso_year", "iso_week", "week_date", "days", "weekly_level",
-                      "trend", "slope")
+                      "trend", "slope", *carry)
 
 
 def monthly_trend(fenced: DataFrame, first_month_index: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headcount import config
@@ -214,10 +214,12 @@ def annual_report_filtered(spark: SparkSession, tables_dir: str, year: int | Non
     ps = list(periods) if periods is not None else [config.MORNING, config.AFTERNOON]
     yr = F.year("ts")
     year_rows = clean_rows(spark, tables_dir).where(yr == y if mode == "only" else yr >= y)
-    ceiling = year_rows.groupBy("site_id", "place").agg(
-        (F.max("occupancy") * config.CEILING_MAX_FACTOR).alias("ceiling"))
-    weeks = trend.annual_report(cl.remove_outliers(year_rows.where(F.col("period").isin(ps))))
-    return weeks.join(ceiling, ["site_id", "place"], "left")
+    # The ceiling is taken over the year rows before the period filter, as a window column, so
+    # the history is read and de-duplicated once.
+    year_rows = year_rows.withColumn(
+        "ceiling", F.max("occupancy").over(Window.partitionBy("site_id", "place")) * config.CEILING_MAX_FACTOR)
+    fenced = cl.remove_outliers(year_rows.where(F.col("period").isin(ps)), keep=("ceiling",))
+    return trend.annual_report(fenced, carry=("ceiling",))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,

@@ -57,3 +57,9 @@ def test_snapshots_are_deduplicated_and_parsed_once(spark, data_dir):
     plan = _plan(df)
     assert plan.count("FileScan parquet") == 2  # snapshots once, places once
     assert plan.count("Exchange hashpartitioning(seq") == 1
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_readings_scanned_once(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("readings.parquet]") <= 1, f"{name} scans readings more than once"
