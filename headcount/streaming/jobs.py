@@ -8,7 +8,6 @@ folder below ``spark.checkpoint.dir``; passing the same folder again resumes fro
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headcount.operators.clean import CLEAN_COLUMNS
 from headcount.session import checkpoint_root, scratch_path
@@ -17,6 +16,11 @@ from headcount.streaming.ingest import READING_COLUMNS, LogIngest, SnapshotInges
 from headcount.streaming.live import LiveComparison
 
 
+# Files per micro-batch: bounds a batch (and the partitions it rewrites) when a backlog is
+# processed; ``availableNow`` still runs until everything present has been consumed.
+DEFAULT_MAX_FILES = 1000
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -28,9 +32,7 @@ def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> Dat
     """A file stream over a Parquet table folder; a single-file table is streamed from its
     folder with a file-name filter."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files or DEFAULT_MAX_FILES)
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from headcount.operators import clean as cl
 from headcount.operators import profiles, trend
 from tests.conftest import make_readings
