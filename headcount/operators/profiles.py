@@ -267,3 +267,17 @@ def occupancy_rate_profile(fenced: DataFrame) -> DataFrame:
         .groupBy(*PLACE_KEYS, "weekday", "slot")
         .agg(F.count(F.lit(1)).alias("rows"), F.avg(rate).alias("mean_rate"), F.max(rate).alias("peak_rate"))
     )
+
+
+def site_daily_peak(totals: DataFrame) -> DataFrame:
+    """Per site and date: the largest whole-site head count, the earliest slot that reached it,
+    and how many places reported then.  ``totals`` is the output of ``site_slot_totals``."""
+    # Within a date, the earlier slot wins a tie: rank by total, then by minus the time of day.
+    second_of_day = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
+    rank = F.struct(F.col("total"), -second_of_day)
+    return (
+        totals.groupBy("site_id", F.to_date("ts").alias("date"))
+        .agg(F.max("total").alias("peak_total"),
+             F.max_by(F.col("ts"), rank).alias("peak_ts"),
+             F.max_by(F.col("places"), rank).alias("places"))
+    )

@@ -186,6 +186,11 @@ def busiest_days_vs_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.busiest_days_vs_mean(fenced_rows(spark, tables_dir))
 
 
+def site_daily_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest slot of each site per day, from whole-site totals."""
+    return profiles.site_daily_peak(profiles.site_slot_totals(clean_rows(spark, tables_dir)))
+
+
 def occupancy_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and peak share of capacity in use by weekday and half-hour slot."""
     return profiles.occupancy_rate_profile(fenced_rows(spark, tables_dir))

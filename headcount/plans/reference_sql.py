@@ -267,7 +267,14 @@ k AS (SELECT site_id, place, ts, capacity,
 SELECT site_id, place, ts, previous_capacity, capacity FROM k
 WHERE previous_capacity IS NOT NULL AND previous_capacity <> capacity"""
 
+SITE_DAILY_PEAK_SQL = "WITH" + CLEAN + """,
+t AS (SELECT site_id, ts, CAST(sum(occupancy) AS BIGINT) AS total, count(*) AS places
+      FROM clean WHERE occupancy IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY site_id, CAST(ts AS DATE) ORDER BY total DESC, ts) AS rn FROM t)
+SELECT site_id, CAST(ts AS DATE) AS date, total AS peak_total, ts AS peak_ts, places FROM r WHERE rn = 1"""
+
 ALL = {
+    "site_daily_peak": SITE_DAILY_PEAK_SQL,
     "place_capacity_changes": PLACE_CAPACITY_CHANGES_SQL,
     "dedup_keep_last": DEDUP_KEEP_LAST_SQL,
     "clean_readings": CLEAN_READINGS_SQL,

@@ -127,3 +127,12 @@ def test_crossfilter_takes_years_times_months(spark):
     clean = cl.clean_readings(make_readings(spark, rows))
     out = profiles.crossfilter_profiles(clean, [2023, 2024], [1, 2]).where("grouping = 'period'")
     assert {(r.year, r.mean_occupancy) for r in out.collect()} == {(2023, 15), (2024, 35)}
+
+
+def test_site_daily_peak_takes_earliest_slot_on_ties(spark):
+    t = T(2024, 1, 8, 9, 0)
+    rows = [(1, 1, "A", t, 5), (2, 1, "B", t, 5), (3, 1, "A", t.replace(hour=11), 10),
+            (4, 1, "A", t.replace(hour=10), 4), (5, 1, "B", t.replace(hour=10), 6)]
+    clean = cl.clean_readings(make_readings(spark, rows))
+    r = profiles.site_daily_peak(profiles.site_slot_totals(clean)).collect()[0]
+    assert (r.peak_total, r.peak_ts, r.places) == (10, t, 2)
