@@ -29,6 +29,11 @@ def least_squares_sums(x: str | Column, y: str | Column) -> list[Column]:
     ]
 
 
+def _exact(x: Column) -> Column:
+    """An integer with room for the products of sums over very long histories."""
+    return x.cast("decimal(38,0)")
+
+
 def ratio_half_even(num: Column, den: Column, digits: int) -> Column:
     """``num / den`` rounded half to even to ``digits`` decimals, exactly, from integers.
 
@@ -36,12 +41,13 @@ def ratio_half_even(num: Column, den: Column, digits: int) -> Column:
     digit is detected exactly rather than through a binary double.
     """
     scale = 10 ** digits
+    num, den = _exact(num), _exact(den)
     neg = den < 0
-    a = F.when(neg, -num).otherwise(num).cast("long") * scale
-    d = F.when(neg, -den).otherwise(den).cast("long")
+    a = _exact(F.when(neg, -num).otherwise(num) * scale)
+    d = F.when(neg, -den).otherwise(den)
     r = F.pmod(a, d)
     # a - r is a multiple of d; decimal division keeps the quotient exact.
-    q = ((a - r).cast("decimal(38,0)") / d.cast("decimal(38,0)")).cast("long")
+    q = (_exact(a - r) / d).cast("long")
     twice = r * 2
     up = (twice > d) | ((twice == d) & (F.pmod(q, F.lit(2)) == 1))
     return (F.when(up, q + 1).otherwise(q).cast("double") / scale)
@@ -49,7 +55,8 @@ def ratio_half_even(num: Column, den: Column, digits: int) -> Column:
 
 def fitted_slope(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column, digits: int = 2) -> Column:
     """Least-squares slope from exact sums, rounded half to even; 0 when x does not vary."""
-    den = n * sxx - sx * sx
+    n, sx, sy, sxy, sxx = map(_exact, (n, sx, sy, sxy, sxx))
+    den = _exact(n * sxx - sx * sx)
     return F.when(den == 0, F.lit(0.0)).otherwise(ratio_half_even(n * sxy - sx * sy, den, digits))
 
 
@@ -57,6 +64,7 @@ def fitted_value(x: Column, n: Column, sx: Column, sy: Column, sxy: Column, sxx:
                  digits: int = 2) -> Column:
     """Least-squares fitted value at ``x``, mean(y) + slope * (x - mean(x)), rounded half to
     even; with no variation in x it is the mean of y."""
-    den = n * sxx - sx * sx
-    num = sy * den + (n * sxy - sx * sy) * (n * x - sx)
+    x, n, sx, sy, sxy, sxx = map(_exact, (x, n, sx, sy, sxy, sxx))
+    den = _exact(n * sxx - sx * sx)
+    num = sy * den + _exact(n * sxy - sx * sy) * _exact(n * x - sx)
     return F.when(den == 0, ratio_half_even(sy, n, digits)).otherwise(ratio_half_even(num, n * den, digits))

@@ -95,7 +95,8 @@ def fence_flags(clean: DataFrame, fence: str = config.FENCE_PROJECT, keep_null:
     and ``inside`` is NULL elsewhere, so other rows can travel in the same pass.
     """
     rows = clean if keep_null else clean.where(F.col("occupancy").isNotNull())
-    rows = rows.repartition("site_id", "place", "weekday")
+    # Everything that follows is by place, so later steps reuse this partitioning.
+    rows = rows.repartition("site_id", "place")
     by_slot = Window.partitionBy("site_id", "place", "weekday", "slot")
     by_day = Window.partitionBy("site_id", "place", "weekday", "date")
     value = F.col("occupancy") if basis is None else F.when(basis, F.col("occupancy"))

@@ -109,8 +109,9 @@ def refresh_from_logs(spark: SparkSession, lines: DataFrame, path: str) -> int:
 
 def _refresh(spark: SparkSession, parsed: DataFrame, path: str) -> int:
     ok = parsed.where(F.col("reason").isNull())
-    file_weeks = ok.select("site_id", F.col("year").alias("iso_year"),
-                           F.col("week").alias("iso_week")).distinct()
+    # Weeks are those of the readings' dates, as in the stored table: a file for week 53 of a year
+    # with 52 weeks holds the first week of the next.
+    file_weeks = with_week(ok).select("site_id", *WEEK).distinct()
     try:
         stored_weeks = spark.read.parquet(path).select("site_id", *WEEK).distinct()
     except Exception as exc:  # nothing stored yet
@@ -128,8 +129,6 @@ def _refresh(spark: SparkSession, parsed: DataFrame, path: str) -> int:
             .select("site_id", *WEEK)
         unstored = file_weeks.join(stored_weeks, ["site_id", *WEEK], "left_anti")
         reload = at_or_after.unionByName(unstored).distinct()
-    to_load = parsed.join(
-        reload.select("site_id", F.col("iso_year").alias("year"), F.col("iso_week").alias("week")),
-        ["site_id", "year", "week"], "left_semi")
+    to_load = with_week(parsed).join(reload, ["site_id", *WEEK], "left_semi")
     rows = decode_lines(winning_lines(to_load))
     return merge_into_weeks(spark, path, rows, KEY, "seq", replace=reload)

@@ -8,9 +8,10 @@ run over per-day or per-slot aggregates, whose size per place is bounded by the
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount import config
@@ -187,12 +188,20 @@ CROSSFILTER_GROUPINGS = {
 }
 
 
+def in_years(years: list[int]) -> Column:
+    """Whether ``ts`` lies in one of the years, with bounds that a Parquet scan can use."""
+    if not years:
+        return F.lit(False)
+    first, after = dt.date(min(years), 1, 1), dt.date(max(years) + 1, 1, 1)
+    return (F.col("ts") >= F.lit(first)) & (F.col("ts") < F.lit(after)) & F.year("ts").isin(years)
+
+
 def crossfilter_profiles(clean: DataFrame, years: Iterable[int], months: Iterable[int]) -> DataFrame:
     """Weekday, period and hourly means for every chosen year with every chosen month,
     without outlier removal."""
     rows = clean.where(
         F.col("occupancy").isNotNull()
-        & F.year("ts").isin(list(years))
+        & in_years(list(years))
         & F.month("ts").isin(list(months))
     ).select(*PLACE_KEYS, "ts", "occupancy", "weekday", "period", "slot",
              F.year("ts").alias("year"))

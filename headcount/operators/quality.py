@@ -53,12 +53,13 @@ def readings_quality_report(readings: DataFrame, opening_hours: DataFrame,
 
 
 def place_capacity_changes(clean: DataFrame) -> DataFrame:
-    """Slots at which a place's stored capacity differs from its previous known capacity.
+    """Slots at which a place's stored capacity differs from its previous known capacity; 0 and
+    NULL mean that it is unknown.
 
     The window runs over a place's de-duplicated rows with a known capacity, ordered by time;
     a place holds at most one row per slot of its history.
     """
-    rows = clean.where(F.col("capacity").isNotNull()).select(*KEYS, "ts", "capacity")
+    rows = clean.where(F.col("capacity") > 0).select(*KEYS, "ts", "capacity")
     prev = F.lag("capacity").over(Window.partitionBy(*KEYS).orderBy("ts"))
     return (rows.withColumn("previous_capacity", prev)
             .where(F.col("previous_capacity").isNotNull() & (F.col("previous_capacity") != F.col("capacity")))

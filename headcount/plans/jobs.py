@@ -152,7 +152,7 @@ def temporal_report_selected_years(spark: SparkSession, tables_dir: str,
                                    years: Iterable[int] | None = None) -> DataFrame:
     """The statistics page for chosen years (default: the latest two), cleaned on them alone."""
     ys = _recent_years(spark, tables_dir, years)
-    rows = clean_rows(spark, tables_dir).where(F.year("ts").isin(ys))
+    rows = clean_rows(spark, tables_dir).where(profiles.in_years(ys))
     return profiles.temporal_report(cl.remove_outliers(rows))
 
 
@@ -165,7 +165,7 @@ def season_report_selected_years(spark: SparkSession, tables_dir: str,
                                  years: Iterable[int] | None = None) -> DataFrame:
     """The season page for chosen years (default: the latest two), cleaned on them alone."""
     ys = _recent_years(spark, tables_dir, years)
-    rows = clean_rows(spark, tables_dir).where(F.year("ts").isin(ys))
+    rows = clean_rows(spark, tables_dir).where(profiles.in_years(ys))
     return profiles.season_report(cl.remove_outliers(rows))
 
 
@@ -217,8 +217,8 @@ def annual_report_filtered(spark: SparkSession, tables_dir: str, year: int | Non
     if mode not in ("only", "from"):
         raise ValueError(f"mode must be 'only' or 'from', got {mode!r}")
     ps = list(periods) if periods is not None else [config.MORNING, config.AFTERNOON]
-    yr = F.year("ts")
-    year_rows = clean_rows(spark, tables_dir).where(yr == y if mode == "only" else yr >= y)
+    chosen = profiles.in_years([y]) if mode == "only" else F.col("ts") >= F.lit(dt.date(y, 1, 1))
+    year_rows = clean_rows(spark, tables_dir).where(chosen)
     # The ceiling is taken over the year rows before the period filter, as a window column, so
     # the history is read and de-duplicated once.
     year_rows = year_rows.withColumn(

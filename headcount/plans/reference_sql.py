@@ -6,8 +6,12 @@ formulation used by the tests to check the Spark jobs; they are not used by the
 
 from __future__ import annotations
 
-from headcount.functions.payload import ENTRY_GROUPS as _ENTRY_GROUPS
-from headcount.functions.payload import PAYLOAD as _PAYLOAD
+# A payload in this dialect, for names without escapes: {'name': (1, 2), "name": (1, 2, 3, 4)}.
+_QUOTED = """(?:'[^'\\\\]*'|"[^"\\\\]*")"""
+_NUMBERS = r"-?[0-9]+\s*,\s*-?[0-9]+\s*(?:,\s*-?[0-9]+\s*,\s*-?[0-9]+\s*)?,?\s*"
+_PAIR = rf"{_QUOTED}\s*:\s*\(\s*{_NUMBERS}\)"
+_PAYLOAD = rf"\s*\{{\s*(?:{_PAIR}(?:\s*,\s*{_PAIR})*\s*,?)?\s*\}}\s*"
+_ENTRY_GROUPS = rf"({_QUOTED})\s*:\s*\(([^)]*)\)"
 
 def _half_even(num: str, den: str) -> str:
     """SQL for num / den rounded half to even to 2 decimals, in exact integer arithmetic."""
@@ -263,7 +267,7 @@ FROM fenced WHERE capacity > 0 AND minute(ts) NOT IN (15, 45) GROUP BY ALL"""
 PLACE_CAPACITY_CHANGES_SQL = "WITH" + CLEAN + """,
 k AS (SELECT site_id, place, ts, capacity,
              lag(capacity) OVER (PARTITION BY site_id, place ORDER BY ts) AS previous_capacity
-      FROM clean WHERE capacity IS NOT NULL)
+      FROM clean WHERE capacity > 0)
 SELECT site_id, place, ts, previous_capacity, capacity FROM k
 WHERE previous_capacity IS NOT NULL AND previous_capacity <> capacity"""
 

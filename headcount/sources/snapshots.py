@@ -23,7 +23,7 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     snaps = snapshots.dropDuplicates(["seq"])
     entries = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
     valid = (
-        F.col("body").isNotNull() & F.ltrim(F.col("body")).startswith("[")
+        F.col("body").isNotNull() & F.col("body").rlike(r"(?s)\A\s*\[.*\]\s*\z")
         & F.col("_entries").isNotNull()
         & ~F.exists(F.col("_entries"), lambda e: e.isNull())
     )

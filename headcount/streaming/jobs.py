@@ -97,21 +97,8 @@ def stream_live_comparison(spark: SparkSession, tables_dir: str, as_of=None, wee
     at, wd = live_parameters(spark, tables_dir, as_of, weekday, weeks)
     out = output_dir or scratch_path(spark, "stream_live")
     checkpoint_root(spark)
-    handler = LiveComparison(spark, tables.places(spark, tables_dir), clean_rows(spark, tables_dir),
+    handler = LiveComparison(spark, tables.places(spark, tables_dir), lambda: clean_rows(spark, tables_dir),
                              at, wd, weeks, f"{out}/day", f"{out}/comparison", f"{out}/baseline")
     _run(_stream(spark, tables.table_path(tables_dir, "snapshots")), handler, f"{out}/_checkpoint")
-    try:
-        return spark.read.parquet(f"{out}/comparison")
-    except Exception as exc:  # no batch arrived: compare against an empty day
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return _empty_comparison(handler)
-
-
-def _empty_comparison(handler: LiveComparison) -> DataFrame:
-    from headcount.operators.compare import align_series, lookback_baseline
-
-    spark = handler.spark
-    empty = spark.createDataFrame([], "site_id bigint, place string, slot int, occupancy int")
-    base = lookback_baseline(handler.history, handler.as_of, handler.weekday, handler.weeks)
-    return align_series(base, empty)
+    # Also after a resumed run without new snapshots, the history may have changed.
+    return handler.output()

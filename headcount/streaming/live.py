@@ -8,6 +8,7 @@ at every batch, so changes to the history show in the next output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from headcount.operators.clean import clamp_negatives, latest_per_key
 from headcount.operators.compare import align_series, lookback_baseline, lookback_bounds
 from headcount.sources.snapshots import complete_readings
-from headcount.session import checkpoint_root
 
 DAY_COLUMNS = ["site_id", "place", "ts", "occupancy", "seq"]
 
@@ -30,11 +30,16 @@ def compared_day(as_of: dt.datetime, weekday: int) -> tuple[dt.datetime, dt.date
 
 @dataclass
 class LiveComparison:
-    """foreachBatch handler that keeps the day's readings and rewrites the comparison."""
+    """foreachBatch handler that keeps the day's readings and rewrites the comparison.
+
+    ``history`` reads the history anew, so that rows added while the stream runs are seen.  Every
+    batch stores the whole day under its own epoch; a batch that is replayed after a crash starts
+    from the epoch before it, which is never overwritten.
+    """
 
     spark: SparkSession
     places: DataFrame
-    history: DataFrame
+    history: Callable[[], DataFrame]
     as_of: dt.datetime
     weekday: int
     weeks: int
@@ -48,30 +53,41 @@ class LiveComparison:
         rows = complete_readings(batch.where((F.col("ts") >= F.lit(start)) & (F.col("ts") <= F.lit(end))),
                                  self.places)
         rows = clamp_negatives(rows).select(*DAY_COLUMNS)
+        stored = self.day(before=epoch_id)
+        if stored is not None:
+            rows = stored.unionByName(rows)
+        latest_per_key(rows, ["site_id", "place", "ts"]).write.mode("overwrite").parquet(f"{self.day_path}/epoch={epoch_id}")
+        self.output().write.mode("overwrite").parquet(self.output_path)
+
+    def day(self, before: int | None = None) -> DataFrame | None:
+        """The day's readings after the newest epoch (before the given one); None if there is none."""
         try:
-            stored = self.spark.read.parquet(self.day_path)
-            rows = stored.select(*DAY_COLUMNS).unionByName(rows)
+            stored = self.spark.read.option("basePath", self.day_path).parquet(self.day_path)
         except Exception as exc:  # first batch: nothing stored yet
-            if "PATH_NOT_FOUND" not in str(exc):
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        checkpoint_root(self.spark)
-        day = latest_per_key(rows, ["site_id", "place", "ts"]).checkpoint(eager=True)
-        day.write.mode("overwrite").parquet(self.day_path)
-        self.output().write.mode("overwrite").parquet(self.output_path)
+            return None
+        if before is not None:
+            stored = stored.where(F.col("epoch") < before)
+        newest = stored.agg(F.max("epoch")).first()[0]
+        return None if newest is None else stored.where(F.col("epoch") == newest).select(*DAY_COLUMNS)
 
     def baseline(self) -> DataFrame:
         """The look-back baseline, recomputed only when the files behind the history change
         (Parquet files are immutable, so the file list identifies the table's content)."""
-        base = lookback_baseline(self.history, self.as_of, self.weekday, self.weeks)
+        history = self.history()
+        base = lookback_baseline(history, self.as_of, self.weekday, self.weeks)
         if self.baseline_path is None:
             return base
-        files = tuple(sorted(self.history.inputFiles()))
+        files = tuple(sorted(history.inputFiles()))
         if files != self._baseline_files:
             base.write.mode("overwrite").parquet(self.baseline_path)
             self._baseline_files = files
         return self.spark.read.parquet(self.baseline_path)
 
     def output(self) -> DataFrame:
-        day = self.spark.read.parquet(self.day_path).withColumn(
-            "slot", F.hour("ts") * 60 + F.minute("ts"))
+        day = self.day()
+        if day is None:
+            day = self.spark.createDataFrame([], "site_id bigint, place string, ts timestamp_ntz, occupancy int, seq bigint")
+        day = day.withColumn("slot", F.hour("ts") * 60 + F.minute("ts"))
         return align_series(self.baseline(), day)

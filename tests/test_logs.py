@@ -145,3 +145,34 @@ def test_payload_validity_agrees_with_python_literals(spark, data_dir):
         rows = read_lines(spark, path).select("payload", is_valid_payload("payload").alias("ok")).collect()
         assert rows
         assert all(r.ok == _python_accepts(r.payload) for r in rows)
+
+
+def test_lines_with_thousands_of_places(spark):
+    # Invented names and counts.
+    body = ", ".join(f"'Room {i}': ({i}, 40)" for i in range(5000))
+    df = lines(spark, [(1, 7, F1, 1, "monday", "08:00", "{" + body + "}"), (2, 7, F1, 2, "monday", "08:30", "{" + body)])
+    assert [(r.line_id, r.reason) for r in logs.validate_log_lines(df).collect()] == [(2, "bad_payload")]
+    assert logs.load_weekly_logs(df).count() == 5000
+
+
+def test_strict_times_numbers_and_escaped_names(spark):
+    # Invented lines: a line break after the time, a count beyond 32 bits, and a name with both quotes.
+    df = lines(spark, [
+        (1, 7, F1, 1, "monday", "08:00\n", "{'A': (1, 2)}"),
+        (2, 7, F1, 2, "monday", "08:30", "{'A': (3000000000, 2)}"),
+        (3, 7, F1, 3, "monday", "09:00", "{'A: 9999999999': (2147483647, 2)}"),
+        (4, 7, F1, 4, "monday", "09:30", """{'D\\'Or "B"': (1, 2)}"""),
+    ])
+    assert {r.line_id: r.reason for r in logs.validate_log_lines(df).collect()} == {1: "bad_time", 2: "bad_payload"}
+    assert {r.place for r in logs.load_weekly_logs(df).collect()} == {"A: 9999999999", """D'Or "B\""""}
+
+
+def test_refresh_after_a_file_for_week_53_of_a_short_year(spark, scratch):
+    # 2022 has 52 ISO weeks, so this invented file holds the first week of 2023.
+    from headcount.operators.merge import refresh_from_logs
+
+    df = lines(spark, [(1, 7, "landing/7/gym_2022_semana_53.csv", 1, "monday", "08:00", "{'A': (1, 2), 'B': (3, 4)}")])
+    path = scratch("week-53")
+    for _ in range(3):
+        refresh_from_logs(spark, df, path)
+    assert spark.read.parquet(path).count() == logs.load_weekly_logs(df).count() == 2

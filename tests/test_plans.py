@@ -63,3 +63,14 @@ def test_snapshots_are_deduplicated_and_parsed_once(spark, data_dir):
 def test_readings_scanned_once(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert plan.count("readings.parquet]") <= 1, f"{name} scans readings more than once"
+
+
+@pytest.mark.parametrize("name", ["annual_report", "calendar_report", "monthly_trend", "daily_max_mean"])
+def test_reports_by_place_shuffle_twice(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_chosen_years_reach_the_scan(spark, data_dir):
+    plan = _plan(jobs.temporal_report_selected_years(spark, f"{data_dir}/sf0.001", years=[2023]))
+    assert "GreaterThanOrEqual(ts,2023-01-01" in plan and "LessThan(ts,2024-01-01" in plan

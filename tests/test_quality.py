@@ -54,3 +54,20 @@ def test_wide_and_matrix(spark):
     m = {r.weekday: r.cells for r in reshape.weekday_hour_matrix(profiles.hourly_profile(clean)).collect()
          if r.place == "A"}
     assert m == {0: {480: 5, 510: 0}, 1: {480: 0, 510: 7}}
+
+
+def test_capacity_changes_ignore_unknown_capacity(spark):
+    t = dt.datetime(2024, 1, 8, 8, 0)
+    rows = [(1, "A", t + dt.timedelta(hours=h), c) for h, c in enumerate([10, 0, None, 10, 20])]
+    clean = spark.createDataFrame(rows, "site_id bigint, place string, ts timestamp_ntz, capacity int")
+    assert [(r.ts.hour, r.previous_capacity, r.capacity) for r in quality.place_capacity_changes(clean).collect()] == [(12, 10, 20)]
+
+
+def test_trend_over_a_very_long_history(spark):
+    from headcount.functions import stats
+
+    # A level of 1000 + 2 * week over 2,000 weeks.
+    weeks = spark.range(2000).select(F.col("id").alias("x"), (1000 + 2 * F.col("id")).alias("y"))
+    s = weeks.agg(*stats.least_squares_sums("x", "y"))
+    sums = [F.col(c) for c in ("_n", "_sx", "_sy", "_sxy", "_sxx")]
+    assert s.select(stats.fitted_slope(*sums), stats.fitted_value(F.lit(1999), *sums)).first()[:] == (2.0, 4998.0)

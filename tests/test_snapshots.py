@@ -69,3 +69,13 @@ def test_configured_count_follows_activation(spark):
     slots = spark.createDataFrame([(5, T0), (5, later)], "site_id bigint, ts timestamp_ntz")
     out = {r.ts: r.configured for r in snaps.configured_counts(slots, _places(spark)).collect()}
     assert out == {T0: 2, later: 3}
+
+
+def test_text_after_the_array_makes_a_body_malformed(spark):
+    import datetime as dt
+
+    # Invented bodies.
+    t = dt.datetime(2024, 1, 8, 8, 0)
+    df = spark.createDataFrame([(1, 1, t, t, '[{"IdRecinto": 1}] '), (2, 1, t, t, '[{"IdRecinto": 1}] <html>')],
+                               "seq bigint, site_id bigint, ts timestamp_ntz, fetched_at timestamp_ntz, body string")
+    assert {r.seq: r.valid for r in snaps.distinct_snapshots(df).collect()} == {1: True, 2: False}
