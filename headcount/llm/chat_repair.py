@@ -33,13 +33,13 @@ TURNS = "conv_id bigint, turn int, step bigint, role string, action string, text
 @cache
 def moves(role: int) -> dict[tuple[int, int], tuple[int, tuple[int, ...], bool]]:
     """For a turn of ``role``, by state before and after: the least cost, the roles of empty turns put
-    before it, and whether it is merged into the turn before."""
+    before it, and whether it is merged into the turn before.  No other turn becomes a system turn."""
     found: dict[tuple[int, int], tuple[int, tuple[int, ...], bool]] = {}
     for state in range(4):
-        for to in range(3):
+        for to in range(0 if role == 0 else 1, 3):
             change = 0 if to == role else RELABEL_OTHER if role == OTHER else RELABEL
             options = [(change, (), False)] if to in NEXT[state] else []
-            options += [(change + INSERT, (x,), False) for x in NEXT[state] if to in NEXT[x]]
+            options += [(change + INSERT, (x,), False) for x in NEXT[state] if x and to in NEXT[x]]
             options += [(change + MERGE, (), True)] if state == to else []
             if options:
                 found[state, to] = min(options, key=lambda o: (o[0], o[1]))

@@ -158,7 +158,7 @@ def article_blocks(page: Node) -> list[str]:
         node = Node("page")
         node.children = articles[::-1]
     else:
-        while (inner := max((x for x in node.children if x.children), key=varying, default=None)) and varying(inner) > 0.8 * varying(node):
+        while (inner := max((x for x in node.children if any(y.children for y in x.children)), key=varying, default=None)) and varying(inner) > 0.8 * varying(node):
             node = inner
     blocks: list[str] = []
 
