@@ -13,6 +13,7 @@ from headcount.functions import calendar as cal
 from headcount.functions.payload import dict_literal, python_str_literal, python_tuple
 from headcount.operators import clean as cl
 from headcount.operators import compare, gaps, merge, profiles, quality, reshape, trend
+from headcount.operators import visits
 from headcount.sources import logs, snapshots as snaps, tables
 
 # ---------------------------------------------------------------- shared inputs
@@ -324,6 +325,16 @@ def missing_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.missing_slots(clean_rows(spark, tables_dir), tables.opening_hours(spark, tables_dir))
 
 
+def collection_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which an open site recorded nothing."""
+    return visits.collection_outages(clean_rows(spark, tables_dir), tables.opening_hours(spark, tables_dir))
+
+
+def visits_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits to each place per day, week and month."""
+    return visits.visits_report(clean_rows(spark, tables_dir))
+
+
 def cadence_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each place moved to quarter-hour sampling."""
     return gaps.cadence_periods(clean_rows(spark, tables_dir))

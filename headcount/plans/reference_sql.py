@@ -277,7 +277,35 @@ t AS (SELECT site_id, ts, CAST(sum(occupancy) AS BIGINT) AS total, count(*) AS p
 r AS (SELECT *, row_number() OVER (PARTITION BY site_id, CAST(ts AS DATE) ORDER BY total DESC, ts) AS rn FROM t)
 SELECT site_id, CAST(ts AS DATE) AS date, total AS peak_total, ts AS peak_ts, places FROM r WHERE rn = 1"""
 
+VISITS_REPORT_SQL = "WITH" + CLEAN + """,
+d AS (SELECT site_id, place, date, max(entries) AS i, max(exits) AS o FROM clean
+      WHERE entries IS NOT NULL AND exits IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, 'day' AS grouping, date AS period_start FROM d
+      UNION ALL SELECT *, 'week', CAST(date_trunc('week', date) AS DATE) FROM d
+      UNION ALL SELECT *, 'month', CAST(date_trunc('month', date) AS DATE) FROM d)
+SELECT site_id, place, grouping, period_start, count(*) AS days, CAST(sum(i) AS BIGINT) AS visits,
+       CAST(sum(o) AS BIGINT) AS departures, CAST(sum(i) - sum(o) AS BIGINT) AS balance
+FROM g GROUP BY site_id, place, grouping, period_start"""
+
+# Every opening slot of every site with whether it was recorded; runs of missed ones share a count.
+COLLECTION_OUTAGES_SQL = """WITH seen AS (SELECT DISTINCT site_id, ts FROM readings),
+span AS (SELECT site_id, min(ts) AS lo, max(ts) AS hi FROM seen GROUP BY site_id),
+dates AS (SELECT site_id, lo, hi, unnest(generate_series(date_trunc('day', lo), date_trunc('day', hi), INTERVAL 1 DAY)) AS d FROM span),
+hours AS (SELECT DISTINCT site_id, weekday, open_slot, close_slot FROM opening_hours),
+opened AS (SELECT dates.site_id, lo, hi, d, unnest(range(open_slot, close_slot + 1, 30)) AS slot
+           FROM dates JOIN hours ON hours.site_id = dates.site_id AND hours.weekday = isodow(d) - 1),
+grid AS (SELECT site_id, CAST(d + to_minutes(slot) AS TIMESTAMP) AS ts, lo, hi FROM opened),
+marked AS (SELECT grid.site_id, grid.ts, seen.ts IS NULL AS missed,
+                  count(seen.ts) OVER (PARTITION BY grid.site_id ORDER BY grid.ts) AS run
+           FROM grid LEFT JOIN seen ON seen.site_id = grid.site_id AND seen.ts = grid.ts
+           WHERE grid.ts BETWEEN lo AND hi)
+SELECT site_id, min(ts) AS first_missed, max(ts) AS last_missed, count(*) AS missed_slots,
+       count(DISTINCT CAST(ts AS DATE)) AS days
+FROM marked WHERE missed GROUP BY site_id, run"""
+
 ALL = {
+    "visits_report": VISITS_REPORT_SQL,
+    "collection_outages": COLLECTION_OUTAGES_SQL,
     "site_daily_peak": SITE_DAILY_PEAK_SQL,
     "place_capacity_changes": PLACE_CAPACITY_CHANGES_SQL,
     "dedup_keep_last": DEDUP_KEEP_LAST_SQL,
