@@ -12,8 +12,7 @@ from headcount import config
 from headcount.functions import calendar as cal
 from headcount.functions.payload import dict_literal, python_str_literal, python_tuple
 from headcount.operators import clean as cl
-from headcount.operators import compare, gaps, merge, profiles, quality, reshape, trend
-from headcount.operators import visits
+from headcount.operators import compare, gaps, merge, profiles, quality, reshape, trend, visits
 from headcount.sources import logs, snapshots as snaps, tables
 
 # ---------------------------------------------------------------- shared inputs
