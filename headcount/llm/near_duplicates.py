@@ -6,8 +6,9 @@ registers are as likely as the sets are alike, so
 
 1. documents with equal sets become one class, whose smallest doc_id stands for it;
 2. class members meet in buckets, one for each band of registers that they share;
-3. each member is compared with its bucket's smallest one, and only where this leaves a bucket in
-   several groups are the others compared as well, so large groups of copies stay linear;
+3. each member is compared with its bucket's smallest one; where this leaves a bucket in several
+   groups, the members outside the smallest one's group also meet every text that shares one of their
+   rarest shingles, which linked texts always do, so large groups of copies stay linear;
 4. a pair's similarity is first estimated from its registers by maximum likelihood, and pairs that
    are not clearly below the limit are then compared on their full sets.
 """
@@ -31,6 +32,8 @@ BAND_REGISTERS, BANDS = 5, 20
 REGISTER_BASE, REGISTER_MAX = 1.001, 65_535
 #: Pairs whose estimate is this far below the limit are dropped unconfirmed: over four standard errors.
 ESTIMATE_MARGIN = 0.16
+#: Shingles are counted by hash in a table of this many slots, whatever the number of documents.
+RARITY_SLOTS = 1 << 20
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, BAND_REGISTERS * BANDS), dtype=np.uint64) | np.uint64(1)
 SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary, bands array<bigint>"
@@ -110,6 +113,68 @@ def _confirmed(percent: int, shingle_words: int):
     return keep
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(RARITY_SLOTS)).astype(np.int64)
+
+
+def _shingle_sets(shingle_words: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in groups(batch.column("text")):
+                found, ends = distinct_sorted(*shingle_hashes(*word_hashes(texts), shingle_words))
+                part = batch.slice(at, len(texts)).select(["doc_id", "own", "stray"])
+                yield part.append_column("shingles", pa.array([found[x:y].tobytes() for x, y in zip(ends[:-1], ends[1:])], pa.binary()))
+    return sets
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    for batch in batches:
+        for shingles in batch.column("shingles"):
+            np.add.at(counts, _slots(np.frombuffer(shingles.as_py(), np.uint64)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest(percent: int, counts: np.ndarray):
+    """The shingles of each set, rarest first, as far as a linked set can lack all earlier ones."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("shingles")]
+            first = [x[np.lexsort((x, counts[_slots(x)]))][:len(x) * (100 - percent) // 100 + 1] for x in sets]
+            if not first:
+                continue
+            rows = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in first]))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(rows) for c in ("doc_id", "own", "stray")), pa.array([len(x) for x in sets]).take(rows),
+                 pa.array(np.concatenate([np.arange(len(x)) for x in first])), pa.array(np.concatenate(first).view(np.int64))],
+                ["doc_id", "own", "stray", "n", "place", "shingle"])
+    return rarest
+
+
+def sharing_rare_shingles(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (doc_id, text, own, stray) that may be near-duplicates: one is a stray,
+    their groups ``own`` differ, and they share a rare shingle.
+
+    No pair of at least ``percent`` similarity between such texts is missed.  It shares at least
+    percent / (100 + percent) of the two sizes together; when both sets are put in the same order,
+    fewer shingles than the rest can therefore precede the first shared one.  Any order would do;
+    with the rarest first, few other pairs meet.
+    """
+    sets = texts.mapInArrow(_shingle_sets(shingle_words), "doc_id bigint, own bigint, stray boolean, shingles binary").checkpoint()
+    used = sets.mapInArrow(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts[used["slot"]] = used["n"]
+    rows = sets.mapInArrow(
+        _rarest(percent, counts), "doc_id bigint, own bigint, stray boolean, n bigint, place bigint, shingle bigint").checkpoint()
+    side = lambda df, s: df.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "own", "stray", "n", "place")))
+    least_shared = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
+    return (side(rows.where("stray"), "a").join(side(rows, "b"), "shingle")
+            .where("own_a <> own_b and (doc_id_a < doc_id_b or not stray_b)")
+            .where((F.col("n_a") - F.col("place_a") >= least_shared) & (F.col("n_b") - F.col("place_b") >= least_shared))
+            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int = 3) -> DataFrame:
     """The group of near-duplicates of every document in ``documents`` (doc_id, text).
 
@@ -146,12 +211,10 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int
     groups_ = components(links)
     label = lambda df, c, name: df.join(groups_.toDF(c, name), c, "left").withColumn(name, F.coalesce(name, c))
     labelled = label(label(members, "doc_id", "own"), "head", "heads").checkpoint()
-    strays = labelled.where("own <> heads").select("bucket", F.col("doc_id").alias("a"), F.col("own").alias("own_a"))
-    # Strays were compared with the head already; here they meet the bucket's other members.
-    others = labelled.where("doc_id <> head").select(
-        "bucket", F.col("doc_id").alias("b"), F.col("own").alias("own_b"), (F.col("own") != F.col("heads")).alias("stray"))
-    open_pairs = (strays.join(others, "bucket").where("own_a <> own_b and (a < b or not stray)")
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+    split = labelled.where("own <> heads").select("bucket").distinct()
+    unsure = labelled.join(split, "bucket", "left_semi").groupBy("doc_id").agg(
+        F.first("own").alias("own"), F.max(F.col("own") != F.col("heads")).alias("stray"))
+    open_pairs = sharing_rare_shingles(texts.join(unsure, "doc_id"), percent, shingle_words).checkpoint()
     if not open_pairs.isEmpty():
         groups_ = components(links.unionByName(compared(open_pairs)))
 
