@@ -133,15 +133,15 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles in batch.column("shingles"):
             np.add.at(counts, _slots(np.frombuffer(shingles.as_py(), np.uint64)), 1)
     used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
 
 
-def _rarest(percent: int, counts: np.ndarray):
+def _rarest(percent: int, sizes: np.ndarray):
     """The shingles of each set, rarest first, as far as a linked set can lack all earlier ones."""
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("shingles")]
-            first = [x[np.lexsort((x, counts[_slots(x)]))][:len(x) * (100 - percent) // 100 + 1] for x in sets]
+            first = [x[np.lexsort((x, sizes[_slots(x)]))][:len(x) * (100 - percent) // 100 + 1] for x in sets]
             if not first:
                 continue
             rows = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in first]))
@@ -162,11 +162,12 @@ def sharing_rare_shingles(texts: DataFrame, percent: int, shingle_words: int) ->
     with the rarest first, few other pairs meet.
     """
     sets = texts.mapInArrow(_shingle_sets(shingle_words), "doc_id bigint, own bigint, stray boolean, shingles binary").checkpoint()
-    used = sets.mapInArrow(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(RARITY_SLOTS, np.int64)
-    counts[used["slot"]] = used["n"]
+    used = (sets.mapInArrow(_slot_counts, "slot int, n bigint").groupBy("slot")
+            .agg((4 * F.log2(F.sum("n"))).cast("smallint").alias("size")).toArrow())
+    sizes = np.zeros(RARITY_SLOTS, np.uint8)  # orders of magnitude suffice to put rare ones first
+    sizes[used.column("slot").to_numpy()] = used.column("size").to_numpy()
     rows = sets.mapInArrow(
-        _rarest(percent, counts), "doc_id bigint, own bigint, stray boolean, n bigint, place bigint, shingle bigint").checkpoint()
+        _rarest(percent, sizes), "doc_id bigint, own bigint, stray boolean, n bigint, place bigint, shingle bigint").checkpoint()
     side = lambda df, s: df.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "own", "stray", "n", "place")))
     least_shared = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
     return (side(rows.where("stray"), "a").join(side(rows, "b"), "shingle")
