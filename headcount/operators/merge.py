@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.functions.calendar import iso_week, iso_year
-from headcount.operators.clean import latest_per_key
+from headcount.functions.calendar import iso_week, iso_year, with_calendar
+from headcount.operators.clean import clamp_negatives, latest_per_key
 from headcount.session import checkpoint_root
-from headcount.sources.logs import decode_lines, parse_lines, winning_lines
+from headcount.sources.logs import decode_lines, parse_lines, validate_log_lines, winning_lines
+from headcount.sources.snapshots import distinct_snapshots
 
 WEEK = ["iso_year", "iso_week"]
 KEY = ["site_id", "place", "ts"]
@@ -28,6 +29,35 @@ def upsert_readings(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return latest_per_key(both, KEY).select(*cols)
 
 
+def combined_history(log_readings: DataFrame, readings: DataFrame, snapshot_readings: DataFrame) -> DataFrame:
+    """One clean row per (site_id, place, ts) of three sources, named in ``source``.
+
+    Stored readings and snapshots go before log lines; between those two the highest seq wins, and
+    the stored reading on a tie.
+    """
+    cols = [*KEY, "occupancy", "capacity", "entries", "exits", "seq"]
+    ranked = [
+        df.select(*cols, F.lit(name).alias("source"), F.lit(first).alias("_first"), F.lit(second).alias("_second"))
+        for df, name, first, second in (
+            (log_readings, "log_lines", 0, 0), (readings, "readings", 1, 1), (snapshot_readings, "snapshots", 1, 0))]
+    values = ["occupancy", "capacity", "entries", "exits", "source"]
+    latest = (ranked[0].unionByName(ranked[1]).unionByName(ranked[2]).groupBy(*KEY)
+              .agg(F.max_by(F.struct(*values), F.struct("_first", "seq", "_second")).alias("_r"))
+              .select(*KEY, *(f"_r.{c}" for c in values)))
+    return with_calendar(clamp_negatives(latest)).select(
+        *KEY, *values, "date", *WEEK, "weekday", "slot", "period")
+
+
+def unreadable_input(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Log lines and snapshots that cannot be read, with the reason."""
+    bad_lines = validate_log_lines(lines).select(
+        F.lit("log_lines").alias("source"), "site_id", "file_name", "line_no", F.lit(None).cast("bigint").alias("seq"), "reason")
+    bad_bodies = distinct_snapshots(snapshots).where(~F.col("valid")).select(
+        F.lit("snapshots").alias("source"), "site_id", "seq",
+        F.when(F.col("body").isNull(), "null_body").otherwise("bad_body").alias("reason"))
+    return bad_lines.unionByName(bad_bodies, allowMissingColumns=True)
+
+
 def with_week(df: DataFrame, ts: str = "ts") -> DataFrame:
     d = F.to_date(F.col(ts))
     return df.withColumn("iso_year", iso_year(d)).withColumn("iso_week", iso_week(d))

@@ -13,6 +13,7 @@ from headcount.functions import calendar as cal
 from headcount.functions.payload import dict_literal, python_str_literal, python_tuple
 from headcount.operators import clean as cl
 from headcount.operators import compare, gaps, merge, profiles, quality, reshape, trend, visits
+from headcount.session import scratch_path
 from headcount.sources import logs, snapshots as snaps, tables
 
 # ---------------------------------------------------------------- shared inputs
@@ -486,3 +487,23 @@ def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = snaps.complete_readings(tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir)) \
         .withColumnRenamed("fetched_at", "received_at")
     return merge.upsert_readings(tables.readings(spark, tables_dir), new)
+
+# ---------------------------------------------------------------- the whole history
+
+
+def build_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """One history of every site from weekly logs, stored readings and API snapshots.
+
+    Stores it by ISO week in ``path/readings``, and in ``path/quarantine`` the log lines and snapshots
+    that cannot be read, with the reason; returns the stored history.  A rerun replaces the weeks it
+    loads.  Without ``path`` a new folder below the checkpoint folder is taken.
+    """
+    path = path or scratch_path(spark, "history")
+    lines, snapshots = tables.log_lines(spark, tables_dir), tables.snapshots(spark, tables_dir)
+    merge.unreadable_input(lines, snapshots).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("source").parquet(f"{path}/quarantine")
+    history = merge.combined_history(
+        logs.load_weekly_logs(lines), tables.readings(spark, tables_dir),
+        snaps.complete_readings(snapshots, tables.places(spark, tables_dir)))
+    logs.write_readings_by_week(history, f"{path}/readings")
+    return spark.read.parquet(f"{path}/readings").select(history.columns)
