@@ -1,10 +1,9 @@
-"""Keeping a stored readings table current: key-wise merges and week-wise refreshes.
+"""Merging histories, and stored tables that grow by batches.
 
-Stored tables are partitioned by ``(iso_year, iso_week)``.  A merge rewrites only the weeks its
-batch touches: the stored rows of those weeks are read with partition pruning, merged with the
-batch, written to the checkpoint folder to cut the lineage from the files about to be replaced,
-and written back with dynamic partition overwrite.  Every merge keeps the row with the highest
-seq per key, so replaying a batch leaves the table unchanged.
+A stored table is a folder of batches, ``batch=<number>``.  Writing a batch touches nothing that is
+stored, so it costs what the batch holds, and a crash loses no row: the batch is written again under
+its own number.  A row may thus be stored in several versions; readers take the latest one of each key.
+To compact a table, write what its reader returns to a new folder as batch 0.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from headcount.functions.calendar import iso_week, iso_year, with_calendar
 from headcount.operators.clean import clamp_negatives, latest_per_key
-from headcount.session import checkpoint_root
-from headcount.sources.logs import decode_lines, parse_lines, validate_log_lines, winning_lines
+from headcount.sources.logs import (LINE_KEY, decoded_lines, file_keys, latest_lines, parse_lines, readings_of_lines,
+                                    validate_log_lines, winning_lines)
 from headcount.sources.snapshots import distinct_snapshots
 
 WEEK = ["iso_year", "iso_week"]
@@ -63,102 +62,61 @@ def with_week(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("iso_year", iso_year(d)).withColumn("iso_week", iso_week(d))
 
 
-def _read_partitions(spark: SparkSession, path: str, parts: DataFrame, cols: list[str]) -> DataFrame | None:
+def append_batch(rows: DataFrame, path: str, batch: int, partition_by: str | None = None) -> None:
+    """Stores ``rows`` as the given batch of the table at ``path``; a repeated batch replaces itself."""
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{path}/batch={batch}")
+
+
+def stored_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of the table at ``path`` with the number of their batch; None if nothing is stored."""
     try:
-        stored = spark.read.parquet(path)
-    except Exception as exc:  # the table does not exist yet
+        return spark.read.option("basePath", path).parquet(path)
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    # The touched partitions are few (bounded by the calendar), so they are broadcast.
-    return stored.join(F.broadcast(parts), cols, "left_semi")
 
 
-def merge_into_weeks(spark: SparkSession, path: str, batch: DataFrame, key: list[str],
-                     order: str | list[str], replace: DataFrame | None = None,
-                     partition_cols: list[str] | None = None) -> int:
-    """Merges ``batch`` into the table at ``path``, partitioned by ``partition_cols`` (default
-    iso_year and iso_week), rewriting only the partitions the batch touches.
+def stored_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The latest stored reading of each place and slot: the one with the highest seq."""
+    return latest_per_key(stored_batches(spark, path).drop("batch"), KEY)
 
-    Without ``replace`` the row with the highest ``order`` per ``key`` wins.  With it, stored
-    rows matching a row of ``replace`` (on its columns, which include the partition columns) are
-    dropped and the batch is added: a reload that replaces those groups whole.  Returns the
-    number of partitions rewritten.
-    """
-    part = partition_cols or WEEK
-    batch = batch.persist()
-    try:
-        weeks = batch.select(*part)
-        if replace is not None:
-            weeks = weeks.unionByName(replace.select(*part))
-        weeks = weeks.distinct()
-        # The set of touched partitions is bounded by the calendar.
-        n_weeks = weeks.count()
-        if n_weeks == 0:
-            return 0
-        stored = _read_partitions(spark, path, weeks, part)
-        merged = batch
-        if stored is not None:
-            stored = stored.select(*batch.columns)
-            if replace is not None:
-                stored = stored.join(replace.distinct(), replace.columns, "left_anti")
-                merged = stored.unionByName(batch)
-            else:
-                both = stored.unionByName(batch)
-                order_col = (F.struct(*[F.col(c) for c in order]) if isinstance(order, list)
-                             else F.col(order))
-                rest = [c for c in both.columns if c not in key]
-                merged = (both.groupBy(*key).agg(F.max_by(F.struct(*rest), order_col).alias("_r"))
-                          .select(*key, *[F.col(f"_r.{c}").alias(c) for c in rest])
-                          .select(*batch.columns))
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        # rebalance, not repartition: adaptive execution splits a large partition over several tasks.
-        (merged.hint("rebalance", *part).sortWithinPartitions(*key)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*part).parquet(path))
-        return n_weeks
-    finally:
-        batch.unpersist()
+
+def stored_log_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Readings of the log lines stored at ``path``; a correcting line replaces the earlier one whole."""
+    return readings_of_lines(latest_lines(stored_batches(spark, path), "entries"))
 
 
 def refresh_from_logs(spark: SparkSession, lines: DataFrame, path: str) -> int:
-    """Refreshes the week-partitioned readings table at ``path`` from landed log lines.
+    """Adds landed log lines that are not stored yet to the table at ``path``; returns their number.
 
-    Per site, the newest stored ISO week and every later week are reloaded, and so is any file
-    week that is not stored at all (a week missing from an earlier arrival).  Reloaded
-    (site_id, iso_year, iso_week) groups replace the stored ones whole, so a repeated refresh
-    changes nothing and the table equals a full load once every line has been seen.
+    Per site, only files of the newest stored file week onward, and files that are not stored at all,
+    are looked at.  So a repeated refresh adds nothing, and ``stored_log_readings`` equals a full load of
+    every line seen.
     """
-    parsed = parse_lines(lines).persist()
+    parsed = parse_lines(lines)
+    stored = stored_batches(spark, path)
+    if stored is None:
+        new, batch = decoded_lines(winning_lines(parsed)), 0
+    else:
+        _, year, week = file_keys("file_name")
+        file = ["site_id", "file_name"]
+        known = stored.select(*file).distinct().withColumn("known", F.lit(True))
+        newest = known.groupBy("site_id").agg(F.max(F.struct(year, week)).alias("newest"))
+        seen = lines.select(*file).distinct().join(known, file, "left").join(newest, "site_id", "left")
+        reload = seen.where(F.col("known").isNull() | (F.struct(year, week) >= F.col("newest"))).select(*file)
+        line = [*LINE_KEY, "line_no", "line_id"]
+        new = decoded_lines(winning_lines(parsed.join(reload, file, "left_semi"))).join(
+            stored.join(reload, file, "left_semi").select(*line), line, "left_anti")
+        batch = stored.agg(F.max("batch")).first()[0] + 1
+    new = new.persist()
     try:
-        return _refresh(spark, parsed, path)
+        n = new.count()
+        if n:
+            append_batch(new, path, batch)
+        return n
     finally:
-        parsed.unpersist()
-
-
-def _refresh(spark: SparkSession, parsed: DataFrame, path: str) -> int:
-    ok = parsed.where(F.col("reason").isNull())
-    # Weeks are those of the readings' dates, as in the stored table: a file for week 53 of a year
-    # with 52 weeks holds the first week of the next.
-    file_weeks = with_week(ok).select("site_id", *WEEK).distinct()
-    try:
-        stored_weeks = spark.read.parquet(path).select("site_id", *WEEK).distinct()
-    except Exception as exc:  # nothing stored yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        stored_weeks = None
-    if stored_weeks is None:
-        reload = file_weeks
-    else:
-        newest = stored_weeks.groupBy("site_id").agg(
-            F.max(F.struct(*WEEK)).alias("_newest"))
-        wk = F.struct(F.col("iso_year"), F.col("iso_week"))
-        candidates = file_weeks.join(newest, "site_id", "left")
-        at_or_after = candidates.where(F.col("_newest").isNull() | (wk >= F.col("_newest"))) \
-            .select("site_id", *WEEK)
-        unstored = file_weeks.join(stored_weeks, ["site_id", *WEEK], "left_anti")
-        reload = at_or_after.unionByName(unstored).distinct()
-    to_load = with_week(parsed).join(reload, ["site_id", *WEEK], "left_semi")
-    rows = decode_lines(winning_lines(to_load))
-    return merge_into_weeks(spark, path, rows, KEY, "seq", replace=reload)
+        new.unpersist()

@@ -14,7 +14,7 @@ from headcount.functions.payload import dict_literal, python_str_literal, python
 from headcount.operators import clean as cl
 from headcount.operators import compare, gaps, merge, profiles, quality, reshape, trend, visits
 from headcount.session import scratch_path
-from headcount.sources import logs, snapshots as snaps, tables
+from headcount.sources import logs, snapshots as snaps, tables, weekly_files
 
 # ---------------------------------------------------------------- shared inputs
 
@@ -414,11 +414,31 @@ def export_weekly_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
                        tables.places(spark, tables_dir))
 
 
-def store_exported_logs(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Writes the exported lines as headerless CSV, one file per site and ISO week with its
-    lines in time order, and returns them read back."""
-    logs.write_log_files(export_weekly_logs(spark, tables_dir), path)
-    return logs.read_log_files(spark, path)
+def store_exported_logs(spark: SparkSession, tables_dir: str, folder: str, prefix: str = "log") -> None:
+    """Writes the exported lines as one headerless CSV file per site and ISO week, in time order."""
+    lines = export_weekly_logs(spark, tables_dir).withColumn("file_name", weekly_files.weekly_file_name(prefix))
+    weekly_files.write_weekly_files(lines, folder, "ts")
+
+
+def load_weekly_folder(spark: SparkSession, folder: str, quarantine_path: str | None = None,
+                       week_rule: str = "iso") -> DataFrame:
+    """Readings of a folder of weekly CSV files, each with its file and line.
+
+    ``week_rule`` is 'iso', or 'monday_first' where week 1 begins on the year's first Monday.  Records
+    that cannot be loaded are stored in ``quarantine_path`` with the reason.
+    """
+    records = weekly_files.read_weekly_files(spark, folder)
+    weekly_files.unloadable_records(records, week_rule).write.mode("overwrite").parquet(
+        quarantine_path or scratch_path(spark, "quarantine"))
+    return weekly_files.load_records(records, week_rule)
+
+
+def restore_weekly_archive(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Archives the readings history as weekly CSV files and rebuilds it from those files alone."""
+    folder = folder or scratch_path(spark, "archive")
+    store_exported_logs(spark, tables_dir, folder)
+    restored = weekly_files.load_records(weekly_files.read_weekly_files(spark, folder))
+    return weekly_files.with_file_week(restored).drop("file_name", "line_no")
 
 
 def logs_export(latest: DataFrame, places: DataFrame) -> DataFrame:
@@ -465,21 +485,15 @@ def store_collected_snapshots(spark: SparkSession, tables_dir: str, path: str) -
 
 
 def store_upserted_readings(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Merges the complete snapshots into the week-partitioned readings table at ``path``
-    (created from the readings history when absent), rewriting only the weeks they touch."""
-    try:
-        spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        history = merge.with_week(tables.readings(spark, tables_dir))
-        logs.write_readings_by_week(cl.latest_per_key(history, ["site_id", "place", "ts"]), path)
+    """Adds the readings of complete snapshots to the stored history at ``path`` (which starts as the
+    readings history) and returns its latest rows.  A rerun stores the same batch again."""
+    cols = ["site_id", "place", "ts", "occupancy", "capacity", "entries", "exits", "seq", "received_at"]
+    if merge.stored_batches(spark, path) is None:
+        merge.append_batch(tables.readings(spark, tables_dir).select(*cols), path, 0)
     new = snaps.complete_readings(tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir)) \
         .withColumnRenamed("fetched_at", "received_at")
-    cols = ["site_id", "place", "ts", "occupancy", "capacity", "entries", "exits", "seq", "received_at"]
-    batch = merge.with_week(cl.latest_per_key(new.select(*cols), ["site_id", "place", "ts"]))
-    merge.merge_into_weeks(spark, path, batch, ["site_id", "place", "ts"], "seq")
-    return spark.read.parquet(path).select(*cols)
+    merge.append_batch(new.select(*cols), path, 1)
+    return merge.stored_readings(spark, path).select(*cols)
 
 
 def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

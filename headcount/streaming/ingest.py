@@ -1,4 +1,8 @@
-"""Streaming ingestion of API snapshots and weekly log lines into week-partitioned tables."""
+"""Streaming ingestion of API snapshots and weekly log lines.
+
+Each micro-batch is stored as a batch of its own (see ``headcount.operators.merge``), so a batch that is
+replayed after a crash replaces itself and nothing else is rewritten.
+"""
 
 from __future__ import annotations
 
@@ -9,23 +13,18 @@ from pyspark.sql import functions as F
 
 from headcount.functions.stats import mean0
 from headcount.operators.clean import clamp_negatives, latest_per_key
-from headcount.operators.merge import KEY, WEEK, merge_into_weeks, with_week
+from headcount.operators.merge import KEY, append_batch, stored_batches
 from headcount.sources import logs
 from headcount.sources.snapshots import complete_readings, distinct_snapshots
 
 READING_COLUMNS = ["site_id", "place", "ts", "occupancy", "capacity", "entries", "exits", "seq"]
 
 
-def _write_quarantine(rows: DataFrame, path: str, epoch_id: int) -> None:
-    # One folder per epoch, overwritten on replay, so a replayed batch does not add copies.
-    rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
-
-
 @dataclass
 class SnapshotIngest:
-    """foreachBatch handler: snapshots -> complete readings merged into ``readings_path``.
+    """foreachBatch handler: the readings of complete snapshots are stored in ``readings_path``.
 
-    With ``daily_path`` it also rewrites the daily peak and rounded mean of every touched week.
+    With ``daily_path`` it also stores anew the daily peak and rounded mean of every touched day.
     """
 
     spark: SparkSession
@@ -40,65 +39,38 @@ class SnapshotIngest:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         bad = distinct_snapshots(batch).where(~F.col("valid")).select("seq", "site_id", "ts", "fetched_at", "body")
-        _write_quarantine(bad, self.quarantine_path, epoch_id)
-        rows = self.rows(batch).persist()
-        try:
-            # Live polls touch the current day, so the tables are partitioned by date: a batch
-            # rewrites the days it touches, not whole weeks.
-            days = rows.select(*DAY).distinct().persist()
-            merge_into_weeks(self.spark, self.readings_path, rows, KEY, "seq", partition_cols=DAY)
-            if self.daily_path is not None and days.count() > 0:
-                stored = self.spark.read.parquet(self.readings_path).join(F.broadcast(days), DAY, "left_semi")
-                daily = daily_from_readings(stored)
-                (daily.hint("rebalance", *DAY).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(*DAY).parquet(self.daily_path))
-            days.unpersist()
-        finally:
-            rows.unpersist()
-
-
-DAY = ["date"]
+        append_batch(bad, self.quarantine_path, epoch_id)
+        append_batch(self.rows(batch), self.readings_path, epoch_id, "date")
+        if self.daily_path is not None:
+            stored = stored_batches(self.spark, self.readings_path)
+            if stored is None:  # no complete snapshot yet
+                return
+            stored = stored.where(F.col("batch") <= epoch_id)
+            days = stored.where(F.col("batch") == epoch_id).select("site_id", "date").distinct()
+            touched = stored.drop("batch").join(days, ["site_id", "date"], "left_semi")
+            append_batch(daily_from_readings(latest_per_key(touched, KEY)), self.daily_path, epoch_id)
 
 
 def daily_from_readings(readings: DataFrame) -> DataFrame:
-    """Daily slots, peak and rounded mean of non-null occupancy."""
-    return (
-        readings.where(F.col("occupancy").isNotNull())
-        .groupBy("site_id", "place", "date")
-        .agg(F.count(F.lit(1)).alias("slots"), F.max("occupancy").alias("daily_max"),
-             mean0("occupancy").alias("daily_mean"))
-    )
+    """Daily slots, peak and rounded mean of non-null occupancy; a day without any has 0 slots."""
+    return readings.groupBy("site_id", "place", "date").agg(
+        F.count("occupancy").alias("slots"), F.max("occupancy").alias("daily_max"), mean0("occupancy").alias("daily_mean"))
+
+
+def stored_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The newest daily figures of each place and date."""
+    latest = latest_per_key(stored_batches(spark, path), ["site_id", "place", "date"], "batch")
+    return latest.where("slots > 0").drop("batch")
 
 
 @dataclass
 class LogIngest:
-    """foreachBatch handler: log lines -> winning lines per (site, file, slot) -> readings.
-
-    The winning lines are the merge state: a later correcting line replaces the earlier one
-    whole.  The readings of every touched week are then derived again from the stored lines.
-    """
+    """foreachBatch handler: loadable log lines are stored decoded, with all places of a line together,
+    since a later correcting line replaces the earlier one whole."""
 
-    spark: SparkSession
-    lines_path: str
     readings_path: str
     quarantine_path: str
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        parsed = logs.parse_lines(batch).persist()
-        try:
-            bad = parsed.where(F.col("reason").isNotNull()).select(
-                "line_id", "site_id", "file_name", "line_no", "reason")
-            _write_quarantine(bad, self.quarantine_path, epoch_id)
-            winners = with_week(logs.winning_lines(parsed))
-            n = merge_into_weeks(self.spark, self.lines_path, winners,
-                                 ["site_id", "file_name", "ts"], ["line_no", "line_id"])
-            if n == 0:
-                return
-            weeks = winners.select(*WEEK).distinct()
-            stored = self.spark.read.parquet(self.lines_path).join(F.broadcast(weeks), WEEK, "left_semi")
-            readings = logs.decode_lines(stored.select("site_id", "file_name", "ts", "line_no",
-                                                       "line_id", "payload"))
-            merge_into_weeks(self.spark, self.readings_path, readings, KEY, "seq",
-                             replace=weeks)
-        finally:
-            parsed.unpersist()
+        append_batch(logs.validate_log_lines(batch), self.quarantine_path, epoch_id)
+        append_batch(logs.decoded_lines(logs.winning_lines(logs.parse_lines(batch))), self.readings_path, epoch_id)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headcount.operators.clean import CLEAN_COLUMNS
+from headcount.operators.merge import stored_log_readings, stored_readings
 from headcount.session import checkpoint_root, scratch_path
 from headcount.sources import tables
-from headcount.streaming.ingest import READING_COLUMNS, LogIngest, SnapshotIngest
+from headcount.streaming.ingest import READING_COLUMNS, LogIngest, SnapshotIngest, stored_daily
 from headcount.streaming.live import LiveComparison
 
 
@@ -58,7 +58,7 @@ def run_log_ingest(spark: SparkSession, source: str, output_dir: str,
                    max_files: int | None = None) -> None:
     """Ingests the log-line files under ``source`` into ``output_dir``/readings."""
     checkpoint_root(spark)
-    handler = LogIngest(spark, f"{output_dir}/lines", f"{output_dir}/readings", f"{output_dir}/quarantine")
+    handler = LogIngest(f"{output_dir}/readings", f"{output_dir}/quarantine")
     _run(_stream(spark, source, max_files), handler, f"{output_dir}/_checkpoint")
 
 
@@ -67,7 +67,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None =
     out = output_dir or scratch_path(spark, "stream_ingest")
     run_snapshot_ingest(spark, tables.table_path(tables_dir, "snapshots"),
                         tables.places(spark, tables_dir), out)
-    return spark.read.parquet(f"{out}/readings").select(*READING_COLUMNS)
+    return stored_readings(spark, f"{out}/readings").select(*READING_COLUMNS)
 
 
 def stream_daily_max_mean(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def stream_daily_max_mean(spark: SparkSession, tables_dir: str, output_dir: str
     out = output_dir or scratch_path(spark, "stream_daily")
     run_snapshot_ingest(spark, tables.table_path(tables_dir, "snapshots"),
                         tables.places(spark, tables_dir), out, daily=True)
-    return spark.read.parquet(f"{out}/daily").select(
+    return stored_daily(spark, f"{out}/daily").select(
         "site_id", "place", "date", "slots", "daily_max", "daily_mean")
 
 
@@ -83,7 +83,7 @@ def stream_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Log lines loaded continuously; the readings table equals a batch load of all lines seen."""
     out = output_dir or scratch_path(spark, "stream_logs")
     run_log_ingest(spark, tables.table_path(tables_dir, "log_lines"), out)
-    return spark.read.parquet(f"{out}/readings").select(*CLEAN_COLUMNS)
+    return stored_log_readings(spark, f"{out}/readings")
 
 
 def stream_live_comparison(spark: SparkSession, tables_dir: str, as_of=None, weekday: int | None = None,

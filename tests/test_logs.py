@@ -169,10 +169,23 @@ def test_strict_times_numbers_and_escaped_names(spark):
 
 def test_refresh_after_a_file_for_week_53_of_a_short_year(spark, scratch):
     # 2022 has 52 ISO weeks, so this invented file holds the first week of 2023.
-    from headcount.operators.merge import refresh_from_logs
+    from headcount.operators.merge import refresh_from_logs, stored_log_readings
 
     df = lines(spark, [(1, 7, "landing/7/gym_2022_semana_53.csv", 1, "monday", "08:00", "{'A': (1, 2), 'B': (3, 4)}")])
     path = scratch("week-53")
     for _ in range(3):
         refresh_from_logs(spark, df, path)
-    assert spark.read.parquet(path).count() == logs.load_weekly_logs(df).count() == 2
+    assert stored_log_readings(spark, path).count() == logs.load_weekly_logs(df).count() == 2
+
+
+def test_refresh_loads_a_late_file_whose_days_are_stored_already(spark, scratch):
+    # Invented files: week 53 of 2022 and week 1 of 2023 hold the same days.
+    from headcount.operators.merge import refresh_from_logs, stored_log_readings
+
+    late = (1, 7, "landing/7/gym_2022_semana_53.csv", 1, "monday", "08:00", "{'A': (1, 2)}")
+    early = [(2, 7, "landing/7/gym_2023_semana_01.csv", 1, "monday", "08:30", "{'A': (3, 2)}"),
+             (3, 7, "landing/7/gym_2023_semana_02.csv", 1, "monday", "08:30", "{'A': (4, 2)}")]
+    path = scratch("late-file")
+    assert refresh_from_logs(spark, lines(spark, early), path) == 2
+    assert refresh_from_logs(spark, lines(spark, [late, *early]), path) == 1
+    assert stored_log_readings(spark, path).count() == 3

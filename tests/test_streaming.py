@@ -4,9 +4,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from headcount.operators import clean as cl
-from headcount.operators.merge import refresh_from_logs
+from headcount.operators.merge import refresh_from_logs, stored_log_readings, stored_readings
 from headcount.sources import logs, snapshots as snaps, tables
 from headcount.streaming import jobs as sj
+from headcount.streaming.ingest import stored_daily
 from headcount.testing import rows_of
 
 
@@ -43,11 +44,11 @@ def test_snapshot_stream_restart_and_replay(spark, data_dir, scratch):
     sj.run_snapshot_ingest(spark, src, places, out, daily=True, max_files=1)
     # A third run finds nothing new and leaves the table as it is.
     sj.run_snapshot_ingest(spark, src, places, out, daily=True, max_files=1)
-    got = spark.read.parquet(f"{out}/readings")
+    got = stored_readings(spark, f"{out}/readings")
     expected = _expected_ingest(src_all, places)
     assert expected.count() > 0
     assert _same(got, expected)
-    daily = spark.read.parquet(f"{out}/daily").select("site_id", "place", "date", "slots", "daily_max", "daily_mean")
+    daily = stored_daily(spark, f"{out}/daily").select("site_id", "place", "date", "slots", "daily_max", "daily_mean")
     exp_daily = (expected.where(F.col("occupancy").isNotNull())
                  .groupBy("site_id", "place", F.to_date("ts").alias("date"))
                  .agg(F.count(F.lit(1)).alias("slots"), F.max("occupancy").alias("daily_max"),
@@ -63,9 +64,10 @@ def test_replayed_batch_leaves_table_unchanged(spark, data_dir, scratch):
     out = scratch("replay")
     h = SnapshotIngest(spark, places, f"{out}/readings", f"{out}/quarantine")
     h(batch, 0)
-    once = spark.read.parquet(f"{out}/readings").checkpoint()
+    once = stored_readings(spark, f"{out}/readings").checkpoint()
     h(batch, 0)
-    assert _same(spark.read.parquet(f"{out}/readings"), once)
+    assert _same(stored_readings(spark, f"{out}/readings"), once)
+    assert spark.read.parquet(f"{out}/readings").count() == once.count()
 
 
 def test_log_stream_equals_batch_load(spark, data_dir, scratch):
@@ -82,7 +84,7 @@ def test_log_stream_equals_batch_load(spark, data_dir, scratch):
     sj.run_log_ingest(spark, src, out, max_files=1)
     fix.coalesce(1).write.mode("append").parquet(src)
     sj.run_log_ingest(spark, src, out, max_files=1)
-    got = spark.read.parquet(f"{out}/readings").select(*cl.CLEAN_COLUMNS)
+    got = stored_log_readings(spark, f"{out}/readings")
     expected = logs.load_weekly_logs(all_lines)
     assert _same(got, expected)
     assert got.where(F.col("place") == "Correction Room").count() == 1
@@ -98,9 +100,9 @@ def test_refresh_equals_full_load(spark, data_dir, scratch):
     path = scratch("refresh")
     refresh_from_logs(spark, keyed.where((F.col("_wk") < cut) & (F.col("_wk") != hole)).drop("_wk"), path)
     refresh_from_logs(spark, lines, path)
-    once = spark.read.parquet(path).select(*cl.CLEAN_COLUMNS).checkpoint()
-    refresh_from_logs(spark, lines, path)
-    again = spark.read.parquet(path).select(*cl.CLEAN_COLUMNS)
+    once = stored_log_readings(spark, path).checkpoint()
+    assert refresh_from_logs(spark, lines, path) == 0
+    again = stored_log_readings(spark, path)
     full = logs.load_weekly_logs(lines)
     assert _same(once, full)
     assert _same(again, full)
