@@ -60,6 +60,28 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words | WORD, offsets[1:], END_WORD), offsets + np.arange(len(offsets))
 
 
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of a batch that go to one part, compressed together: they travel at less than half the size."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        parts = batch.column("part").to_numpy()
+        order = np.argsort(parts, kind="stable")
+        found, starts = np.unique(parts[order], return_index=True)
+        documents, bundles = batch.select(["doc_id", "text", "held_out"]), []
+        for rows in np.split(order, starts[1:]) if len(found) else []:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, documents.schema, options=options) as stream:
+                stream.write_batch(documents.take(pa.array(rows)))
+            bundles.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(bundles, pa.binary())], ["part", "documents"])
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for bundle in batch.column("documents"):
+            yield from pa.ipc.open_stream(bundle.as_buffer())
+
+
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     found, at = np.unique(np.concatenate(keys), return_inverse=True)
     return found, np.bincount(at, np.concatenate(counts)).astype(np.int64)
@@ -68,7 +90,7 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 def _count_part(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct byte strings and words of a part, with their number in training texts."""
     keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for batch in batches:
+    for batch in _documents(batches):
         for at, texts in groups(batch.column("text"), SLICE_BYTES):
             trains = ~batch.column("held_out").slice(at, len(texts)).to_numpy(zero_copy_only=False).astype(bool)
             for found, starts in (byte_strings(texts), word_keys(texts)):
@@ -176,7 +198,7 @@ def _score_part(tokens: int, words: int):
         keys, value = keys[order], table["value"].to_numpy()[order]
         split = int(np.searchsorted(keys, WORD))
         strings, logs, names, counts = keys[:split], value[:split], keys[split:], value[split:]
-        for batch in docs:
+        for batch in _documents(docs):
             for at, texts in groups(batch.column("text"), SLICE_BYTES):
                 found, starts = byte_strings(texts)
                 score = np.add.reduceat(logs[np.searchsorted(strings, found)], starts[:-1])
@@ -203,10 +225,11 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
                             F.coalesce(held_out, F.lit(True)).alias("held_out"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = int(chars // PART_CHARS) + 1
-    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int"))
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int")).mapInArrow(
+        _bundles, "part int, documents binary")
 
     path = scratch_path(spark, "text-counts")
-    docs.groupBy("part").applyInArrow(_count_part, ENTRIES).write.parquet(path)
+    docs.groupBy("part").applyInArrow(_count_part, ENTRIES).write.option("compression", "zstd").parquet(path)
     entries = spark.read.parquet(path)
     counts = entries.groupBy("key").agg(F.sum("n").alias("n"))
     tokens, words = entries.where("key < 0").groupBy("key").agg(F.sum("n").alias("n")).where("n > 0").agg(F.sum("n"), F.count("n")).first()
@@ -217,7 +240,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     def weigh(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy().astype(np.uint64)
         logs = shallow.value.add(keys, *tree_probabilities(keys, table["n"].to_numpy(), 2, DEPTH))
-        return pa.table({"key": table["key"], "value": logs})
+        # Seven digits are enough for one byte, and the zeros after them take no room.
+        return pa.table({"key": table["key"], "value": logs.astype(np.float32).astype(float)})
 
     # All strings that share a context of two bytes are weighed together, many contexts at a time.
     context = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(entries.count() // GROUP_ENTRIES + 1))
