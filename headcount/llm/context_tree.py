@@ -27,6 +27,8 @@ DEPTH = 5
 PART_CHARS = 24_000_000
 #: Bytes that are handled at once within a part.
 SLICE_BYTES = 2 << 20
+#: Bytes of text that are compressed and sent to their parts at once.
+BUNDLED_BYTES = 32 << 20
 #: Counted entries for each group of contexts that a task weighs at once.
 GROUP_ENTRIES = 200_000
 END = 255  # never a byte of UTF-8; it closes each text and stands before its first byte
@@ -64,16 +66,20 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of a batch that go to one part, compressed together: they travel at less than half the size."""
     options = pa.ipc.IpcWriteOptions(compression="zstd")
     for batch in batches:
-        parts = batch.column("part").to_numpy()
-        order = np.argsort(parts, kind="stable")
-        found, starts = np.unique(parts[order], return_index=True)
-        documents, bundles = batch.select(["doc_id", "text", "held_out"]), []
-        for rows in np.split(order, starts[1:]) if len(found) else []:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, documents.schema, options=options) as stream:
-                stream.write_batch(documents.take(pa.array(rows)))
-            bundles.append(sink.getvalue().to_pybytes())
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(bundles, pa.binary())], ["part", "documents"])
+        documents = batch.select(["doc_id", "text", "held_out"])
+        # A few megabytes at a time, so that a batch and its compressed copy are not both held whole.
+        for at, texts in groups(batch.column("text"), BUNDLED_BYTES):
+            parts = batch.column("part").slice(at, len(texts)).to_numpy()
+            order = np.argsort(parts, kind="stable")
+            found, starts = np.unique(parts[order], return_index=True)
+            bundles = []
+            for rows in np.split(order + at, starts[1:]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, documents.schema, options=options) as stream:
+                    stream.write_batch(documents.take(pa.array(rows)))
+                bundles.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(bundles, pa.binary())], ["part", "documents"])
+        pa.default_memory_pool().release_unused()
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
