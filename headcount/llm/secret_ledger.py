@@ -16,6 +16,17 @@ from headcount.session import checkpoint_root
 SETTING = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 VALUE = "[A-Za-z0-9+/_.=-]"
 
+#: A private key from its first line to its last.  Where the last line is missing, the key ends with its
+#: base64 lines; the shorter run after them belongs to it.  Lines may be quoted, or joined by a written-out \n.
+#: Possessive loops take any length without recursion.
+KEY_NAME = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"""(?:\\[nrt]|[\s"'>#*|,;]|\+(?=\s))"""
+_BASE64 = "[A-Za-z0-9+/]"
+KEY_BLOCK = (
+    f"-----BEGIN {KEY_NAME}(?:(?:(?!-----(?:BEGIN|END) {KEY_NAME})(?s:.))*+-----END {KEY_NAME}"
+    rf"|(?:{_BREAK}++[A-Z][A-Za-z-]++: [^\r\n\\]*+)*+(?:(?:{_BREAK}++{_BASE64}{{40,}}+=*+)++(?:{_BREAK}++{_BASE64}++=*+)?+"
+    rf"|{_BREAK}++{_BASE64}++=*+(?=\s*+\z))?+)")
+
 #: By kind: version of the rule, pattern, the group whose length counts, and its least length.
 #: Raise the version with any change, so that blobs are read again.
 RULES = {
@@ -23,7 +34,7 @@ RULES = {
     "access": (1, r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (1, r"[0-9a-f]{32,}", 0, 32),
     "forge": (1, r"\bgh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
-    "key_block": (1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 27),
+    "key_block": (2, KEY_BLOCK, 0, 27),
 }
 KINDS = list(RULES)
 LEDGER = "blob string, rules array<string>, spans array<struct<start:bigint,kind:int,end:bigint>>"
@@ -95,6 +106,8 @@ def span_list(spans: Column) -> Column:
 
 def redact(text: Column) -> Column:
     """``text`` with the secrets that the rules describe replaced by [SECRET]; names of settings stay."""
+    # Keys go first: their first line can also be the value of a setting.
+    text = F.regexp_replace(text, KEY_BLOCK, "[SECRET]")
     text = F.regexp_replace(text, f"(?i)({SETTING}){VALUE}{{8,}}", "$1[SECRET]")
     for _, pattern, group, _ in RULES.values():
         if group == 0:
