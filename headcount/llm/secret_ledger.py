@@ -92,7 +92,9 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None) -> DataF
     new = scan_new_blobs(documents, ledger).checkpoint()
     entries = new if ledger is None else ledger.select(*new.columns).unionByName(new)
     current = F.array(*[F.lit(_rule(k)) for k in KINDS])
-    found = (entries.where(F.arrays_overlap("rules", current)).where(F.size("spans") > 0).groupBy("blob")
+    # A row may hold findings of rules that have changed since, next to those of rules that have not.
+    kept = F.filter("spans", lambda s: F.array_contains("rules", F.get(current, s["kind"])))
+    found = (entries.withColumn("spans", kept).where(F.size("spans") > 0).groupBy("blob")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
     return (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), blob_id(F.col("text")).alias("blob"))
             .join(found, "blob", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans")))
