@@ -21,13 +21,22 @@ GROUP_PAGES = 64
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = set("aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title video".split())
+#: How surely an element is left out: by a name that may also stand on what holds the article, by standing
+#: beside the article, or because it is never text.
+NAMED, BESIDE, NEVER = 1, 2, 3
+LEFT_OUT = {
+    "form": NAMED, **dict.fromkeys("aside dialog footer menu nav".split(), BESIDE),
+    **dict.fromkeys("audio button canvas datalist head iframe noscript object script select style svg template textarea title video".split(), NEVER)}
 ARTICLE = {"article", "main"}
 #: Words in class names and ids of what does not belong to an article.
 LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer form gdpr login menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: Readers' words can be longer than the article that they follow.
+TALK = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+#: In names such as no-sidebar, what follows says how a page is laid out, not what the element is.
+LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 #: Elements that close an open paragraph or item of the same kind.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
@@ -38,7 +47,7 @@ class Node:
 
     __slots__ = ("label", "children", "text", "out", "constant")
 
-    def __init__(self, label: str, text: str = "", out: bool = False):
+    def __init__(self, label: str, text: str = "", out: int = 0):
         self.label, self.text, self.out = label, text, out
         self.children: list[Node] = []
         self.constant = False
@@ -63,8 +72,15 @@ class _Tree(HTMLParser):
         if tag == "br":
             self.words.append(" ")
         named = dict(attrs)
-        names = {w for k in ("class", "id", "role") for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named.get(k) or "").lower())}
-        out = tag in LEFT_OUT or bool(names & LEFT_OUT_NAMES) or "hidden" in named
+        names = {w for k in ("class", "id", "role") if named.get(k)
+                 for w in re.findall(r"[a-z]+", LAYOUT.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", named[k]).lower()))}
+        out = LEFT_OUT.get(tag, 0)
+        if tag in ("html", "body"):
+            names = set()
+        elif "hidden" in named:
+            out = NEVER
+        elif names & LEFT_OUT_NAMES:
+            out = max(out, BESIDE if names & TALK else NAMED)
         if tag in VOID or tag in INLINE and not out:
             return
         self.flush()
@@ -74,7 +90,8 @@ class _Tree(HTMLParser):
             depth -= 1
         del self.open[depth:]
         if tag == "header" or "header" in names or "masthead" in names:
-            out = out or not any(t in ARTICLE for t, _ in self.open)
+            if not any(t in ARTICLE for t, _ in self.open):
+                out = max(out, BESIDE if tag == "header" else NAMED)
         node = Node(f"{tag}.{named.get('class') or ''}", out=out)
         self.open[-1][1].children.append(node)
         self.open.append((tag, node))
@@ -103,7 +120,7 @@ def align(a: Node, b: Node) -> int:
     if a.label == "text":
         a.constant |= a.text == b.text
         return 1
-    left, right = [x for x in a.children if not x.out], [x for x in b.children if not x.out]
+    left, right = [x for x in a.children if x.out < BESIDE], [x for x in b.children if x.out < BESIDE]
     if not left or not right:
         return 1
     # Children with text alone match any other text, so only the order of equal texts matters to them.
@@ -136,11 +153,40 @@ def _size(a: Node, b: Node) -> float:
     return 1 + same
 
 
-def varying(node: Node) -> int:
-    """Characters of text below ``node`` that are not part of the template."""
-    if node.out:
-        return 0
-    return (0 if node.constant else len(node.text)) + sum(map(varying, node.children))
+def varying(node: Node, out: int = 0) -> int:
+    """Characters of text in ``node`` that are not part of the template, without elements below it that are
+    left out more surely than ``out``."""
+    return (0 if node.constant else len(node.text)) + sum(varying(x, out) for x in node.children if x.out <= out)
+
+
+def uncover(page: Node) -> None:
+    """Reads elements after all whose names are those of something left out, but which hold the article.
+
+    The article is the longest article or main element, if it is longer than what is read without it.
+    Within it, or on a page without any, an element with most of the varying text is never left out.
+    """
+    articles, stack = [], [(page, [])]
+    while stack:
+        node, path = stack.pop()
+        for x in node.children:
+            if x.children and x.out < NEVER:
+                way = [*path, x]
+                if x.label.split(".")[0] in ARTICLE:
+                    articles.append((varying(x, NAMED), way))
+                stack.append((x, way))
+    node = page
+    if articles:
+        read = [n for n, way in articles if not any(x.out for x in way)]
+        longest, way = max(articles, key=lambda a: a[0])
+        if longest > (max(read) if read else varying(page, max(x.out for x in way) - 1)):
+            for x in way:
+                x.out = 0
+            node = way[-1]
+        elif read:
+            node = next(way[-1] for n, way in articles if n == max(read) and not any(x.out for x in way))
+    most = varying(node, NAMED) / 2
+    while inner := next((x for x in node.children if x.children and x.out < BESIDE and varying(x, NAMED) > most), None):
+        inner.out, node = 0, inner
 
 
 def article_blocks(page: Node) -> list[str]:
@@ -186,9 +232,12 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     tree = page_tree(p["html"])
                     if before is None and len(pages) > 1:
                         before = page_tree(pages[1]["html"])
+                    if before is None:
+                        uncover(tree)
                     blocks = article_blocks(tree)
                     if before is not None:
                         align(tree, before)
+                        uncover(tree)
                         # A copy of the same article says nothing about the template.
                         blocks = article_blocks(tree) if varying(tree) else blocks
                     rows.append((p["page_id"], p["url"], "\n\n".join(blocks)))
