@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template.  A page's tree is aligned with those of neighbouring pages by
-simple tree matching: aligned blocks with the same text belong to the template, blocks whose text
-varies fill its slots.  The element that holds most of the varying text is the article; menus, notices,
-adverts, forms and comments are left out by their tags and class names.
+simple tree matching: blocks that have the same text in most of them belong to the template, blocks
+whose text varies fill its slots.  An article or main element, or else the element that holds most of the
+varying text, is the article; menus, notices, adverts, forms and comments are left out by their tags and
+class names, and lines of the template also inside the article.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 #: Pages of a host that are aligned with their neighbours in one group.
 GROUP_PAGES = 64
 
+#: Pages with other articles that each page is aligned with.
+NEIGHBOURS = 5
+#: An equal text counts more in an alignment than any number of other pairs.
+EQUAL = 1_000_000
+
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: How surely an element is left out: by a name that may also stand on what holds the article, by standing
@@ -39,18 +45,19 @@ TALK = {"comment", "comments", "disqus", "replies", "reply", "respond"}
 LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 #: Elements that close an open paragraph or item of the same kind.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
+HEADINGS = re.compile(r"<(title|h1)\b[^>]*>(.{0,300}?)</\1", re.I | re.S)
 _SPACE = re.compile(r"\s+")
 
 
 class Node:
     """An element with its children, or a block of text with its words."""
 
-    __slots__ = ("label", "children", "text", "out", "constant")
+    __slots__ = ("label", "children", "text", "out", "constant", "votes", "parts", "key", "weight")
 
     def __init__(self, label: str, text: str = "", out: int = 0):
         self.label, self.text, self.out = label, text, out
         self.children: list[Node] = []
-        self.constant = False
+        self.constant, self.votes = False, 0
 
 
 class _Tree(HTMLParser):
@@ -114,43 +121,79 @@ def page_tree(html: str | None) -> Node:
     return tree.root
 
 
-def align(a: Node, b: Node) -> int:
-    """Simple tree matching: the most node pairs that keep labels, order and ancestry.  Marks blocks of
-    ``a`` whose partner has the same text as constant."""
-    if a.label == "text":
-        a.constant |= a.text == b.text
-        return 1
-    left, right = [x for x in a.children if x.out < BESIDE], [x for x in b.children if x.out < BESIDE]
+def prepare(node: Node) -> Node:
+    """Sets what alignment compares in ``node`` and all elements below it."""
+    node.parts = [prepare(x) for x in node.children if x.out < BESIDE]
+    node.key = hash((node.label, node.text, *[x.key for x in node.parts]))
+    node.weight = EQUAL if node.text else 1 + sum(x.weight for x in node.parts)
+    return node
+
+
+def _match(a: Node, b: Node, known: dict) -> int:
+    """Simple tree matching: the most node pairs that keep labels, order and ancestry, where equal texts
+    count EQUAL.  ``known`` keeps the tables of all pairs of elements."""
+    if a.key == b.key:
+        return a.weight
+    if a.label != b.label:
+        return 0
+    left, right = a.parts, b.parts
     if not left or not right:
         return 1
-    # Children with text alone match any other text, so only the order of equal texts matters to them.
-    pairs = {}
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            if x.label == y.label:
-                pairs[i, j] = _size(x, y)
-                best[i + 1][j + 1] = max(best[i][j] + pairs[i, j], best[i][j + 1], best[i + 1][j])
-            else:
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j])
-    i, j = len(left), len(right)
+    if len(left) == len(right) == 1 and left[0].text and right[0].text:
+        return 2
+    if (id(a), id(b)) not in known:
+        # Equal children at either end are always partners in some best matching.
+        first, last, least = 0, 0, min(len(left), len(right))
+        while first < least and left[first].key == right[first].key:
+            first += 1
+        while last < least - first and left[-1 - last].key == right[-1 - last].key:
+            last += 1
+        above = [0] * (len(right) - first - last + 1)
+        table, inner = [above], right[first:len(right) - last]
+        for x in left[first:len(left) - last]:
+            row = [0]
+            for j, y in enumerate(inner):
+                best = above[j] + _match(x, y, known)
+                row.append(max(best, above[j + 1], row[j]))
+            table.append(row)
+            above = row
+        ends = sum(x.weight for x in left[:first]) + sum(x.weight for x in left[len(left) - last:])
+        known[id(a), id(b)] = 1 + ends + above[-1], first, last, table
+    return known[id(a), id(b)][0]
+
+
+def _vote(node: Node) -> None:
+    node.votes += 1
+    for x in node.parts:
+        _vote(x)
+
+
+def align(a: Node, b: Node, known: dict | None = None) -> None:
+    """Adds a vote to every block of ``a`` whose partner in ``b`` has the same text."""
+    known = {} if known is None else known
+    if _match(a, b, known) < EQUAL:
+        return
+    if a.key == b.key:
+        return _vote(a)
+    _, first, last, table = known[id(a), id(b)]
+    for x in a.parts[:first] + a.parts[len(a.parts) - last:]:
+        _vote(x)
+    i, j = len(table) - 1, len(table[0]) - 1
     while i and j:
-        if (i - 1, j - 1) in pairs and best[i][j] == best[i - 1][j - 1] + pairs[i - 1, j - 1]:
-            align(left[i - 1], right[j - 1])
-            i, j = i - 1, j - 1
-        elif best[i][j] == best[i - 1][j]:
+        if table[i][j] == table[i - 1][j]:
             i -= 1
-        else:
+        elif table[i][j] == table[i][j - 1]:
             j -= 1
-    return 1 + best[-1][-1]
+        else:
+            i, j = i - 1, j - 1
+            align(a.parts[first + i], b.parts[first + j], known)
 
 
-def _size(a: Node, b: Node) -> float:
-    """How well two nodes with the same label match, by their children's labels; equal text counts more."""
-    if a.label == "text":
-        return 2 if a.text == b.text else 1
-    same = sum(x.label == y.label and x.text == y.text for x, y in zip(a.children, b.children))
-    return 1 + same
+def settle(node: Node, pages: int) -> None:
+    """Marks the blocks that most of the ``pages`` aligned with ``node`` have as well."""
+    node.constant = bool(node.text) and 2 * node.votes > pages
+    for x in node.parts:
+        settle(x, pages)
 
 
 def varying(node: Node, out: int = 0) -> int:
@@ -190,7 +233,8 @@ def uncover(page: Node) -> None:
 
 
 def article_blocks(page: Node) -> list[str]:
-    """The blocks of the element that holds most of the varying text, without constant elements beside them."""
+    """The blocks of the articles, or else of the element that holds most of the varying text, without what is
+    constant.  A block that only one other page has may be the same by chance, and stays."""
     node, articles = page, []
     stack = [page]
     while stack:
@@ -211,7 +255,7 @@ def article_blocks(page: Node) -> list[str]:
     def read(x: Node) -> None:
         if x.out or not articles and x.children and x.label.startswith(("div", "section", "ul", "table", "header")) and not varying(x):
             return
-        if x.text:
+        if x.text and not (x.constant and x.votes > 1):
             blocks.append(x.text)
         for child in x.children:
             read(child)
@@ -221,27 +265,46 @@ def article_blocks(page: Node) -> list[str]:
     return blocks
 
 
+def _neighbours(names: list, at: int) -> list[int]:
+    """The next pages after ``at`` with other articles than its own, one for each article."""
+    met, found = {names[at]}, []
+    for k in range(at + 1, at + len(names)):
+        if names[k % len(names)] not in met:
+            met.add(names[k % len(names)])
+            found.append(k % len(names))
+            if len(found) == NEIGHBOURS:
+                break
+    return found
+
+
+def page_texts(pages: list[dict]) -> list[str]:
+    """The articles of ``pages`` (url, html) of one host."""
+    trees = [prepare(page_tree(p["html"])) for p in pages]
+    # Copies of an article say nothing about the template.  They share their headings, or else their address.
+    names = [tuple(HEADINGS.findall(p["html"] or "")) for p in pages]
+    if len(set(names)) == 1:
+        names = [re.split("[?#]", p["url"] or "")[0] for p in pages]
+    texts = []
+    for at, tree in enumerate(trees):
+        near = _neighbours(names, at)
+        for k in near:
+            align(tree, trees[k])
+        # Where nothing but template is left, the page is read as if it stood alone.
+        for pages_met in (len(near), 2 * NEIGHBOURS):
+            settle(tree, pages_met)
+            uncover(tree)
+            if blocks := article_blocks(tree):
+                break
+        texts.append("\n\n".join(blocks))
+    return texts
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of the pages of each group; a page is aligned with the page before it that differs."""
+    """Texts of the pages of each group."""
     for batch in batches:
         for at in range(0, len(batch), 16):
-            rows = []
-            for pages in batch.column("pages").slice(at, 16).to_pylist():
-                before = None
-                for p in pages:
-                    tree = page_tree(p["html"])
-                    if before is None and len(pages) > 1:
-                        before = page_tree(pages[1]["html"])
-                    if before is None:
-                        uncover(tree)
-                    blocks = article_blocks(tree)
-                    if before is not None:
-                        align(tree, before)
-                        uncover(tree)
-                        # A copy of the same article says nothing about the template.
-                        blocks = article_blocks(tree) if varying(tree) else blocks
-                    rows.append((p["page_id"], p["url"], "\n\n".join(blocks)))
-                    before = tree
+            rows = [(p["page_id"], p["url"], text) for pages in batch.column("pages").slice(at, 16).to_pylist()
+                    for p, text in zip(pages, page_texts(pages))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))], ["page_id", "url", "text"])
 
 
