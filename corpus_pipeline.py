@@ -19,38 +19,64 @@ from headcount.session import scratch_path
 
 #: Documents whose n-grams lie further out of place than this in every language are no language.
 LEAST_LANGUAGE_FIT = 0.2
+#: Names a row of the documents while a stage decides on it.
+ROW = "_row"
 
 
-def _ids(rows: DataFrame, name: str) -> DataFrame:
-    """The distinct doc_ids of ``rows``, stored, so that Spark knows their size when it joins them."""
+def _rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a different number in ROW for every row.
+
+    That is its doc_id, unless some are null or repeated.  The documents are then stored with new numbers,
+    in order of their doc_ids; those without one come last.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    path = scratch_path(docs.sparkSession, "rows")
+    # The second key spreads rows that share a doc_id over the tasks.
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.rand(1))
+    ordered.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """What the operators read of ``rows``: their texts, with ROW as doc_id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _found(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct doc_ids of ``rows`` as ROW, stored, so that Spark knows their size when it joins them."""
     path = scratch_path(rows.sparkSession, name)
-    rows.select("doc_id").distinct().write.parquet(path)
+    rows.select(F.col("doc_id").alias(ROW)).distinct().write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are in no language: without letters, or unlike every labelled one."""
-    found = identify_languages(docs, learn_profiles(docs))
+    rows = _rows(docs)
+    found = identify_languages(_texts(rows), learn_profiles(docs))
     rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_FIT))
-    return docs.join(_ids(rejected, "no-language"), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(_found(rejected, "no-language"), ROW, "left_anti").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near-duplicates, by five-word shingles."""
-    copies = near_duplicates(docs, percent=80, shingle_words=5).where("not kept")
-    return docs.join(_ids(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    rows = _rows(docs)
+    copies = near_duplicates(_texts(rows), percent=80, shingle_words=5).where("not kept")
+    return rows.join(_found(copies, "copies"), ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the table `benchmark`."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(_ids(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    rows = _rows(docs)
+    leaks = benchmark_leaks(_texts(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(_found(leaks, "leaks"), ROW, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blanks secrets in the documents that hold some; n_chars follows the new text."""
-    holders = _ids(find_secrets(docs).where(F.size("spans") > 0), "secrets").withColumn("has_secret", F.lit(True))
-    marked = docs.join(holders, "doc_id", "left")
+    rows = _rows(docs)
+    holders = _found(find_secrets(_texts(rows)).where(F.size("spans") > 0), "secrets").withColumn("has_secret", F.lit(True))
+    marked = rows.join(holders, ROW, "left")
     text = F.when(F.col("has_secret"), redact(F.col("text"))).otherwise(F.col("text"))
     n_chars = F.when(F.col("has_secret"), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return marked.withColumn("text", text).withColumn("n_chars", n_chars).select(docs.columns)
