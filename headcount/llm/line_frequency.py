@@ -49,12 +49,12 @@ def _line_hash(line: Column) -> Column:
 
 
 def filter_lines(documents: DataFrame, host: str = "source", max_share: float = 0.01, min_documents: int = 10,
-                 min_line_words: int = 5, max_removed: float = 0.5, min_words: int = 50) -> DataFrame:
+                 max_removed: float = 0.5, min_words: int = 50) -> DataFrame:
     """Removes lines that are frequent on their host, and judges every document.
 
-    ``documents`` has doc_id, text and the column named by ``host``.  A line of at least
-    ``min_line_words`` words is removed if more than ``min_documents`` and more than ``max_share`` of the
-    host's distinct texts have it.  Returns doc_id, the text that is left, and
+    ``documents`` has doc_id, text and the column named by ``host``.  A line with any
+    word is removed if more than ``min_documents`` and more than ``max_share`` of the host's distinct texts
+    have it.  Returns doc_id, the text that is left, and
 
     * n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of the whole text;
     * base_failed: fewer than ``min_words`` words, or over half of them in repeated three-word windows;
@@ -65,8 +65,8 @@ def filter_lines(documents: DataFrame, host: str = "source", max_share: float =
     checkpoint_root(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                             F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
-    lines = F.filter(F.split("text", "\n"), lambda x: F.size(words(x)) >= min_line_words)
-    seen = docs.select("host", F.xxhash64("text").alias("content"), F.array_distinct(F.transform(lines, _line_hash)).alias("lines"))
+    with_word = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t\n\x0B\f\r]"))
+    seen = docs.select("host", F.xxhash64("text").alias("content"), F.array_distinct(F.transform(with_word, _line_hash)).alias("lines"))
     totals = seen.groupBy("host").agg(F.count_distinct("content").alias("texts"))
     frequent = (seen.select("host", "content", F.explode("lines").alias("line"))
                 .groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > min_documents)
@@ -76,8 +76,7 @@ def filter_lines(documents: DataFrame, host: str = "source", max_share: float =
     size = frequent.agg(F.sum(F.size("frequent"))).first()[0] or 0
     docs = docs.join(F.broadcast(frequent) if size <= BROADCAST_LINES else frequent, "host", "left")
 
-    is_frequent = lambda x: F.array_contains("frequent", _line_hash(x)) & (F.size(words(x)) >= min_line_words)
-    with_word = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t\n\x0B\f\r]"))
+    is_frequent = lambda x: F.array_contains("frequent", _line_hash(x))
     some = F.col("frequent").isNotNull()
     counted = docs.withColumn("w", words(F.col("text"))).select(
         "doc_id",
