@@ -94,21 +94,26 @@ class Profiles:
         return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text, and how well it fits: 1 if every n-gram is in place, 0 if none is known."""
+        """The language of each text, and how well it fits: 1 if every n-gram is in place, 0 if none is known.
+
+        An n-gram that no profile has is fully out of place, each time it occurs.
+        """
         grams, owner, has_letter = letter_grams(texts)
+        total = np.bincount(owner, minlength=len(texts))
         maybe = self.slots[self._slot(grams)]
         grams, owner = grams[maybe], owner[maybe]
         at = np.searchsorted(self.grams, grams).clip(0, len(self.grams) - 1)
         known = self.grams[at] == grams
         width = len(self.grams)
         counts = np.bincount(owner[known].astype(np.int64) * width + at[known], minlength=len(texts) * width).reshape(-1, width)
-        # N-grams that no profile has cost every language the same, so only the others are ranked.
+        # N-grams that no profile has cost every language the same, so only the others are ranked for the choice.
         order = np.argsort(-counts, axis=1, kind="stable")[:, :self.length]
         used = np.take_along_axis(counts, order, 1) > 0
         here = np.arange(order.shape[1])
         distance = np.stack([(np.where(r[order] < self.length, np.abs(r[order] - here), self.length) * used).sum(1) for r in self.ranks])
         best = distance.argmin(0)
         fit = 1 - distance[best, np.arange(len(texts))] / np.maximum(used.sum(1) * self.length, 1)
+        fit *= counts.sum(1) / np.maximum(total, 1)
         return [self.langs[b] if ok else UNKNOWN for b, ok in zip(best, has_letter)], np.where(has_letter & used.any(1), fit, 0.0)
 
 
