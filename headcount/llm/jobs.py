@@ -1,4 +1,5 @@
-"""One function for each job on the stored tables `documents`, `benchmark`, `pages` and `conversations`."""
+"""One function for each job on the stored tables `documents`, `labels`, `benchmark`, `pages`,
+`conversations` and `embeddings`."""
 
 from __future__ import annotations
 
@@ -10,11 +11,15 @@ from headcount.llm.balanced_packing import pack_balanced
 from headcount.llm.chat_repair import repair_conversations
 from headcount.llm.context_tree import score_texts
 from headcount.llm.decontamination import benchmark_leaks
+from headcount.llm.importance_sampling import resample
 from headcount.llm.line_frequency import filter_lines
 from headcount.llm.near_duplicates import near_duplicates
 from headcount.llm.page_text import extract_articles
 from headcount.llm.token_matrices import token_matrices as pack_matrices
 from headcount.llm.tokens import default_tokenizer
+from headcount.llm.toxicity import score_toxicity
+from headcount.llm.vector_codes import encode_vectors, label_errors
+from headcount.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +87,22 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of every document under a model of six sevenths of them."""
     return score_texts(_table(spark, tables_dir, "documents"), _fold(7) == 2)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short code of every embedding, its error, and the error of all embeddings with the same label."""
+    path = scratch_path(spark, "codes")
+    encode_vectors(_table(spark, tables_dir, "embeddings")).write.parquet(path)
+    return label_errors(spark.read.parquet(path)).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with the rank of the quarter that is drawn to resemble the benchmark's texts."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four fifths of them."""
+    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0)
+    scores = score_toxicity(_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
