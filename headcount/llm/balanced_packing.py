@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headcount.llm.memory import releasing
 from headcount.llm.tokens import WordTokenizer
 
 #: Tokens of the documents that are packed together; padding is less than one sequence in each block.
@@ -102,4 +103,4 @@ def pack_balanced(documents: DataFrame, tokenizer: str, sequence_tokens: int = 2
             first += len(packed)  # no block has more sequences than pieces
             yield packed
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, PIECES)
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(releasing(pack), PIECES)

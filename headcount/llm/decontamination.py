@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headcount.llm.memory import releasing
 from headcount.llm.words import distinct_sorted, groups, shingle_hashes, word_hashes
 
 MINIMA = 64
@@ -120,7 +121,7 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, percent: int = 80, s
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
         index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()], shingle_words))
-        leaks = documents.mapInArrow(search(index), LEAKS)
+        leaks = documents.mapInArrow(releasing(search(index)), LEAKS)
         found = leaks if found is None else found.unionByName(leaks)
     # Rows that repeat an id count once, with the fullest match.
     return found.groupBy("doc_id", "item_id").agg(F.max("item_shingles").alias("item_shingles"), F.max("shared_shingles").alias("shared_shingles"))

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headcount.llm.memory import releasing
 from headcount.llm.words import groups
 from headcount.session import scratch_path
 
@@ -149,7 +150,7 @@ def frequent_words(texts: DataFrame) -> list[str]:
         if top:
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = texts.select("text").mapInArrow(releasing(count), "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     # Long words are hashed byte by byte.
     return [r.word for r in counted.where((F.octet_length("word") > 0) & (F.octet_length("word") < JOINED)).orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()]
 
@@ -166,7 +167,7 @@ def bucket_counts(texts: DataFrame, head) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     counts = np.zeros(BUCKETS, np.int64)
-    for r in texts.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    for r in texts.select("text").mapInArrow(releasing(count), "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         counts[r.bucket] = r.n
     return counts
 
@@ -216,7 +217,7 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 25, seed: i
 
     # Sorting reads its input twice, so scores are stored first.
     scores, path = scratch_path(spark, "scores"), scratch_path(spark, "sorted-scores")
-    documents.mapInArrow(score, "doc_id bigint, n_features bigint, weight bigint, score bigint, eligible boolean").write.parquet(scores)
+    documents.mapInArrow(releasing(score), "doc_id bigint, n_features bigint, weight bigint, score bigint, eligible boolean").write.parquet(scores)
     # Sorting deals rows by range, so a row's place is its place in its task plus all rows of earlier tasks.
     # The last key spreads rows that share an id.
     (spark.read.parquet(scores).orderBy(F.desc("eligible"), F.desc("score"), "doc_id", F.xxhash64("doc_id", "n_features", F.rand(seed)))

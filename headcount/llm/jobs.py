@@ -75,11 +75,16 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_articles(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The secrets in every document: counts and spans; base_sha256 covers the first three kinds."""
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """The secrets in every document: counts and spans; base_sha256 covers the first three kinds.
+
+    With ``ledger_path``, texts that an earlier run recorded there are not scanned again.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    found = secret_ledger.find_secrets_once(docs, ledger_path) if ledger_path else secret_ledger.find_secrets(docs)
     base = F.filter("spans", lambda s: s["kind"] < 3)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
-    return secret_ledger.find_secrets(_table(spark, tables_dir, "documents")).select(
+    return found.select(
         "doc_id", *[count(k).alias(f"n_{name}") for k, name in enumerate(secret_ledger.KINDS[:3])],
         F.sha2(secret_ledger.span_list(base), 256).alias("base_sha256"), secret_ledger.span_list(F.col("spans")).alias("spans"))
 

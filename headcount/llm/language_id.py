@@ -16,11 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from headcount.llm.memory import releasing
 from headcount.llm.words import groups
 
 #: Length of a profile, and of the list of a document's n-grams that is compared with it.
 PROFILE_GRAMS = 400
 UNKNOWN = "und"
+#: N-grams take over fifty times a text's memory, so texts are read in small groups: of so many bytes and texts.
+GROUP_BYTES, GROUP_TEXTS = 512 << 10, 1024
+#: Different n-grams of a language that a task counts before it passes the counts on.
+HELD_GRAMS = 500_000
 
 _letters: np.ndarray | None = None
 
@@ -60,17 +65,30 @@ def learn_profiles(labelled: DataFrame, length: int = PROFILE_GRAMS) -> DataFram
     a text or language teach nothing."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+        def rows(lang: str) -> pa.RecordBatch:
+            grams, n = total.pop(lang)
+            return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+
         for batch in batches:
-            for at, texts in groups(batch.column(0), 4 << 20):
+            for at, texts in groups(batch.column(0), GROUP_BYTES):
                 langs = pc.dictionary_encode(batch.column(1).slice(at, len(texts)))
                 grams, owner, _ = letter_grams(texts)
                 of = langs.indices.to_numpy()[owner]
                 for k, lang in enumerate(langs.dictionary.to_pylist()):
                     found, n = np.unique(grams[of == k], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+                    if lang in total:
+                        found, place = np.unique(np.append(total[lang][0], found), return_inverse=True)
+                        n = np.bincount(place, np.append(total[lang][1], n), len(found)).astype(np.int64)
+                    total[lang] = found, n
+                    if len(found) > HELD_GRAMS:
+                        yield rows(lang)
+        for lang in list(total):
+            yield rows(lang)
 
     counts = (labelled.select("text", "lang").where("text is not null and lang is not null")
-              .mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+              .mapInArrow(releasing(count), "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return counts.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < length).select("lang", "gram", "rank")
 
@@ -130,8 +148,11 @@ def identify_languages(documents: DataFrame, profiles: DataFrame, length: int =
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for at, texts in groups(batch.column(1), 2 << 20):
-                langs, scores = model.predict(texts) if model.langs else ([UNKNOWN] * len(texts), np.zeros(len(texts)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(langs, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
-
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+            for at, group in groups(batch.column(1), GROUP_BYTES):
+                for more in range(0, len(group), GROUP_TEXTS):
+                    texts = group[more:more + GROUP_TEXTS]
+                    langs, scores = model.predict(texts) if model.langs else ([UNKNOWN] * len(texts), np.zeros(len(texts)))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(at + more, len(texts)), pa.array(langs, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(releasing(predict), "doc_id bigint, lang_pred string, score double")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headcount.llm.components import components
+from headcount.llm.memory import releasing
 from headcount.llm.words import distinct_sorted, groups, mix, shingle_hashes, word_hashes
 from headcount.session import checkpoint_root
 
@@ -187,7 +188,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    sketches = texts.mapInArrow(_sketches(shingle_words), SKETCH).checkpoint()
+    sketches = texts.mapInArrow(releasing(_sketches(shingle_words)), SKETCH).checkpoint()
     full = sketches.where("n_shingles > 0")
     classes = full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")).checkpoint()
     heads = full.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")

@@ -35,6 +35,8 @@ RULES = {
     "hex": (1, r"[0-9a-f]{32,}", 0, 32),
     "forge": (1, r"\bgh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
     "key_block": (2, KEY_BLOCK, 0, 27),
+    # Where one setting's name follows another's, the first name is no value.
+    "nested": (1, f"(?i)(?:{SETTING}){{2,}}({VALUE}{{8,}})", 2, 8),
 }
 KINDS = list(RULES)
 LEDGER = "blob string, rules array<string>, spans array<struct<start:bigint,kind:int,end:bigint>>"
@@ -90,11 +92,15 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None) -> DataF
     """
     checkpoint_root(documents.sparkSession)
     new = scan_new_blobs(documents, ledger).checkpoint()
-    entries = new if ledger is None else ledger.select(*new.columns).unionByName(new)
+    return _findings(documents, new if ledger is None else ledger.select(*new.columns).unionByName(new))
+
+
+def _findings(documents: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What ``ledger`` knows about the texts of all ``documents``."""
     current = F.array(*[F.lit(_rule(k)) for k in KINDS])
     # A row may hold findings of rules that have changed since, next to those of rules that have not.
     kept = F.filter("spans", lambda s: F.array_contains("rules", F.get(current, s["kind"])))
-    found = (entries.withColumn("spans", kept).where(F.size("spans") > 0).groupBy("blob")
+    found = (ledger.withColumn("spans", kept).where(F.size("spans") > 0).groupBy("blob")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
     return (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), blob_id(F.col("text")).alias("blob"))
             .join(found, "blob", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans")))
@@ -115,3 +121,17 @@ def redact(text: Column) -> Column:
         if group == 0:
             text = F.regexp_replace(text, pattern, "[SECRET]")
     return text
+
+
+def find_secrets_once(documents: DataFrame, ledger_path: str) -> DataFrame:
+    """The same as find_secrets, with a ledger that is stored at ``ledger_path`` and grows with every run.
+
+    Only texts that no earlier run has read by the current rules are scanned.  Each run appends what it
+    finds before it returns, so a failed run costs no more than its own scans; two runs at once may both record
+    a text, which changes nothing.
+    """
+    spark = documents.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger_path)
+    known = spark.read.schema(LEDGER).parquet(ledger_path)
+    scan_new_blobs(documents, known).write.mode("append").parquet(ledger_path)
+    return _findings(documents, spark.read.schema(LEDGER).parquet(ledger_path))

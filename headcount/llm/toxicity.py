@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headcount.llm.importance_sampling import split_words, word_crcs
+from headcount.llm.memory import releasing
 from headcount.llm.words import groups
 from headcount.session import scratch_path
 
@@ -54,6 +55,9 @@ TERMS = 4096
 #: Learned terms are dealt into lists of like reliability, which vote by themselves: a list begins at this
 #: share of toxic rows, where two more clean rows are assumed than were seen.
 LISTS = (0.7, 0.85, 0.95)
+#: Words are learned from about this many labelled documents, chosen by a hash of their ids.  Every task gets their
+#: labels, so texts never have to be moved to where their labels are.
+LABELLED_DOCUMENTS = 250_000
 #: How often a label is taken to be right, how much a document without one counts where there are some, and rounds
 #: of the label model.
 LABEL_TRUST, UNLABELLED, ROUNDS = 0.97, 0.1, 5
@@ -103,26 +107,23 @@ def learn_terms(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield pa.RecordBatch.from_arrays(  # slot -1 holds the number of rows
             [pa.array(np.append(used, -1)), *(pa.array(np.append(n[used], r)) for n, r in zip(found, rows))], ["slot", "clean", "toxic"])
 
-    # Only terms of toxic rows can be learned; at most SLOTS rows reach the driver.
     listed = np.unique(np.concatenate([_word_slots(words) for words in _LISTED]))
-    table = (labelled.select("text", "toxic").mapInArrow(count, "slot bigint, clean bigint, toxic bigint")
-             .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where((F.col("toxic") > 0) | (F.col("slot") < 0) | F.col("slot").isin(listed.tolist())).toArrow())
-    slot, clean, toxic = (table.column(c).to_numpy().astype(float) for c in ("slot", "clean", "toxic"))
+    likely = F.col("toxic") >= LISTS[0] * (F.col("toxic") + F.col("clean") + 2)
+    table = (labelled.select("text", "toxic").mapInArrow(releasing(count), "slot bigint, clean bigint, toxic bigint")
+             .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+             .where(likely | (F.col("slot") < 0) | F.col("slot").isin(listed.tolist())).toArrow())
+    slot, clean, toxic = (table.column(c).to_numpy() for c in ("slot", "clean", "toxic"))
     rows = slot < 0
-    if not rows.any() or not clean[rows][0] or not toxic[rows][0]:
+    if not clean[rows].any() or not toxic[rows].any():
         return np.empty((2, 0), np.int64), np.empty(0, np.int64)
     rate = toxic[rows][0] / (toxic[rows][0] + clean[rows][0])
     slot, clean, toxic = slot[~rows], clean[~rows], toxic[~rows]
-    share = toxic / (toxic + clean)
-    harmless = np.intersect1d(slot[share < 0.5], listed).astype(np.int64)
-    toxic_only = toxic > 0
-    slot, clean, toxic, share = slot[toxic_only], clean[toxic_only], toxic[toxic_only], share[toxic_only]
-    evidence = toxic * np.log(share / rate) + clean * np.log(np.maximum(1 - share, 1e-12) / (1 - rate))
-    sure = toxic / (toxic + clean + 2)
-    kept = np.flatnonzero((sure >= LISTS[0]) & (share > rate) & (evidence > np.log(len(slot)) + 2))
+    share, sure = toxic / (toxic + clean), toxic / (toxic + clean + 2)
+    evidence = toxic * np.log(np.maximum(share, 1e-12) / rate) + clean * np.log(np.maximum(1 - share, 1e-12) / (1 - rate))
+    kept = np.flatnonzero((sure >= LISTS[0]) & (share > rate) & (evidence > np.log(SLOTS)))
     kept = kept[np.lexsort((slot[kept], -evidence[kept]))][:TERMS]
     kept = kept[np.argsort(slot[kept])]
-    return np.stack([slot[kept].astype(np.int64), np.searchsorted(LISTS, sure[kept], "right") - 1]), harmless
+    return np.stack([slot[kept], np.searchsorted(LISTS, sure[kept], "right") - 1]), np.intersect1d(slot[share < 0.5], listed)
 
 
 def votes(texts: pa.Array, learned: np.ndarray, harmless: np.ndarray) -> tuple[np.ndarray, list[list[str]]]:
@@ -240,7 +241,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     labels = (labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
               .agg(F.min("toxic").cast("int").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most").select("doc_id", "toxic"))
-    learned, harmless = learn_terms(documents.join(labels, "doc_id"))
+    many = labels.count()
+    teachers = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(many)) < LABELLED_DOCUMENTS) if many > LABELLED_DOCUMENTS else labels
+    learned, harmless = learn_terms(documents.join(F.broadcast(teachers), "doc_id"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +253,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(bits), pa.array(names, pa.list_(pa.string()))], ["doc_id", "votes", "found"])
 
     path = scratch_path(spark, "votes")
-    documents.mapInArrow(vote, "doc_id bigint, votes bigint, found array<string>").write.parquet(path)
+    documents.mapInArrow(releasing(vote), "doc_id bigint, votes bigint, found array<string>").write.parquet(path)
     voted = spark.read.parquet(path)
     # Most documents hold no such words at all, so few different patterns are left.
     path = scratch_path(spark, "vote-patterns")
