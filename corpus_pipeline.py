@@ -17,9 +17,10 @@ from headcount.llm.secret_ledger import find_secrets, redact
 from headcount.llm.tokens import default_tokenizer
 from headcount.session import scratch_path
 
-#: Documents whose n-grams lie further out of place than this in every language are no language.  Of 2,500
-#: labelled documents that taught nothing, the lowest fit was 0.43; random letters and base64 stay under 0.27.
-LEAST_LANGUAGE_FIT = 0.35
+#: Documents whose n-grams lie further out of place than this in every language are no language: random letters and
+#: base64 stay under 0.27.  Some languages fit worse, mostly those without spaces, so a language's limit is no higher than
+#: this share of the fit that all but the worst hundredth of its labelled documents reach.
+LEAST_LANGUAGE_FIT, SHARE_OF_USUAL_FIT = 0.35, 0.7
 #: Names a row of the documents while a stage decides on it.
 ROW = "_row"
 
@@ -52,11 +53,23 @@ def _found(rows: DataFrame, name: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are in no language: without letters, or unlike every labelled one."""
+    """Drops documents that are in no language: without letters, or unlike every labelled one.
+
+    Three quarters of the labelled documents teach the languages; the others show how well a language's documents
+    fit.  Where none of those shows it, nothing is dropped for its fit, and without labels nothing is dropped at all.
+    """
     rows = _rows(docs)
-    found = identify_languages(_texts(rows), learn_profiles(docs))
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_FIT))
-    return rows.join(_found(rejected, "no-language"), ROW, "left_anti").select(docs.columns)
+    held_out = F.crc32(F.col(ROW).cast("string")) % 4 == 2
+    path = scratch_path(spark, "languages")
+    identify_languages(_texts(rows), learn_profiles(rows.where(~held_out))).write.parquet(path)
+    found = spark.read.parquet(path).withColumnRenamed("doc_id", ROW)
+    if found.where(F.col("lang_pred") != UNKNOWN).isEmpty():
+        return docs
+    usual = (found.join(rows.where(held_out).select(ROW, "lang"), ROW).where("lang = lang_pred")
+             .groupBy("lang_pred").agg(F.percentile_approx("score", 0.01).alias("usual")))
+    limit = F.coalesce(F.least(F.lit(LEAST_LANGUAGE_FIT), F.col("usual") * SHARE_OF_USUAL_FIT), F.lit(0.0))
+    rejected = found.join(usual, "lang_pred", "left").where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < limit))
+    return rows.join(_found(rejected.withColumnRenamed(ROW, "doc_id"), "no-language"), ROW, "left_anti").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
