@@ -67,8 +67,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return docs
     usual = (found.join(rows.where(held_out).select(ROW, "lang"), ROW).where("lang = lang_pred")
              .groupBy("lang_pred").agg(F.percentile_approx("score", 0.01).alias("usual")))
+    # One row for each language.
     limit = F.coalesce(F.least(F.lit(LEAST_LANGUAGE_FIT), F.col("usual") * SHARE_OF_USUAL_FIT), F.lit(0.0))
-    rejected = found.join(usual, "lang_pred", "left").where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < limit))
+    rejected = found.join(F.broadcast(usual), "lang_pred", "left").where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < limit))
     return rows.join(_found(rejected.withColumnRenamed(ROW, "doc_id"), "no-language"), ROW, "left_anti").select(docs.columns)
 
 
