@@ -12,7 +12,7 @@ from headcount import config
 from headcount.functions import calendar as cal
 from headcount.functions.payload import dict_literal, python_str_literal, python_tuple
 from headcount.operators import clean as cl
-from headcount.operators import compare, gaps, merge, profiles, quality, reshape, trend, visits
+from headcount.operators import backtest, compare, forecast, gaps, merge, profiles, quality, reshape, trend, visits
 from headcount.session import scratch_path
 from headcount.sources import logs, snapshots as snaps, tables, weekly_files
 
@@ -280,6 +280,17 @@ def now_comparison(spark: SparkSession, tables_dir: str, as_of=None, weekday: in
     at, wd = live_parameters(spark, tables_dir, as_of, weekday, weeks)
     return compare.now_comparison(clean_rows(spark, tables_dir), at, wd, weeks)
 
+
+
+def lookback_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each look-back would have predicted every place's days so far."""
+    return backtest.lookback_backtest(clean_rows(spark, tables_dir))
+
+
+def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place's next seven days, and the same forecast of its last seven beside what was counted."""
+    return forecast.occupancy_forecast(clean_rows(spark, tables_dir), tables.opening_hours(spark, tables_dir))
+
 # ---------------------------------------------------------------- reshaping
 
 
