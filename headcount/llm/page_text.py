@@ -39,6 +39,13 @@ LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer form gdpr login menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: Words that add nothing to such names.  Inside an article a name counts only if it has no others: a section called
+#: notice-period or share-prices belongs to the text.
+PLAIN_NAMES = set(
+    "area bar block body bottom box button buttons container content group icon icons inner item items left link links list main "
+    "page panel post posts right section site text thread title top wrap wrapper".split())
+#: Elements nested deeper than this are read as part of the one around them, which keeps trees walkable.
+DEPTH = 200
 #: Readers' words can be longer than the article that they follow.
 TALK = {"comment", "comments", "disqus", "replies", "reply", "respond"}
 #: In names such as no-sidebar, what follows says how a page is laid out, not what the element is.
@@ -65,22 +72,36 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("page")
         self.open, self.words = [("page", self.root)], []
+        self.articles = 0  # how many of the open elements are articles
 
     def flush(self) -> None:
         if text := _SPACE.sub(" ", "".join(self.words)).strip():
             self.open[-1][1].children.append(Node("text", text))
         self.words = []
 
+    def shorten(self, depth: int) -> None:
+        self.articles -= sum(tag in ARTICLE for tag, _ in self.open[depth:])
+        del self.open[depth:]
+
     def close_to(self, depth: int) -> None:
         self.flush()
-        del self.open[depth:]
+        self.shorten(depth)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A declaration that is none of HTML's is a comment up to its first >."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.words.append(" ")
         named = dict(attrs)
-        names = {w for k in ("class", "id", "role") if named.get(k)
-                 for w in re.findall(r"[a-z]+", LAYOUT.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", named[k]).lower()))}
+        words = [set(re.findall(r"[a-z]+", LAYOUT.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())))
+                 for k in ("class", "id", "role") if named.get(k) for name in named[k].split()]
+        inside = self.articles > 0
+        names = set().union(*(w for w in words if not inside or w <= LEFT_OUT_NAMES | PLAIN_NAMES))
         out = LEFT_OUT.get(tag, 0)
         if tag in ("html", "body"):
             names = set()
@@ -95,13 +116,16 @@ class _Tree(HTMLParser):
         depth = len(self.open)
         while depth > 1 and self.open[depth - 1][0] in closes:
             depth -= 1
-        del self.open[depth:]
+        self.shorten(depth)
         if tag == "header" or "header" in names or "masthead" in names:
-            if not any(t in ARTICLE for t, _ in self.open):
+            if not inside:
                 out = max(out, BESIDE if tag == "header" else NAMED)
-        node = Node(f"{tag}.{named.get('class') or ''}", out=out)
-        self.open[-1][1].children.append(node)
+        node = self.open[-1][1]
+        if len(self.open) < DEPTH or out > node.out:
+            node = Node(f"{tag}.{named.get('class') or ''}", out=out)
+            self.open[-1][1].children.append(node)
         self.open.append((tag, node))
+        self.articles += tag in ARTICLE
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -320,6 +344,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     groups = rows.groupBy("host").agg((F.count("*") / GROUP_PAGES).cast("int").alias("more"))
     page = F.struct("page_id", "url", "html")
     # Large hosts are dealt into many groups of about GROUP_PAGES pages.
-    return (rows.join(groups, "host").groupBy("host", F.pmod(F.xxhash64("page_id", "url"), F.col("more") + 1).alias("deal"))
-            .agg(F.array_sort(F.collect_list(page)).alias("pages")).select("pages")
+    dealt = rows.join(groups, "host").withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.col("more") + 1))
+    # Grouping alone would leave a host's pages together, where the join has brought them.
+    return (dealt.repartition("host", "deal").groupBy("host", "deal").agg(F.array_sort(F.collect_list(page)).alias("pages")).select("pages")
             .mapInArrow(_extract, "page_id bigint, url string, text string"))
