@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headcount.session import scratch_path
+
 #: Pages of a host that are aligned with their neighbours in one group.
 GROUP_PAGES = 64
 
@@ -341,10 +343,13 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     hosts = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", hosts.alias("host"))
-    groups = rows.groupBy("host").agg((F.count("*") / GROUP_PAGES).cast("int").alias("more"))
+    # Stored, so that Spark knows their size before it moves any page to join them.
+    path = scratch_path(pages.sparkSession, "large-hosts")
+    rows.groupBy("host").agg((F.count("*") / GROUP_PAGES).cast("int").alias("more")).where("more > 0").write.parquet(path)
+    large = pages.sparkSession.read.parquet(path)
     page = F.struct("page_id", "url", "html")
     # Large hosts are dealt into many groups of about GROUP_PAGES pages.
-    dealt = rows.join(groups, "host").withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.col("more") + 1))
-    # Grouping alone would leave a host's pages together, where the join has brought them.
+    dealt = rows.join(large, "host", "left").withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("more", F.lit(0)) + 1))
+    # Grouping alone would leave a host's pages together where a join has brought them.
     return (dealt.repartition("host", "deal").groupBy("host", "deal").agg(F.array_sort(F.collect_list(page)).alias("pages")).select("pages")
             .mapInArrow(_extract, "page_id bigint, url string, text string"))
