@@ -497,13 +497,17 @@ def store_collected_snapshots(spark: SparkSession, tables_dir: str, path: str) -
 
 def store_upserted_readings(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Adds the readings of complete snapshots to the stored history at ``path`` (which starts as the
-    readings history) and returns its latest rows.  A rerun stores the same batch again."""
+    readings history) and returns its latest rows.
+
+    A delivery is known by its highest seq: a rerun stores the same batch again, and other deliveries stay."""
     cols = ["site_id", "place", "ts", "occupancy", "capacity", "entries", "exits", "seq", "received_at"]
     if merge.stored_batches(spark, path) is None:
         merge.append_batch(tables.readings(spark, tables_dir).select(*cols), path, 0)
-    new = snaps.complete_readings(tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir)) \
-        .withColumnRenamed("fetched_at", "received_at")
-    merge.append_batch(new.select(*cols), path, 1)
+    snapshots = tables.snapshots(spark, tables_dir)
+    newest = snapshots.agg(F.max("seq")).first()[0]
+    if newest is not None:
+        new = snaps.complete_readings(snapshots, tables.places(spark, tables_dir)).withColumnRenamed("fetched_at", "received_at")
+        merge.append_batch(new.select(*cols), path, newest + 1)
     return merge.stored_readings(spark, path).select(*cols)
 
 

@@ -42,3 +42,19 @@ def test_store_collected_snapshots_appends_lines(spark, data_dir, scratch):
     assert written.count() == summary.written == jobs.collect_snapshots(spark, tables_dir).count()
     assert summary.incomplete + summary.malformed > 0
     assert written.where(~F.col("payload").startswith("{")).count() == 0
+
+
+def test_each_snapshot_delivery_is_kept(spark, data_dir, scratch):
+    """Two deliveries from folders of their own, one after the other, then the first again."""
+    source, stored, folders = f"{data_dir}/sf0.001", scratch("upserts"), []
+    snapshots = spark.read.parquet(f"{source}/snapshots.parquet")
+    middle = snapshots.approxQuantile("seq", [0.5], 0)[0]
+    for part in (snapshots.where(snapshots.seq <= middle), snapshots.where(snapshots.seq > middle)):
+        folders.append(scratch("delivery"))
+        part.write.parquet(f"{folders[-1]}/snapshots.parquet")
+        for name in ("places", "readings"):
+            spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folders[-1]}/{name}.parquet")
+    for folder in [*folders, folders[0]]:
+        found = jobs.store_upserted_readings(spark, folder, stored)
+    wanted = jobs.upsert_readings(spark, source)
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.select(*found.columns).collect()))
