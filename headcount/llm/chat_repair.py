@@ -11,6 +11,7 @@ stretch's ends, and then every stretch is repaired by itself.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -28,6 +29,8 @@ STRETCH_TURNS = 512
 NEVER = 1 << 40
 
 TURNS = "conv_id bigint, turn int, step bigint, role string, action string, text string, rendered string"
+#: The beginning of a mark in a text, with the backslashes that set it apart.
+MARK = re.compile(r"<(\\*)\|")
 
 
 @cache
@@ -95,7 +98,8 @@ def repair_turns(turns: list[tuple[int, str]], enter: int, leave: int, last: boo
 
     def add(i: int, role: int, action: str, text: str) -> None:
         close = "" if enter == START and not out else "<|end|>\n"
-        out.append((i, ROLES[role], action, text, f"\n{text}" if action == "merge" else f"{close}<|{ROLES[role]}|>\n{text}"))
+        shown = MARK.sub(r"<\\\1|", text)
+        out.append((i, ROLES[role], action, text, f"\n{shown}" if action == "merge" else f"{close}<|{ROLES[role]}|>\n{shown}"))
 
     for i, (role, text) in enumerate(turns):
         _, inserted, merged = moves(role)[states[i], states[i + 1]]
@@ -127,7 +131,8 @@ _TURNS = pa.schema([("conv_id", pa.int64()), ("turn", pa.int32()), ("step", pa.i
 def repair_conversations(conversations: DataFrame) -> DataFrame:
     """The repaired turns of ``conversations`` (conv_id, turn, role, text), in the columns of TURNS.
 
-    Joined by ``turn`` and ``step``, the ``rendered`` texts of a conversation are its chat string.
+    Joined by ``turn`` and ``step``, the ``rendered`` texts of a conversation are its chat string.  Marks that
+    stand in a text begin no turn there: ``<|`` is rendered with one more backslash between its characters than it has.
     ``action`` says whether a turn was kept, relabelled, merged into the one before, or inserted.
     Repeated rows count once; different rows with the same turn number follow each other by role and
     text.  Roles other than system, user and assistant, and null ones, are relabelled.  A null text is
