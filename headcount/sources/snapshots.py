@@ -8,113 +8,86 @@ entry, which is the collector's gate for writing a log line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headcount.functions import calendar as cal
 from headcount.functions.payload import dict_literal, python_str_literal, python_tuple
+from headcount.operators.clean import latest_per_key
 
 BODY_SCHEMA = ("array<struct<IdRecinto:int,Ocupacion:int,Aforo:int,Entradas:int,Salidas:int>>")
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per seq (exact replays share a seq and collapse map-side), with the decoded body
-    and ``valid`` (the body is a JSON array of objects)."""
-    snaps = snapshots.dropDuplicates(["seq"])
+def decoded_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with the decoded body in ``_entries`` and ``valid`` (the body is a JSON array of objects)."""
     entries = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
     valid = (
         F.col("body").isNotNull() & F.col("body").rlike(r"(?s)\A\s*\[.*\]\s*\z")
         & F.col("_entries").isNotNull()
         & ~F.exists(F.col("_entries"), lambda e: e.isNull())
     )
-    return snaps.withColumn("_entries", entries).withColumn("valid", F.coalesce(valid, F.lit(False)))
-
-
-def first_entries(snaps: DataFrame) -> DataFrame:
-    """The first body entry per (seq, IdRecinto).  Follows ``distinct_snapshots``, whose hash
-    partitioning on seq already clusters this grouping, so no shuffle is added."""
-    ents = snaps.where(F.col("valid")).select(
-        "seq", "site_id", "ts", "fetched_at", F.posexplode("_entries").alias("pos", "e"))
-    return (
-        ents.groupBy("seq", "site_id", "ts", "fetched_at", F.col("e.IdRecinto").alias("api_id"))
-        .agg(F.min_by(F.col("e"), F.col("pos")).alias("e"))
-        .where(F.col("api_id").isNotNull())
-    )
+    return snapshots.withColumn("_entries", entries).withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def site_places(places: DataFrame) -> DataFrame:
-    """One row per site with the list of its configured places."""
-    return places.groupBy("site_id").agg(F.collect_list(
-        F.struct("place_id", "place", "api_id", "active_from")).alias("_places"))
+def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One decoded row per seq (exact replays share a seq and collapse map-side)."""
+    return decoded_snapshots(snapshots.dropDuplicates(["seq"]))
 
 
-def gated_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per snapshot with its configured places, those found in the body and the gate.
+def gated_snapshots(decoded: DataFrame, places: DataFrame) -> DataFrame:
+    """Adds the number of places ``configured`` at ``ts``, the body's ids in ``_ids``, and ``complete``.
 
-    Each de-duplicated snapshot is joined once to its site's place list (one row per site, so
-    the optimizer broadcasts it when small; otherwise a shuffle join whose skewed partitions
-    adaptive execution splits).  The rest is row-local: the places active at ``ts``, the first
-    entry of each (``array_position`` finds the first matching id) and the counts.
+    Each snapshot meets the id list of its site once, and ``array_except`` looks ids up by hash, so the
+    work grows with a site's places and not with their square.
     """
-    snaps = distinct_snapshots(snapshots)
-    joined = snaps.join(site_places(places), "site_id", "left")
+    listed = places.groupBy("site_id").agg(F.collect_list(F.struct("api_id", "active_from")).alias("_places"))
     ts = F.col("ts")
-    configured = F.filter(F.coalesce(F.col("_places"), F.array()), lambda p: p["active_from"] <= ts)
-    ids = F.transform(F.coalesce(F.col("_entries"), F.array()), lambda e: e["IdRecinto"])
-    found = F.transform(
-        F.filter(configured, lambda p: F.array_contains(ids, p["api_id"])),
-        lambda p: F.struct(p["place_id"].alias("place_id"), p["place"].alias("place"),
-                           F.element_at(F.col("_entries"), F.array_position(ids, p["api_id"]).cast("int"))
-                           .alias("e")))
-    gated = joined.select(
-        "seq", "site_id", "ts", "fetched_at", "valid",
-        F.size(configured).cast("int").alias("configured"),
-        F.when(F.col("valid"), found).otherwise(F.array()).alias("_found"),
-    )
-    return gated.withColumn("found", F.size("_found").cast("int")).withColumn(
-        "complete", F.col("valid") & (F.col("found") == F.col("configured")))
+    configured = F.transform(
+        F.filter(F.coalesce(F.col("_places"), F.array()), lambda p: p["active_from"] <= ts), lambda p: p["api_id"])
+    ids = F.when(F.col("valid"), F.transform("_entries", lambda e: e["IdRecinto"])).otherwise(F.array())
+    gated = decoded.join(listed, "site_id", "left").withColumn("_configured", configured).withColumn("_ids", ids)
+    return (gated.withColumn("configured", F.size("_configured"))
+            .withColumn("complete", F.col("valid") & (F.size(F.array_except("_configured", "_ids")) == 0))
+            .drop("_places", "_configured"))
 
 
-def _readings_of(gated: DataFrame, keep_fetched_at: bool) -> DataFrame:
-    rows = gated.select("seq", "site_id", "ts", "fetched_at", F.explode("_found").alias("f"))
-    cols = [
-        "seq", "site_id", F.col("f.place").alias("place"), "ts",
-        F.col("f.e.Ocupacion").alias("occupancy"), F.col("f.e.Aforo").alias("capacity"),
-        F.col("f.e.Entradas").alias("entries"), F.col("f.e.Salidas").alias("exits"),
-    ]
-    if keep_fetched_at:
-        cols += ["fetched_at", F.col("f.place_id").alias("place_id")]
-    return rows.select(*cols)
+def place_entries(decoded: DataFrame, places: DataFrame) -> DataFrame:
+    """Every body entry of a place configured at ``ts``, with its position ``pos`` in the body."""
+    entries = decoded.where(F.col("valid")).select("seq", "site_id", "ts", "fetched_at", F.posexplode("_entries").alias("pos", "e"))
+    known = places.select("site_id", F.col("api_id").alias("_api_id"), "place_id", "place", "active_from")
+    return (entries.withColumn("_api_id", F.col("e.IdRecinto")).join(known, ["site_id", "_api_id"])
+            .where(F.col("active_from") <= F.col("ts"))
+            .select("seq", "site_id", "place", "ts", F.col("e.Ocupacion").alias("occupancy"), F.col("e.Aforo").alias("capacity"),
+                    F.col("e.Entradas").alias("entries"), F.col("e.Salidas").alias("exits"), "fetched_at", "place_id", "pos"))
 
 
-def normalize_snapshots(snapshots: DataFrame, places: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
-    """One reading per snapshot and configured place (active_from <= ts) that has an entry."""
-    return _readings_of(gated_snapshots(snapshots, places), keep_fetched_at)
-
+def _first_entries(entries: DataFrame) -> DataFrame:
+    """The first entry of each place in each snapshot.  Snapshots are dealt by seq already, so no shuffle is added."""
+    first = latest_per_key(entries, ["seq", "site_id", "ts", "fetched_at", "place_id", "place"], -F.col("pos"))
+    return first.select(*(c for c in entries.columns if c != "pos"))
 
-def configured_counts(slots: DataFrame, places: DataFrame) -> DataFrame:
-    """Number of places of the site with active_from <= ts, per distinct (site_id, ts).
 
-    An as-of count: activations and slots are merged in time order per site and a running sum
-    counts the activations seen so far, so no slot is paired with every place.
-    """
-    events = places.select("site_id", F.col("active_from").alias("t"), F.lit(0).alias("kind"),
-                           F.lit(1).alias("add")).unionByName(
-        slots.select("site_id", F.col("ts").alias("t"), F.lit(1).alias("kind"), F.lit(0).alias("add")))
-    w = (Window.partitionBy("site_id").orderBy("t", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return events.withColumn("configured", F.sum("add").over(w)).where(F.col("kind") == 1).select(
-        "site_id", F.col("t").alias("ts"), F.col("configured").cast("int"))
+def normalize_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
+    """One reading per snapshot and configured place (active_from <= ts) that has an entry."""
+    return _first_entries(place_entries(distinct_snapshots(snapshots), places)).drop("fetched_at", "place_id")
 
 
 def complete_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """Per snapshot: configured places, those found in the body, and whether all were found."""
-    return gated_snapshots(snapshots, places).select("seq", "site_id", "ts", "configured", "found", "complete")
+    gated = gated_snapshots(distinct_snapshots(snapshots), places)
+    keys = ["seq", "site_id", "ts", "configured", "complete"]
+    ids = gated.select(*keys, F.explode_outer(F.array_distinct("_ids")).alias("_id")).alias("s")
+    known = places.alias("p")
+    found = ids.join(known, (F.col("s.site_id") == F.col("p.site_id")) & (F.col("s._id") == F.col("p.api_id"))
+                     & (F.col("p.active_from") <= F.col("s.ts")), "left")
+    return found.groupBy(*(f"s.{k}" for k in keys)).agg(F.count("p.place_id").cast("int").alias("found")).select(
+        "seq", "site_id", "ts", "configured", "found", "complete")
 
 
 def complete_readings(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """Normalized readings of complete snapshots only, with fetched_at and place_id."""
-    return _readings_of(gated_snapshots(snapshots, places).where(F.col("complete")), True)
+    gated = gated_snapshots(distinct_snapshots(snapshots), places)
+    return _first_entries(place_entries(gated.where(F.col("complete")), places))
 
 
 def collect_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
@@ -136,7 +109,7 @@ def collect_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
 
 def collect_summary(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """Counts of snapshots turned into lines, skipped as incomplete and skipped as malformed."""
-    return gated_snapshots(snapshots, places).agg(
+    return gated_snapshots(distinct_snapshots(snapshots), places).agg(
         F.count(F.when(F.col("complete"), 1)).alias("written"),
         F.count(F.when(~F.col("complete") & F.col("valid"), 1)).alias("incomplete"),
         F.count(F.when(~F.col("valid"), 1)).alias("malformed"),

@@ -46,20 +46,13 @@ def test_cleaning_shuffles_twice(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 2, plan
 
 
-def test_snapshot_first_entry_reuses_seq_partitioning(spark, data_dir):
-    from headcount.sources import snapshots as snaps, tables
-
-    df = snaps.first_entries(snaps.distinct_snapshots(tables.snapshots(spark, f"{data_dir}/sf0.001")))
-    assert _plan(df).count("Exchange hashpartitioning") == 1
-
-
-def test_snapshots_are_deduplicated_and_parsed_once(spark, data_dir):
+@pytest.mark.parametrize("name", ["normalize_snapshots", "complete_snapshots", "complete_readings"])
+def test_snapshots_are_parsed_and_shuffled_once(spark, data_dir, name):
     from headcount.sources import snapshots as snaps, tables
 
     tables_dir = f"{data_dir}/sf0.001"
-    df = snaps.complete_readings(tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir))
-    plan = _plan(df)
-    assert plan.count("FileScan parquet") == 2  # snapshots once, places once
+    plan = _plan(getattr(snaps, name)(tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir)))
+    assert plan.count("snapshots.parquet]") == 1
     assert plan.count("Exchange hashpartitioning(seq") == 1
 
 

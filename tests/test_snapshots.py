@@ -66,9 +66,19 @@ def test_collect_lines(spark):
 
 def test_configured_count_follows_activation(spark):
     later = dt.datetime(2024, 1, 8, 12, 0)
-    slots = spark.createDataFrame([(5, T0), (5, later)], "site_id bigint, ts timestamp_ntz")
-    out = {r.ts: r.configured for r in snaps.configured_counts(slots, _places(spark)).collect()}
-    assert out == {T0: 2, later: 3}
+    body = '[{"IdRecinto": 1}, {"IdRecinto": 2}]'  # made up for the test
+    rows = spark.createDataFrame([(1, 5, T0, T0, body), (2, 5, later, later, body), (3, 6, T0, T0, body)], SNAP_SCHEMA)
+    out = {r.seq: (r.configured, r.found, r.complete) for r in snaps.complete_snapshots(rows, _places(spark)).collect()}
+    assert out == {1: (2, 2, True), 2: (3, 2, False), 3: (0, 0, True)}
+
+
+def test_places_that_share_an_id_are_all_found(spark):
+    places = _places(spark).unionByName(spark.createDataFrame(
+        [(14, 5, "Gym Annex", 1, 20, dt.datetime(2023, 1, 1))], PLACE_SCHEMA))
+    out = {r.seq: (r.configured, r.found, r.complete) for r in snaps.complete_snapshots(_snapshots(spark), places).collect()}
+    assert out[1] == (3, 3, True) and out[2] == (3, 2, False)
+    read = snaps.complete_readings(_snapshots(spark), places).where("seq = 1").collect()
+    assert {r.place: r.occupancy for r in read} == {"Gym": 7, "Gym Annex": 7, "Sala d'Aigua": -1}
 
 
 def test_text_after_the_array_makes_a_body_malformed(spark):
