@@ -63,15 +63,6 @@ def lookback_baseline(clean: DataFrame, as_of: dt.datetime, weekday: int, weeks:
     return _baseline_of(_slot_summary(clean, as_of, weekday, weeks, fence)).drop("_cur")
 
 
-def current_day(clean: DataFrame, as_of: dt.datetime, weekday: int) -> DataFrame:
-    """Rows of weekday ``weekday`` in as_of's ISO week up to as_of."""
-    _, monday = lookback_bounds(as_of, config.LOOKBACK_WEEKS[0])
-    return clean.where(
-        (F.col("weekday") == weekday)
-        & (F.col("ts") >= F.lit(monday)) & (F.col("ts") <= F.lit(as_of))
-    )
-
-
 def align_series(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Long output: a 'baseline' and a 'current' row per baseline slot; NULL where no value."""
     cur = current.select("site_id", "place", "slot", F.col("occupancy").cast("bigint").alias("current"))

@@ -3,11 +3,14 @@
 A stored table is a folder of batches, ``batch=<number>``.  Writing a batch touches nothing that is
 stored, so it costs what the batch holds, and a crash loses no row: the batch is written again under
 its own number.  A row may thus be stored in several versions; readers take the latest one of each key.
-To compact a table, write what its reader returns to a new folder as batch 0.
+So a compacted copy of some batches changes no reader's result, whether those batches are still there or not:
+``BatchWriter`` first stores the copy and only then removes what it replaces.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +83,61 @@ def stored_batches(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def batch_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the batches stored at ``path``, from the names of their folders."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+
+
+@dataclass
+class BatchWriter:
+    """Stores the readings that one run delivers to the table at ``path``, and compacts them.
+
+    Deliveries have numbers from 0; compacted batches count down from -1, so neither ever meets the other, and
+    a delivery that is replayed after its compaction only adds copies.  A writer removes only batches that
+    it stored itself.  What earlier runs left stays: ``compact`` merges none of it.
+    """
+
+    spark: SparkSession
+    path: str
+    partition_by: str | None = None
+    delivered: set[int] = field(default_factory=set)
+    replaced: set[int] = field(default_factory=set)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        append_batch(rows, self.path, batch, self.partition_by)
+        self.delivered.add(batch)
+        self.replaced.discard(batch)
+
+    def compact(self) -> int | None:
+        """Stores the latest rows of this run's deliveries as one new batch and returns its number.
+
+        The deliveries stay until ``remove_replaced``, since a query may still be reading them.  With fewer
+        than two there is nothing to do.
+        """
+        if len(self.delivered) < 2:
+            return None
+        small = stored_batches(self.spark, self.path)
+        if small is None:  # no delivery held a row
+            return None
+        rows = latest_per_key(small.where(F.col("batch").isin(sorted(self.delivered))).drop("batch"), KEY)
+        number = min(0, *batch_numbers(self.spark, self.path)) - 1
+        append_batch(rows, self.path, number, self.partition_by)
+        self.replaced |= self.delivered
+        self.delivered = set()
+        return number
+
+    def remove_replaced(self) -> None:
+        """Removes the deliveries whose rows stand in a compacted batch; call it once no query reads them."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        for batch in sorted(self.replaced):
+            folder = hadoop.Path(f"{self.path}/batch={batch}")
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self.replaced.discard(batch)
+
+
 def stored_readings(spark: SparkSession, path: str) -> DataFrame:
     """The latest stored reading of each place and slot: the one with the highest seq."""
     return latest_per_key(stored_batches(spark, path).drop("batch"), KEY)

@@ -1,19 +1,19 @@
 """Streaming ingestion of API snapshots and weekly log lines.
 
 Each micro-batch is stored as a batch of its own (see ``headcount.operators.merge``), so a batch that is
-replayed after a crash replaces itself and nothing else is rewritten.
+replayed after a crash replaces itself and nothing else is rewritten.  A long stream compacts its batches now and then.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.stats import mean0
 from headcount.operators.clean import clamp_negatives, latest_per_key
-from headcount.operators.merge import KEY, append_batch, stored_batches
+from headcount.operators.merge import KEY, BatchWriter, append_batch, stored_batches
 from headcount.sources import logs
 from headcount.sources.snapshots import complete_readings, distinct_snapshots
 
@@ -24,7 +24,9 @@ READING_COLUMNS = ["site_id", "place", "ts", "occupancy", "capacity", "entries",
 class SnapshotIngest:
     """foreachBatch handler: the readings of complete snapshots are stored in ``readings_path``.
 
-    With ``daily_path`` it also stores anew the daily peak and rounded mean of every touched day.
+    With ``daily_path`` it also stores anew the daily peak and rounded mean of every touched day.  After
+    every ``compact_every`` batches they are compacted; the replaced ones stay until the next
+    compaction, so that queries which began before it can end.
     """
 
     spark: SparkSession
@@ -32,6 +34,11 @@ class SnapshotIngest:
     readings_path: str
     quarantine_path: str
     daily_path: str | None = None
+    compact_every: int | None = None
+    writer: BatchWriter = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.writer = BatchWriter(self.spark, self.readings_path, "date")
 
     def rows(self, batch: DataFrame) -> DataFrame:
         rows = clamp_negatives(complete_readings(batch, self.places)).select(*READING_COLUMNS)
@@ -40,15 +47,17 @@ class SnapshotIngest:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         bad = distinct_snapshots(batch).where(~F.col("valid")).select("seq", "site_id", "ts", "fetched_at", "body")
         append_batch(bad, self.quarantine_path, epoch_id)
-        append_batch(self.rows(batch), self.readings_path, epoch_id, "date")
+        self.writer.append(self.rows(batch), epoch_id)
         if self.daily_path is not None:
             stored = stored_batches(self.spark, self.readings_path)
-            if stored is None:  # no complete snapshot yet
-                return
-            stored = stored.where(F.col("batch") <= epoch_id)
-            days = stored.where(F.col("batch") == epoch_id).select("site_id", "date").distinct()
-            touched = stored.drop("batch").join(days, ["site_id", "date"], "left_semi")
-            append_batch(daily_from_readings(latest_per_key(touched, KEY)), self.daily_path, epoch_id)
+            if stored is not None:  # else no complete snapshot came yet
+                stored = stored.where(F.col("batch") <= epoch_id)
+                days = stored.where(F.col("batch") == epoch_id).select("site_id", "date").distinct()
+                touched = stored.drop("batch").join(days, ["site_id", "date"], "left_semi")
+                append_batch(daily_from_readings(latest_per_key(touched, KEY)), self.daily_path, epoch_id)
+        if self.compact_every and len(self.writer.delivered) >= self.compact_every:
+            self.writer.remove_replaced()
+            self.writer.compact()
 
 
 def daily_from_readings(readings: DataFrame) -> DataFrame:

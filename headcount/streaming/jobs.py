@@ -39,19 +39,23 @@ def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> Dat
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def run_snapshot_ingest(spark: SparkSession, source: str, places: DataFrame, output_dir: str,
-                        daily: bool = False, max_files: int | None = None) -> None:
-    """Ingests the snapshot files under ``source`` into ``output_dir``/readings (and /daily)."""
+                        daily: bool = False, max_files: int | None = None,
+                        compact_every: int | None = None) -> SnapshotIngest:
+    """Ingests the snapshot files under ``source`` into ``output_dir``/readings (and /daily).
+
+    Returns the handler, whose ``writer`` can compact what this run has stored."""
     checkpoint_root(spark)
     handler = SnapshotIngest(spark, places, f"{output_dir}/readings", f"{output_dir}/quarantine",
-                             f"{output_dir}/daily" if daily else None)
+                             f"{output_dir}/daily" if daily else None, compact_every)
     _run(_stream(spark, source, max_files), handler, f"{output_dir}/_checkpoint")
+    return handler
 
 
 def run_log_ingest(spark: SparkSession, source: str, output_dir: str,
@@ -70,6 +74,16 @@ def stream_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return stored_readings(spark, f"{out}/readings").select(*READING_COLUMNS)
 
 
+def compact_readings(spark: SparkSession, source: str, places: DataFrame, output_dir: str) -> DataFrame:
+    """Ingests the snapshot files under ``source`` one by one, then merges the stored deliveries into one batch.
+
+    Readers of ``output_dir``/readings find the same rows before, during and after it."""
+    writer = run_snapshot_ingest(spark, source, places, output_dir, max_files=1).writer
+    writer.compact()
+    writer.remove_replaced()
+    return stored_readings(spark, writer.path).select(*READING_COLUMNS)
+
+
 def stream_daily_max_mean(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily peak and rounded mean per place, kept current as snapshots arrive."""
     out = output_dir or scratch_path(spark, "stream_daily")
@@ -86,6 +100,13 @@ def stream_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | No
     return stored_log_readings(spark, f"{out}/readings")
 
 
+def run_live_comparison(spark: SparkSession, source: str, handler: LiveComparison, checkpoint: str,
+                        max_files: int | None = None) -> None:
+    """Brings the handler's curve up to date with the snapshot files under ``source``."""
+    checkpoint_root(spark)
+    _run(handler.curve(_stream(spark, source, max_files)), handler, checkpoint, "complete")
+
+
 def stream_live_comparison(spark: SparkSession, tables_dir: str, as_of=None, weekday: int | None = None,
                            weeks: int = 4, output_dir: str | None = None) -> DataFrame:
     """Today's curve from arriving snapshots against the baseline from the readings history.
@@ -96,9 +117,8 @@ def stream_live_comparison(spark: SparkSession, tables_dir: str, as_of=None, wee
 
     at, wd = live_parameters(spark, tables_dir, as_of, weekday, weeks)
     out = output_dir or scratch_path(spark, "stream_live")
-    checkpoint_root(spark)
     handler = LiveComparison(spark, tables.places(spark, tables_dir), lambda: clean_rows(spark, tables_dir),
                              at, wd, weeks, f"{out}/day", f"{out}/comparison", f"{out}/baseline")
-    _run(_stream(spark, tables.table_path(tables_dir, "snapshots")), handler, f"{out}/_checkpoint")
+    run_live_comparison(spark, tables.table_path(tables_dir, "snapshots"), handler, f"{out}/_checkpoint")
     # Also after a resumed run without new snapshots, the history may have changed.
     return handler.output()

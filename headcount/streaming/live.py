@@ -1,8 +1,8 @@
 """The live page on a stream: today's curve kept current from snapshots against the baseline.
 
-State is bounded: only readings of the compared day (one weekday of as_of's week, up to as_of)
-are kept, in a small table merged by seq.  The baseline is computed from the readings history
-at every batch, so changes to the history show in the next output.
+The curve is a streaming aggregation with one row for each place and slot of the day, so its state keeps its
+size however many batches arrive, and late snapshots of the compared day still count.  The baseline
+is computed from the readings history at every batch, so changes to the history show in the next output.
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.operators.clean import clamp_negatives, latest_per_key
+from headcount.operators.clean import clamp_negatives
 from headcount.operators.compare import align_series, lookback_baseline, lookback_bounds
-from headcount.sources.snapshots import complete_readings
-
-DAY_COLUMNS = ["site_id", "place", "ts", "occupancy", "seq"]
+from headcount.operators.merge import stored_batches
+from headcount.sources.snapshots import decoded_snapshots, gated_snapshots, place_entries
 
 
 def compared_day(as_of: dt.datetime, weekday: int) -> tuple[dt.datetime, dt.datetime]:
@@ -30,11 +29,11 @@ def compared_day(as_of: dt.datetime, weekday: int) -> tuple[dt.datetime, dt.date
 
 @dataclass
 class LiveComparison:
-    """foreachBatch handler that keeps the day's readings and rewrites the comparison.
+    """foreachBatch handler that stores the day's curve and rewrites the comparison.
 
-    ``history`` reads the history anew, so that rows added while the stream runs are seen.  Every
-    batch stores the whole day under its own epoch; a batch that is replayed after a crash starts
-    from the epoch before it, which is never overwritten.
+    ``history`` reads the history anew, so that rows added while the stream runs are seen.  Each batch
+    brings the whole ``curve`` and replaces the one before the last, so a batch that stops half way leaves the
+    last one whole.  With one checkpoint the compared day may move on, but not back.
     """
 
     spark: SparkSession
@@ -48,29 +47,32 @@ class LiveComparison:
     baseline_path: str | None = None
     _baseline_files: tuple | None = field(default=None, repr=False)
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+    def compared(self) -> Column:
         start, end = compared_day(self.as_of, self.weekday)
-        rows = complete_readings(batch.where((F.col("ts") >= F.lit(start)) & (F.col("ts") <= F.lit(end))),
-                                 self.places)
-        rows = clamp_negatives(rows).select(*DAY_COLUMNS)
-        stored = self.day(before=epoch_id)
-        if stored is not None:
-            rows = stored.unionByName(rows)
-        latest_per_key(rows, ["site_id", "place", "ts"]).write.mode("overwrite").parquet(f"{self.day_path}/epoch={epoch_id}")
+        return F.col("ts").between(F.lit(start), F.lit(end))
+
+    def curve(self, snapshots: DataFrame) -> DataFrame:
+        """The latest occupancy of each place and slot from complete snapshots; ``snapshots`` may be a stream.
+
+        Replayed snapshots need no removal here: a copy never replaces anything by something else.
+        """
+        gated = gated_snapshots(decoded_snapshots(snapshots.where(self.compared())), self.places)
+        rows = clamp_negatives(place_entries(gated.where(F.col("complete")), self.places))
+        latest = F.struct("ts", "seq", -F.col("pos"))
+        return rows.groupBy("site_id", "place", (F.hour("ts") * 60 + F.minute("ts")).alias("slot")).agg(
+            F.max("ts").alias("ts"), F.max_by("occupancy", latest).alias("occupancy"))
+
+    def __call__(self, curve: DataFrame, epoch_id: int) -> None:
+        curve.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{self.day_path}/batch={epoch_id % 2}")
         self.output().write.mode("overwrite").parquet(self.output_path)
 
-    def day(self, before: int | None = None) -> DataFrame | None:
-        """The day's readings after the newest epoch (before the given one); None if there is none."""
-        try:
-            stored = self.spark.read.option("basePath", self.day_path).parquet(self.day_path)
-        except Exception as exc:  # first batch: nothing stored yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            return None
-        if before is not None:
-            stored = stored.where(F.col("epoch") < before)
+    def day(self) -> DataFrame:
+        """The compared day's curve after the newest batch."""
+        stored = stored_batches(self.spark, self.day_path)
+        if stored is None:
+            return self.spark.createDataFrame([], "site_id bigint, place string, slot int, occupancy int")
         newest = stored.agg(F.max("epoch")).first()[0]
-        return None if newest is None else stored.where(F.col("epoch") == newest).select(*DAY_COLUMNS)
+        return stored.where((F.col("epoch") == newest) & self.compared())
 
     def baseline(self) -> DataFrame:
         """The look-back baseline, recomputed only when the files behind the history change
@@ -86,8 +88,4 @@ class LiveComparison:
         return self.spark.read.parquet(self.baseline_path)
 
     def output(self) -> DataFrame:
-        day = self.day()
-        if day is None:
-            day = self.spark.createDataFrame([], "site_id bigint, place string, ts timestamp_ntz, occupancy int, seq bigint")
-        day = day.withColumn("slot", F.hour("ts") * 60 + F.minute("ts"))
-        return align_series(self.baseline(), day)
+        return align_series(self.baseline(), self.day())

@@ -116,3 +116,68 @@ def test_live_comparison_stream_matches_batch(spark, data_dir):
     batch = jobs.now_comparison(spark, tables_dir)
     assert streamed.count() == batch.count()
     assert _same(streamed.where(F.col("series") == "baseline"), batch.where(F.col("series") == "baseline"))
+
+
+def test_live_state_keeps_its_size_and_late_snapshots_count(spark, scratch):
+    import datetime as dt
+
+    from headcount.streaming.live import LiveComparison
+
+    # Made up for the test: one site with two places, whose history is empty.
+    monday = dt.datetime(2024, 1, 8)
+    places = spark.createDataFrame(
+        [(1, 5, "Gym", 1, 10, dt.datetime(2023, 1, 1)), (2, 5, "Pool", 2, 10, dt.datetime(2023, 1, 1))],
+        "place_id bigint, site_id bigint, place string, api_id int, capacity int, active_from timestamp_ntz")
+    source, out = scratch("live-source"), scratch("live")
+
+    def arrive(seq, hour, gym, pool=1, day=monday):
+        ts = day + dt.timedelta(hours=hour)
+        body = f'[{{"IdRecinto": 1, "Ocupacion": {gym}}}, {{"IdRecinto": 1, "Ocupacion": 99}}, {{"IdRecinto": 2, "Ocupacion": {pool}}}]'
+        spark.createDataFrame([(seq, 5, ts, ts, body)] * 2, "seq bigint, site_id bigint, ts timestamp_ntz, "
+                              "fetched_at timestamp_ntz, body string").coalesce(1).write.mode("append").parquet(source)
+
+    def curve(as_of):
+        handler = LiveComparison(spark, places, lambda: history, as_of, as_of.weekday(), 1, f"{out}/day", f"{out}/page")
+        sj.run_live_comparison(spark, source, handler, f"{out}/_checkpoint", max_files=1)
+        return {(r.place, r.slot): r.occupancy for r in handler.day().collect()}
+
+    history = cl.clean_readings(spark.createDataFrame([], "site_id bigint, place string, ts timestamp_ntz, occupancy int, "
+                                                      "capacity int, entries int, exits int, seq bigint"))
+    evening = monday + dt.timedelta(hours=20)
+    for seq in range(1, 7):  # the same two slots over and over
+        arrive(seq, 9 + seq % 2, seq)
+    assert curve(evening) == {("Gym", 540): 6, ("Pool", 540): 1, ("Gym", 600): 5, ("Pool", 600): 1}
+    arrive(9, 9, -3)  # late, but newer than what is known of its slot
+    arrive(3, 10, 44)  # older than what is known
+    arrive(10, 9, 70, day=monday - dt.timedelta(days=1))  # another day
+    assert curve(evening) == {("Gym", 540): 0, ("Pool", 540): 1, ("Gym", 600): 5, ("Pool", 600): 1}
+    stored = spark.read.parquet(f"{out}/day")
+    assert stored.select("batch").distinct().count() == 2 and stored.count() == 8
+    arrive(11, 9, 8, day=monday + dt.timedelta(days=1))  # the next day takes over the state of this one
+    assert curve(evening + dt.timedelta(days=1)) == {("Gym", 540): 8, ("Pool", 540): 1}
+    stored = spark.read.parquet(f"{out}/day")
+    assert stored.groupBy("batch").count().agg(F.max("count")).first()[0] == 4
+
+
+def test_compaction_changes_no_reader(spark, data_dir, scratch):
+    from headcount.operators.merge import batch_numbers
+
+    snapshots, places = (read(spark, f"{data_dir}/sf0.001") for read in (tables.snapshots, tables.places))
+    source, out = scratch("arrivals"), scratch("compacted")
+    _split(snapshots.where("seq % 5 != 0"), source, "seq", 4)
+    writer = sj.run_snapshot_ingest(spark, source, places, out, max_files=1).writer
+    before = stored_readings(spark, writer.path).checkpoint()
+    assert batch_numbers(spark, writer.path) == [0, 1, 2, 3]
+    assert writer.compact() == -1
+    assert _same(stored_readings(spark, writer.path), before)  # both stand: as after a stop at this point
+    writer.remove_replaced()
+    assert batch_numbers(spark, writer.path) == [-1]
+    assert _same(stored_readings(spark, writer.path), before)
+    assert writer.compact() is None and batch_numbers(spark, writer.path) == [-1]
+    # A replayed delivery changes nothing, and later ones go on replacing values by seq.
+    writer.append(sj.SnapshotIngest(spark, places, writer.path, f"{out}/quarantine").rows(snapshots.where("seq % 5 != 0")), 2)
+    assert _same(stored_readings(spark, writer.path), before)
+    _split(snapshots.where("seq % 5 = 0"), source, "seq", 2)
+    sj.run_snapshot_ingest(spark, source, places, out, max_files=1, compact_every=2)
+    assert _same(stored_readings(spark, writer.path), _expected_ingest(snapshots, places))
+    assert min(batch_numbers(spark, writer.path)) == -2
