@@ -66,6 +66,17 @@ def _spread(q1, q3, fence: str):
     raise ValueError(f"unknown fence rule {fence!r}")
 
 
+def fence_bounds(quartiles: DataFrame, fence: str = config.FENCE_PROJECT) -> DataFrame:
+    """Outlier bounds of slots whose quartiles stand in ``_q``."""
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    spread = _spread(q1, q3, fence)
+    return quartiles.select(
+        "site_id", "place", "weekday", "slot", "n",
+        q1.alias("q1"), q3.alias("q3"),
+        (q1 - spread).alias("lower"), (q3 + spread).alias("upper"),
+    )
+
+
 def slot_fences(clean: DataFrame, fence: str = config.FENCE_PROJECT) -> DataFrame:
     """Quartiles (linear interpolation) and outlier bounds per place, weekday and slot."""
     q = (
@@ -74,13 +85,7 @@ def slot_fences(clean: DataFrame, fence: str = config.FENCE_PROJECT) -> DataFram
         .agg(F.count(F.lit(1)).alias("n"),
              F.percentile(F.col("occupancy"), [0.25, 0.75]).alias("_q"))
     )
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    spread = _spread(q1, q3, fence)
-    return q.select(
-        "site_id", "place", "weekday", "slot", "n",
-        q1.alias("q1"), q3.alias("q3"),
-        (q1 - spread).alias("lower"), (q3 + spread).alias("upper"),
-    )
+    return fence_bounds(q, fence)
 
 
 def fence_flags(clean: DataFrame, fence: str = config.FENCE_PROJECT, keep_null: bool = False,

@@ -281,6 +281,15 @@ def now_comparison(spark: SparkSession, tables_dir: str, as_of=None, weekday: in
     return compare.now_comparison(clean_rows(spark, tables_dir), at, wd, weeks)
 
 
+def stored_now_comparison(spark: SparkSession, path: str, as_of: dt.datetime, weekday: int | None = None,
+                          weeks: int = 4) -> DataFrame:
+    """The live page's comparison from the history that ``build_history`` stored at ``path``.
+
+    It reads the weeks of the look-back and no others, however long the history is."""
+    start, _ = compare.lookback_bounds(as_of, weeks)
+    rows = logs.read_stored_weeks(spark, f"{path}/readings", start, as_of)
+    return compare.now_comparison(rows, as_of, as_of.weekday() if weekday is None else weekday, weeks)
+
 
 def lookback_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each look-back would have predicted every place's days so far."""
@@ -487,11 +496,24 @@ def collect_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         .drop("ts")
 
 
-def store_collected_snapshots(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Appends one log line per complete snapshot to its site's file for the ISO week, in seq
-    order, and returns the counts of written, incomplete and malformed snapshots."""
+def store_collected_snapshots(spark: SparkSession, tables_dir: str, path: str, prefix: str = "log") -> DataFrame:
+    """Adds one log line per complete snapshot to its site's file for the ISO week, in seq order, and
+    returns the counts of written, incomplete and malformed snapshots.
+
+    ``path/lines`` keeps every line with its seq, and ``path/files`` the weekly CSV files made from them.
+    Lines that are stored already are not added again, so a rerun changes nothing."""
     snapshots, places = tables.snapshots(spark, tables_dir), tables.places(spark, tables_dir)
-    logs.write_log_files(snaps.collect_snapshots(snapshots, places), path, mode="append", order="seq")
+    lines = snaps.collect_snapshots(snapshots, places).withColumn("file_name", weekly_files.weekly_file_name(prefix))
+    stored = merge.stored_batches(spark, f"{path}/lines")
+    batch, new = 0, lines
+    if stored is not None:
+        batch, new = stored.agg(F.max("batch")).first()[0] + 1, lines.join(stored.select("seq"), "seq", "left_anti")
+    merge.append_batch(new, f"{path}/lines", batch)
+    # Every file of this delivery is written whole, also where an earlier run stopped before it came to that.
+    files = ["site_id", "file_name"]
+    stored = merge.stored_batches(spark, f"{path}/lines")
+    touched = stored.join(lines.select(*files).distinct(), files, "left_semi")
+    weekly_files.write_weekly_files(touched, f"{path}/files", "seq")
     return snaps.collect_summary(snapshots, places)
 
 

@@ -45,6 +45,10 @@ class SnapshotIngest:
         return latest_per_key(rows, KEY).withColumn("date", F.to_date("ts"))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        # All batches before this one are committed, so none that is compacted here can be replayed.
+        if self.compact_every and len(self.writer.delivered) >= self.compact_every:
+            self.writer.remove_replaced()
+            self.writer.compact()
         bad = distinct_snapshots(batch).where(~F.col("valid")).select("seq", "site_id", "ts", "fetched_at", "body")
         append_batch(bad, self.quarantine_path, epoch_id)
         self.writer.append(self.rows(batch), epoch_id)
@@ -55,9 +59,6 @@ class SnapshotIngest:
                 days = stored.where(F.col("batch") == epoch_id).select("site_id", "date").distinct()
                 touched = stored.drop("batch").join(days, ["site_id", "date"], "left_semi")
                 append_batch(daily_from_readings(latest_per_key(touched, KEY)), self.daily_path, epoch_id)
-        if self.compact_every and len(self.writer.delivered) >= self.compact_every:
-            self.writer.remove_replaced()
-            self.writer.compact()
 
 
 def daily_from_readings(readings: DataFrame) -> DataFrame:

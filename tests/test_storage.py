@@ -32,16 +32,64 @@ def test_store_upserted_readings_is_idempotent(spark, data_dir, scratch):
     assert _rows(twice) == _rows(jobs.upsert_readings(spark, tables_dir))
 
 
-def test_store_collected_snapshots_appends_lines(spark, data_dir, scratch):
-    from headcount.sources.logs import read_log_files
+def test_store_collected_snapshots_adds_each_line_once(spark, data_dir, scratch):
+    from headcount.sources.weekly_files import read_weekly_files
 
-    tables_dir = f"{data_dir}/sf0.001"
-    path = scratch("collected")
-    summary = jobs.store_collected_snapshots(spark, tables_dir, path).collect()[0]
-    written = read_log_files(spark, path)
-    assert written.count() == summary.written == jobs.collect_snapshots(spark, tables_dir).count()
+    source, path, delivery = f"{data_dir}/sf0.001", scratch("collected"), scratch("delivery")
+    snapshots = spark.read.parquet(f"{source}/snapshots.parquet")
+    snapshots.where("seq % 3 = 0").write.parquet(f"{delivery}/snapshots.parquet")
+    spark.read.parquet(f"{source}/places.parquet").write.parquet(f"{delivery}/places.parquet")
+    jobs.store_collected_snapshots(spark, delivery, path)
+    part = read_weekly_files(spark, f"{path}/files").count()
+    for _ in range(2):
+        summary = jobs.store_collected_snapshots(spark, source, path).collect()[0]
+    written = read_weekly_files(spark, f"{path}/files")
+    lines = jobs.collect_snapshots(spark, source)
+    assert 0 < part < written.count() == summary.written == lines.count()
     assert summary.incomplete + summary.malformed > 0
-    assert written.where(~F.col("payload").startswith("{")).count() == 0
+    order = spark.read.parquet(f"{path}/lines").selectExpr(
+        "site_id", "file_name", "row_number() over (partition by site_id, file_name order by seq) as line_no", "day", "time", "payload")
+    assert _rows(order) == _rows(written)
+
+
+def test_fences_of_deliveries_equal_those_of_the_whole_history(spark, scratch):
+    import datetime as dt
+
+    from headcount.operators import clean, fence_store
+    from tests.conftest import make_readings
+
+    # Made up for the test: corrections, an outdated correction, a value that becomes null, and a slot that empties.
+    def at(week, hour):
+        return dt.datetime(2024, 1, 1, hour) + dt.timedelta(days=7 * week)
+
+    deliveries = [
+        [(i, 1, "Gym", at(i, 9), v) for i, v in enumerate([5, 7, 9, 30, -2])] + [(10, 1, "Pool", at(0, 9), 4)],
+        [(20, 1, "Gym", at(1, 9), 8), (21, 1, "Gym", at(1, 9), 6), (2, 1, "Gym", at(3, 9), 99), (22, 1, "Gym", at(2, 9), None)],
+        [],
+        [(30, 1, "Pool", at(0, 9), None), (31, 1, "Gym", at(5, 10), 3), (31, 1, "Gym", at(5, 10), 3)],
+    ]
+    path, seen = scratch("fences"), []
+    for batch, rows in enumerate(deliveries):
+        seen += rows
+        for _ in range(2):  # as after a stop
+            fence_store.add_readings(spark, make_readings(spark, rows), path, batch)
+        whole = clean.slot_fences(clean.clean_readings(make_readings(spark, seen)))
+        assert _rows(fence_store.stored_fences(spark, path)) == _rows(whole)
+    recomputed = spark.read.parquet(f"{path}/fences").where("batch = 3").select("place", "slot").collect()
+    assert {tuple(r) for r in recomputed} == {("Pool", 540), ("Gym", 600)}
+
+
+def test_comparison_from_the_stored_history_reads_only_its_weeks(spark, data_dir, scratch):
+    from headcount.operators import compare
+
+    path = scratch("history")
+    history = jobs.build_history(spark, f"{data_dir}/sf0.01", path)
+    as_of = jobs.default_live_as_of(history, 4)
+    found = jobs.stored_now_comparison(spark, path, as_of)
+    assert _rows(found) == _rows(compare.now_comparison(history, as_of, as_of.weekday(), 4)) != []
+    scan = [line for line in found._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).splitlines() if "PartitionFilters" in line]
+    assert len(scan) == 1 and "iso_year" in scan[0] and "iso_week" in scan[0]
 
 
 def test_each_snapshot_delivery_is_kept(spark, data_dir, scratch):

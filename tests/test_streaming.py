@@ -177,7 +177,7 @@ def test_compaction_changes_no_reader(spark, data_dir, scratch):
     # A replayed delivery changes nothing, and later ones go on replacing values by seq.
     writer.append(sj.SnapshotIngest(spark, places, writer.path, f"{out}/quarantine").rows(snapshots.where("seq % 5 != 0")), 2)
     assert _same(stored_readings(spark, writer.path), before)
-    _split(snapshots.where("seq % 5 = 0"), source, "seq", 2)
+    _split(snapshots.where("seq % 5 = 0"), source, "seq", 3)
     sj.run_snapshot_ingest(spark, source, places, out, max_files=1, compact_every=2)
     assert _same(stored_readings(spark, writer.path), _expected_ingest(snapshots, places))
     assert min(batch_numbers(spark, writer.path)) == -2
