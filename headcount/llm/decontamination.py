@@ -3,8 +3,9 @@
 A test item is a few dozen words, a document may be a book, so their similarity as sets says
 little.  Items are therefore sorted into classes by size, and for each class documents are read
 through windows of twice that size which overlap by half: any copy of an item lies in one window, and makes
-up enough of it for one of 64 minima of hashed shingles to agree.  What is found this way is
-confirmed by counting the item's shingles in the document.
+up enough of it for one of 64 minima of hashed shingles to agree.  Minima may miss very short items, so
+the shingles of those are looked up one by one.  What is found either way is confirmed by counting the item's
+shingles in the document.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from headcount.llm.memory import releasing
 from headcount.llm.words import distinct_sorted, groups, shingle_hashes, word_hashes
 
 MINIMA = 64
+#: Items of at most this many shingles are looked up shingle by shingle.
+FEW_SHINGLES = 8
 #: Items of at most this many characters in all are searched for in one pass over the documents.
 PASS_CHARS = 16_000_000
 #: Words are runs of letters, digits and non-ASCII characters.
@@ -29,19 +32,50 @@ _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (2, MINIMA), dtype=np.uin
 LEAKS = "doc_id bigint, item_id bigint, item_shingles bigint, shared_shingles bigint"
 
 
+class Lookup:
+    """Finds the texts that hold any hash of an item."""
+
+    def __init__(self, sets: list[np.ndarray], members: list[int]):
+        hashes = np.concatenate([np.empty(0, np.uint64), *(sets[i] for i in members)])
+        order = hashes.argsort()
+        self.hashes = hashes[order]
+        self.members = np.repeat(np.array(members, np.int64), [len(sets[i]) for i in members])[order]
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[self.hashes >> np.uint64(44)] = True
+
+    def pairs(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """(text, item) pairs that share a hash; those of text i are ``hashes[offsets[i]:offsets[i + 1]]``."""
+        at = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
+        first = np.searchsorted(self.hashes, hashes[at], "left")
+        many = np.searchsorted(self.hashes, hashes[at], "right") - first
+        text = np.searchsorted(offsets, at, "right") - 1
+        # A hash that a text repeats counts once.
+        text, first, many = np.unique(np.stack([text, first, many])[:, many > 0], axis=1)
+        nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        return set(zip(np.repeat(text, many).tolist(), self.members[np.repeat(first, many) + nth].tolist()))
+
+
 class ItemIndex:
     """Shingle sets of items, and by size class and hash function their minima."""
 
     def __init__(self, items: list[tuple[int, str]], size: int):
         self.ids = np.array([i for i, _ in items], np.int64)
         self.sets: list[np.ndarray] = []
-        for _, texts in groups(pa.array([t for _, t in items], pa.large_string())):
-            sets, ends = distinct_sorted(*_shingles(texts, size))
+        short: dict[int, list[int]] = {}
+        for at, texts in groups(pa.array([t for _, t in items], pa.large_string())):
+            words, offsets = _words(texts)
+            for i, n in enumerate(np.diff(offsets).tolist()):
+                if 0 < n < size:
+                    short.setdefault(n, []).append(at + i)
+            sets, ends = distinct_sorted(*shingle_hashes(words, offsets, size))
             self.sets += [sets[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        self.few = Lookup(self.sets, [i for i, s in enumerate(self.sets) if 0 < len(s) <= FEW_SHINGLES])
+        #: By number of words, the items with fewer words than a shingle.
+        self.short = {n: Lookup(self.sets, members) for n, members in short.items()}
         classes: dict[int, list[int]] = {}
         for i, s in enumerate(self.sets):
-            if len(s):
-                classes.setdefault(max(8, 1 << (len(s) - 1).bit_length()), []).append(i)
+            if len(s) > FEW_SHINGLES:
+                classes.setdefault(1 << (len(s) - 1).bit_length(), []).append(i)
         self.minima = {}
         for width, members in classes.items():
             for k, (seed, factor) in enumerate(zip(*_SEEDS)):
@@ -53,8 +87,8 @@ class ItemIndex:
         self.widths = sorted(classes)
 
     def candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
-        """(text, item) pairs for which a window and an item agree in a minimum."""
-        found: set[tuple[int, int]] = set()
+        """(text, item) pairs for which a window and an item agree in a minimum, or a short item shares a shingle."""
+        found = self.few.pairs(shingles, offsets)
         filled = np.flatnonzero(np.diff(offsets))
         if not len(filled):
             return found
@@ -78,18 +112,20 @@ class ItemIndex:
         return found
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     import pyarrow.compute as pc
 
-    return shingle_hashes(*word_hashes(pc.utf8_lower(texts), SEPARATORS), size)
+    return word_hashes(pc.utf8_lower(texts), SEPARATORS)
 
 
-def benchmark_leaks(documents: DataFrame, items: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+def benchmark_leaks(documents: DataFrame, items: DataFrame, percent: int = 80, shingle_words: int = 5,
+                    short_inside: bool = False) -> DataFrame:
     """The items (item_id, text) whose word shingles stand to at least ``percent`` in a document.
 
     ``documents`` has doc_id and text.  Case and punctuation don't count.  Returns doc_id, item_id,
     item_shingles and shared_shingles, once for each document and item.  An item with fewer words
-    than a shingle only matches a document that consists of it; null or wordless texts match
+    than a shingle only matches a document that consists of it, or with ``short_inside`` every document that holds
+    its words in a row, which for such short items need not be a leak; null or wordless texts match
     nothing.  Rows without an id are left out.
 
     Items are searched for in passes of about PASS_CHARS characters, so the index that
@@ -107,7 +143,11 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, percent: int = 80, s
             for batch in batches:
                 ids, rows = batch.column(0).to_pylist(), []
                 for at, texts in groups(batch.column(1)):
-                    shingles, offsets = _shingles(texts, shingle_words)
+                    words, ends = _words(texts)
+                    if short_inside:
+                        for n, lookup in items.short.items():
+                            rows += [(ids[at + text], int(items.ids[item]), 1, 1) for text, item in lookup.pairs(*shingle_hashes(words, ends, n))]
+                    shingles, offsets = shingle_hashes(words, ends, shingle_words)
                     for text, item in items.candidates(shingles, offsets):
                         wanted = items.sets[item]
                         shared = int(np.isin(wanted, shingles[offsets[text]:offsets[text + 1]]).sum())

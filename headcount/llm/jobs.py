@@ -43,7 +43,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that stand in documents."""
-    return benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), short_inside=True)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
