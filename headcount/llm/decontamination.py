@@ -45,6 +45,8 @@ class Lookup:
 
     def pairs(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
         """(text, item) pairs that share a hash; those of text i are ``hashes[offsets[i]:offsets[i + 1]]``."""
+        if not len(self.hashes):
+            return set()
         at = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
         first = np.searchsorted(self.hashes, hashes[at], "left")
         many = np.searchsorted(self.hashes, hashes[at], "right") - first
