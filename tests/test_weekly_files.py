@@ -1,8 +1,10 @@
 """Folders of weekly CSV files: reading real files, and archives that restore the history."""
 
 import datetime as dt
+import time
 
 from headcount.plans import jobs
+from headcount.sources import weekly_files
 from headcount.testing import rows_of
 
 # Invented lines: a correction of 08:00, a cut-off payload, None, a repeated name and escaped quotes.
@@ -46,3 +48,16 @@ def test_archive_restores_every_reading_and_a_rerun_changes_nothing(spark, data_
     for _ in range(2):
         restored = jobs.restore_weekly_archive(spark, tables_dir, folder)
         assert rows_of(restored.select(stored.columns).toPandas(), stored.columns) == expected
+
+
+def test_many_files_get_their_names_quickly(spark, tmp_path):
+    names = [f"sala ñ+ 5%_2025_semana_{n}.csv" for n in range(1500)]
+    staging = tmp_path / "_staging"
+    for name in names:
+        folder = staging / "site_id=7" / f"file_name={name.replace('%', '%25')}"
+        folder.mkdir(parents=True)
+        (folder / "part-00000.csv").write_text("monday,08:00,{}\n")
+    began = time.monotonic()
+    weekly_files._move_to_names(spark, str(staging), str(tmp_path))
+    assert time.monotonic() - began < 20  # one after the other, with a dozen calls each, they take a minute
+    assert sorted(p.name for p in (tmp_path / "7").glob("*.csv")) == sorted(names) and not staging.exists()
