@@ -71,3 +71,12 @@ def test_reports_by_place_shuffle_twice(spark, data_dir, name):
 def test_chosen_years_reach_the_scan(spark, data_dir):
     plan = _plan(jobs.temporal_report_selected_years(spark, f"{data_dir}/sf0.001", years=[2023]))
     assert "GreaterThanOrEqual(ts,2023-01-01" in plan and "LessThan(ts,2024-01-01" in plan
+
+
+@pytest.mark.parametrize("name", ["dedup_keep_last"])
+def test_readings_are_dealt_before_they_are_held(spark, data_dir, name):
+    # Hash tables and sorts grow with a task's rows: neither whole input splits nor joined partitions may feed them.
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges), plan
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):], plan
