@@ -73,7 +73,7 @@ def test_chosen_years_reach_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(ts,2023-01-01" in plan and "LessThan(ts,2024-01-01" in plan
 
 
-@pytest.mark.parametrize("name", ["dedup_keep_last", "clean_readings", "dead_days", "year_markers"])
+@pytest.mark.parametrize("name", ["dedup_keep_last", "clean_readings", "dead_days", "year_markers", "annual_report_filtered"])
 def test_readings_are_dealt_before_they_are_held(spark, data_dir, name):
     # Hash tables and sorts grow with a task's rows: neither whole input splits nor joined partitions may feed them.
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
