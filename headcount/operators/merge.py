@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from headcount.functions.calendar import iso_week, iso_year, with_calendar
 from headcount.operators.clean import clamp_negatives, latest_per_key
+from headcount.session import dealt_by
 from headcount.sources.logs import (LINE_KEY, decoded_lines, file_keys, latest_lines, parse_lines, readings_of_lines,
                                     validate_log_lines, winning_lines)
 from headcount.sources.snapshots import distinct_snapshots
@@ -28,7 +29,7 @@ def upsert_readings(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """For every key in either input, the row with the highest seq; values unchanged."""
     cols = ["site_id", "place", "ts", "occupancy", "capacity", "entries", "exits", "seq", "received_at"]
     both = stored.select(*cols).unionByName(new_rows.select(*cols))
-    return latest_per_key(both, KEY).select(*cols)
+    return latest_per_key(dealt_by(both, *KEY), KEY).select(*cols)
 
 
 def combined_history(log_readings: DataFrame, readings: DataFrame, snapshot_readings: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def combined_history(log_readings: DataFrame, readings: DataFrame, snapshot_read
         for df, name, first, second in (
             (log_readings, "log_lines", 0, 0), (readings, "readings", 1, 1), (snapshot_readings, "snapshots", 1, 0))]
     values = ["occupancy", "capacity", "entries", "exits", "source"]
-    latest = (ranked[0].unionByName(ranked[1]).unionByName(ranked[2]).groupBy(*KEY)
+    latest = (dealt_by(ranked[0].unionByName(ranked[1]).unionByName(ranked[2]), *KEY).groupBy(*KEY)
               .agg(F.max_by(F.struct(*values), F.struct("_first", "seq", "_second")).alias("_r"))
               .select(*KEY, *(f"_r.{c}" for c in values)))
     return with_calendar(clamp_negatives(latest)).select(

@@ -35,3 +35,9 @@ def test_stored_readings_win_ties_and_snapshots_win_by_seq(spark):
         table((1, "a", at, 7, 5), (1, "b", at, -4, 6)))
     assert {(r.place, r.occupancy, r.source, r.iso_week) for r in found.collect()} == {
         ("a", None, "readings", 1), ("b", 0, "snapshots", 1), ("c", 3, "log_lines", 1)}
+
+
+def test_sources_are_dealt_by_key_before_they_are_merged(spark, data_dir):
+    readings = jobs.tables.readings(spark, f"{data_dir}/sf0.001")
+    plan = merge.combined_history(readings, readings, readings)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):] and "REPARTITION_BY_NUM" in plan, plan
