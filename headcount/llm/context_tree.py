@@ -16,17 +16,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headcount.llm.memory import release_memory, releasing
 from headcount.llm.words import groups, word_hashes
 from headcount.session import scratch_path
 
 DEPTH = 5
 #: Characters of the documents in one part; a longer document is a part of its own size.
 PART_CHARS = 24_000_000
-#: Bytes that are handled at once within a part.
-SLICE_BYTES = 2 << 20
+#: Bytes that are handled at once within a part, which keeps the arrays in the CPU's cache.
+SLICE_BYTES = 1 << 18
+#: Byte strings and words that are sorted and counted at once, and entries that are returned at once.
+COUNTED = 2 << 20
 #: Bytes of text that are compressed and sent to their parts at once.
 BUNDLED_BYTES = 32 << 20
 #: Counted entries for each group of contexts that a task weighs at once.
@@ -45,15 +49,18 @@ def byte_strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
     starts = ends - ends[0] + np.arange(len(ends))
-    line = np.insert(data, (ends - ends[0])[1:], END).astype(np.uint64)
-    inside = np.arange(len(line)) - np.repeat(starts[:-1], np.diff(starts))
+    # DEPTH closing bytes stand before the first text and after each one; only the first after a text is its own.
+    closing = DEPTH + starts[1:] - 1 + (DEPTH - 1) * np.arange(len(texts))
+    line = np.full(DEPTH + len(data) + DEPTH * len(texts), END, np.uint64)
+    own = np.ones(len(line), bool)
+    own[:DEPTH] = False
+    own[closing[:, None] + np.arange(DEPTH)] = False
+    line[own] = data
+    own[closing] = True
     keys = line.copy()
     for back in range(1, DEPTH + 1):
-        before = np.full(len(line), END, np.uint64)
-        before[back:] = line[:-back]
-        before[inside < back] = END
-        keys |= before << np.uint64(8 * back)
-    return keys, starts
+        keys[back:] |= line[:-back] << np.uint64(8 * back)
+    return keys[own], starts
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,27 +95,37 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(bundle.as_buffer())
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(counts)).astype(np.int64)
+def _add(keys: np.ndarray, counts: np.ndarray, found: list[np.ndarray], weight: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ``keys`` and their ``counts`` with ``weight`` added for each key in ``found``."""
+    new, n = np.unique(np.concatenate(found), return_counts=True)
+    at = np.searchsorted(keys, new)
+    known = at < len(keys)
+    known[known] = keys[at[known]] == new[known]
+    counts[at[known]] += n[known] * weight
+    return np.insert(keys, at[~known], new[~known]), np.insert(counts, at[~known], n[~known] * weight)
 
 
 def _count_part(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct byte strings and words of a part, with their number in training texts."""
-    keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    waiting: dict[int, list[np.ndarray]] = {1: [], 0: []}  # of training texts and of others
     for batch in _documents(batches):
-        for at, texts in groups(batch.column("text"), SLICE_BYTES):
-            trains = ~batch.column("held_out").slice(at, len(texts)).to_numpy(zero_copy_only=False).astype(bool)
-            for found, starts in (byte_strings(texts), word_keys(texts)):
-                train = np.repeat(trains, np.diff(starts))
-                for chosen, weight in ((train, 1), (~train, 0)):
-                    distinct, n = np.unique(found[chosen], return_counts=True)
-                    keys.append(distinct)
-                    counts.append(n * weight)
-            if len(keys) > 32:
-                keys, counts = ([x] for x in _summed(keys, counts))
-    found, n = _summed(keys, counts)
-    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), key[0].as_py(), np.int32)), pa.array(found.view(np.int64)), pa.array(n)], ["part", "key", "n"])
+        held_out = batch.column("held_out")
+        for weight, chosen in ((1, pc.invert(held_out)), (0, held_out)):
+            for _, texts in groups(batch.column("text").filter(chosen), SLICE_BYTES):
+                waiting[weight] += [byte_strings(texts)[0], word_keys(texts)[0]]
+                if sum(map(len, waiting[weight])) >= COUNTED:
+                    keys, counts = _add(keys, counts, waiting[weight], weight)
+                    waiting[weight] = []
+    for weight, found in waiting.items():
+        if found:
+            keys, counts = _add(keys, counts, found, weight)
+    waiting.clear()
+    for at in range(0, len(keys), COUNTED):
+        some = keys[at:at + COUNTED].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), key[0].as_py(), np.int32)), pa.array(some), pa.array(counts[at:at + COUNTED])], ["part", "key", "n"])
+    del keys, counts
+    release_memory()
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -196,6 +213,21 @@ class Shallow:
         return np.log10(mixed).sum(0)
 
 
+def _values_of(wanted: np.ndarray, strings: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each ``wanted`` byte string; ``strings`` are sorted and hold them all.
+
+    A byte string leaves 16 bits of its number free.  They take its position, so that runs of strings
+    are sorted and looked up in order, which is several times faster than at random.
+    """
+    found = np.empty(len(wanted))
+    position = np.arange(1 << 16, dtype=np.uint64)
+    for at in range(0, len(wanted), len(position)):
+        some = wanted[at:at + len(position)]
+        line = np.sort((some << np.uint64(16)) | position[:len(some)])
+        found[at + (line & position[-1]).astype(np.int64)] = values[np.searchsorted(strings, line >> np.uint64(16))]
+    return found
+
+
 def _score_part(tokens: int, words: int):
     def score(docs: Iterator[pa.RecordBatch], values: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(values, pa.schema([("part", pa.int32()), ("key", pa.int64()), ("value", pa.float64())]))
@@ -207,7 +239,7 @@ def _score_part(tokens: int, words: int):
         for batch in _documents(docs):
             for at, texts in groups(batch.column("text"), SLICE_BYTES):
                 found, starts = byte_strings(texts)
-                score = np.add.reduceat(logs[np.searchsorted(strings, found)], starts[:-1])
+                score = np.add.reduceat(_values_of(found, strings, logs), starts[:-1])
                 found, starts = word_keys(texts)
                 n = counts[np.searchsorted(names, found)]
                 base = np.add.reduceat(np.log10((n + 1) / (tokens + words + 1)), starts[:-1])
@@ -232,7 +264,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = int(chars // PART_CHARS) + 1
     docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int")).mapInArrow(
-        _bundles, "part int, documents binary")
+        releasing(_bundles), "part int, documents binary")
 
     path = scratch_path(spark, "text-counts")
     docs.groupBy("part").applyInArrow(_count_part, ENTRIES).write.option("compression", "zstd").parquet(path)
@@ -255,8 +287,14 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     values = strings.unionByName(counts.where("key < 0").select("key", F.col("n").cast("double").alias("value")))
     sent = entries.select("part", "key").join(values, "key").select("part", "key", "value")
     score = _score_part(tokens or 0, words or 0)
-    scored = docs.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(
-        lambda a, b: pa.Table.from_batches(score(a.to_batches(), iter(b.to_batches())), _SCHEMA), SCORES)
+
+    def score_part(texts: pa.Table, values: pa.Table) -> pa.Table:
+        try:
+            return pa.Table.from_batches(score(texts.to_batches(), iter(values.to_batches())), _SCHEMA)
+        finally:
+            release_memory()
+
+    scored = docs.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(score_part, SCORES)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens or 0).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
