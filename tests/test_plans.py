@@ -80,3 +80,13 @@ def test_readings_are_dealt_before_they_are_held(spark, data_dir, name):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges), plan
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):], plan
+
+
+@pytest.mark.parametrize("name", ["dedup_keep_last", "dead_days", "year_markers", "annual_report_filtered"])
+def test_longer_histories_are_dealt_over_more_tasks(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr("headcount.session.ROWS_PER_TASK", 100)
+    tables_dir = f"{data_dir}/sf0.001"
+    tasks = -(-spark.read.parquet(f"{tables_dir}/readings.parquet").count() // 100)
+    plan = _plan(getattr(jobs, name)(spark, tables_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert tasks > 8 and exchanges and all(f", {tasks})" in line for line in exchanges), plan
