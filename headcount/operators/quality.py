@@ -16,7 +16,7 @@ KEYS = ["site_id", "place"]
 
 
 def readings_quality_report(readings: DataFrame, opening_hours: DataFrame,
-                            fence: str = config.FENCE_PROJECT) -> DataFrame:
+                            fence: str = config.FENCE_PROJECT, rows: int = 0) -> DataFrame:
     """Per place: raw rows, exact copies, superseded rows, and over the clean rows the counts of
     negatives, NULL occupancy, out-of-hours rows, outliers and rows of closed days.
 
@@ -32,7 +32,7 @@ def readings_quality_report(readings: DataFrame, opening_hours: DataFrame,
         *[F.max_by(c, "seq").alias(c) for c in values], F.max("seq").alias("seq"))
     latest = latest.withColumn("_neg", F.col("occupancy") < 0)
     clean = with_calendar(clamp_negatives(latest))
-    flags = fence_flags(clean, fence, keep_null=True)
+    flags = fence_flags(clean, fence, keep_null=True, rows=rows)
     oh = opening_hours.select("site_id", "weekday", "open_slot", "close_slot")
     in_hours = F.col("slot").between(F.col("open_slot"), F.col("close_slot"))
     nonnull = F.col("occupancy").isNotNull()
